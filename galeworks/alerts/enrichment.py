@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galeworks.functions.severity import is_serious, severity_level
-from galeworks.functions.times import HOUR, instant, utc_clock, wall_clock
+from galeworks.functions.times import HOUR, elapsed, instant, utc_clock, wall_clock_as_utc
 from galeworks.schemas import ENRICHED_ALERT
 
 TimeParser = Callable[[str], Column]
 
+_TIMES = ("sent", "effective", "expires")
+
 
 def is_active(as_of: Column, parse: TimeParser = instant) -> Column:
     """``effective <= as_of < expires`` on an alert's texts, in three-valued logic.
@@ -24,11 +26,6 @@ def is_active(as_of: Column, parse: TimeParser = instant) -> Column:
     return begun & lasting
 
 
-def duration_hours(effective: Column | str, expires: Column | str) -> Column:
-    """The fractional, possibly negative hours between the two parsed bounds."""
-    return F.timestamp_diff("SECOND", effective, expires) / HOUR
-
-
 def enrich_alerts(
     alerts: DataFrame, as_of: Column, keep: Sequence[str] = (), parse: TimeParser = instant
 ) -> DataFrame:
@@ -38,10 +35,10 @@ def enrich_alerts(
             "alert_id": F.col("id"),
             "severity_level": severity_level(),
             "is_active": is_active(as_of, parse),
-            **{name: parse(name) for name in ("sent", "effective", "expires")},
+            **{name: parse(name) for name in _TIMES},
         }
     )
-    timed = parsed.withColumn("alert_duration_hours", duration_hours("effective", "expires"))
+    timed = parsed.withColumn("alert_duration_hours", elapsed("effective", "expires", HOUR))
     return timed.selectExpr(*keep, *ENRICHED_ALERT.names)
 
 
@@ -51,14 +48,12 @@ def wall_clock_alerts(records: DataFrame, as_of: Column) -> DataFrame:
     Such a store keeps each time's wall clock and drops its offset, which shifts an alert by hours.
     """
     serious = records.where(is_serious()).withColumn("truly_active", is_active(as_of))
-    return enrich_alerts(serious, utc_clock(as_of), ["seq", "truly_active"], wall_clock).selectExpr(
+    return enrich_alerts(serious, as_of, ["seq", "truly_active"], wall_clock_as_utc).select(
         "seq",
         "alert_id",
         "city",
-        "sent",
-        "effective",
-        "expires",
+        *(utc_clock(name).alias(name) for name in _TIMES),
         "is_active",
         "alert_duration_hours",
-        "is_active IS DISTINCT FROM truly_active AS status_differs",
+        F.expr("is_active IS DISTINCT FROM truly_active AS status_differs"),
     )

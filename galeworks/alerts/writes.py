@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +15,14 @@ from galeworks.functions.times import slot_start
 from galeworks.operators.ordered import MAX, MIN, KeyOrder, overall, previous
 from galeworks.operators.ranking import latest
 from galeworks.schemas import ARRIVAL_ORDER, STORED_ALERT
+from galeworks.session import cached
+from galeworks.sources.batches import Batch
 from galeworks.sources.specs import ALERTS
 from galeworks.sources.tables import DELETED, NOT_DELETED, ParquetTable
 
+# Takes a batch's row changes, its label and the columns that order the changes.
+Capture = Callable[[DataFrame, str, Sequence[str]], None]
+
 
 def validate_alerts(alerts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The serious raw alerts that the table can store, and those it cannot, with ``reasons``."""
@@ -44,11 +51,6 @@ def net_writes(writes: DataFrame) -> DataFrame:
     return net.drop("first_arrival", "insert_time").select("*", "inserted.*").drop("inserted")
 
 
-def stored_rows(table: ParquetTable, writes: DataFrame) -> DataFrame:
-    """The table's rows for the alerts that ``writes`` touch."""
-    return table.matching(writes.select(*ALERT).distinct())
-
-
 def changes_of_writes(stored: DataFrame, writes: DataFrame) -> DataFrame:
     """The row changes, with their arrival position, when ``writes`` are applied one by one.
 
@@ -78,3 +80,21 @@ def changes_of_writes(stored: DataFrame, writes: DataFrame) -> DataFrame:
         for image in ("row_before", "row_after")
     }
     return row_changes(fresh.withColumns(stamped).select(*ALERT, *ARRIVAL_ORDER, *stamped))
+
+
+def apply_writes(
+    table: ParquetTable, writes: DataFrame, batch: Batch, capture: Capture | None = None
+) -> None:
+    """Upsert one batch of ``writes`` into the alert table.
+
+    ``capture`` is given every row change before the table commits it, so that the two agree after
+    a stop at any point. An insert_time that was captured stands, even if an earlier write follows.
+    """
+    stored = table.matching(writes.select(*ALERT).distinct())
+    if capture is None:
+        table.upsert(net_writes(stored.unionByName(writes)), batch)
+        return
+    with cached(stored.withColumn("first_arrival", F.lit(None).cast("timestamp"))) as settled:
+        with cached(changes_of_writes(settled, writes)) as changes:
+            capture(changes, batch.label, ARRIVAL_ORDER)
+        table.upsert(net_writes(settled.unionByName(writes)), batch)

@@ -19,9 +19,9 @@ class Journal(BatchFolder):
         super().__init__(spark, path, LOG_ENTRY, counter="log_pos")
 
     def record(self, changes: DataFrame, label: str, order: Sequence[str] = ()) -> None:
-        """Log one batch of changes, once per label, with each alert's in ``order``."""
+        """Log one batch of changes, once per label, at positions that follow ``order``."""
         if order:
-            changes = changes.orderBy("alert_id", *order)
+            changes = changes.orderBy(*order)
         entries = changes.withColumns(
             {
                 "log_pos": F.monotonically_increasing_id(),

@@ -28,7 +28,7 @@ class Changelog:
 
         Only a batch of inserts, one per alert, may go without an order.
         """
-        messages = encode_changes(changes, self.split_updates).withColumns(
-            {"place": F.struct(*order, "step"), "arrival_ts": F.current_timestamp()}
-        )
-        self.topic.publish(messages, label, ["msg_key", "place"] if order else [])
+        if order:
+            changes = self.topic.arrange(changes, "alert_id", [F.xxhash64("alert_id"), *order])
+        messages = encode_changes(changes, self.split_updates)
+        self.topic.publish(messages.withColumn("arrival_ts", F.current_timestamp()), label)

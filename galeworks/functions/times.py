@@ -12,7 +12,7 @@ DAY = 24 * HOUR
 _MICROS = 1_000_000
 _DATE = r"\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d:\d\d"
-_ZONE = r"(?:Z|[+-]\d\d:\d\d)"
+_ZONE = r"(?:Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))"
 _CLOCK_END = len("yyyy-MM-ddTHH:mm:ss")
 _FRACTION_END = len("yyyy-MM-ddTHH:mm:ss.SSSSSS")
 _EPOCH_CLOCK = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
@@ -34,10 +34,10 @@ def moment(text: str) -> Column:
     return F.lit(text).cast("timestamp")
 
 
-def wall_clock(text: Column | str) -> Column:
-    """The local date and time of a valid :func:`instant` text, with its offset dropped."""
-    clock = F.substring(text, 1, _CLOCK_END).try_cast("timestamp_ntz")
-    return F.when(instant(text).isNotNull(), clock)
+def wall_clock_as_utc(text: Column | str) -> Column:
+    """Like :func:`instant`, but drops a valid text's offset and takes its clock for UTC."""
+    clock = F.substring(_if_shaped(text, f"{_DATE}T{_CLOCK}{_ZONE}"), 1, _CLOCK_END)
+    return F.concat(clock, F.lit("Z")).try_cast("timestamp")
 
 
 def fetch_instant(text: Column | str) -> Column:

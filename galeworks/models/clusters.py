@@ -17,14 +17,16 @@ _CITIES_PER_TASK = 100_000
 _DECIMALS = 9
 
 
-def _points(cities: DataFrame) -> DataFrame:
-    """Add each city's standardised ``point``, laid out the same way whatever the cluster.
+def _points(cities: DataFrame) -> DataFrame | None:
+    """Add each city's standardised ``point``; ``None`` unless at least two points differ.
 
-    The initial centres are sampled per partition, so the layout must depend on the data alone.
+    The initial centres are drawn per partition, so the rows are laid out by the data alone.
     """
     averages = [f"round({name}, {_DECIMALS})" for name in MEANS.names]
     moments = (f"struct(avg({value}), stddev_pop({value}))" for value in averages)
     count, *scales = cities.selectExpr("count(*)", *moments).first()
+    if not any(spread for _, spread in scales):
+        return None
     coordinates = (
         f"({value} - {mean:.10e}D) / {spread:.10e}D" if spread else "0D"
         for value, (mean, spread) in zip(averages, scales)
@@ -48,9 +50,10 @@ def _use_all_ids(assigned: DataFrame, clusters: int) -> DataFrame:
 def climate_clusters(observations: DataFrame, clusters: int = 5) -> DataFrame:
     """The cities that have all four averages, each with a ``cluster_id`` from 0 up."""
     cities = checkpointed(city_averages(observations).drop("row_count").dropna())
-    if cities.isEmpty():
+    points = _points(cities)
+    if points is None:
         return cities.withColumn("cluster_id", F.lit(0))
-    points = checkpointed(_points(cities)).withColumn("features", array_to_vector("point"))
+    points = checkpointed(points).withColumn("features", array_to_vector("point"))
     learner = KMeans(k=clusters, seed=_SEED, maxIter=100, tol=5e-3, predictionCol="cluster_id")
     model = learner.fit(points)
     assigned = model.transform(points)

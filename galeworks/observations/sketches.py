@@ -11,6 +11,9 @@ from galeworks.functions.times import utc_day
 from galeworks.observations.averages import of_known_cities
 from galeworks.schemas import AVERAGED
 
+# The tasks' sketches are merged in two steps, so that no task receives them all.
+_MERGING_TASKS = 256
+
 
 def measure_quantiles(observations: DataFrame, rank_error: float = 0.002) -> DataFrame:
     """The 5th, 50th and 95th percentile of the four averaged measures per UTC day of arrival."""
@@ -46,9 +49,20 @@ def hot_cities(observations: DataFrame, share: float = 0.005, error: float = 0.0
     """
     counters = math.ceil(10 / error)
     most = math.ceil(1 / (share - error))
-    sketched = of_known_cities(observations).selectExpr(
-        f"approx_top_k(city, {most}, {counters}) AS frequent", "count(*) AS total_rows"
-    )
-    return sketched.selectExpr("inline(frequent) AS (city, estimated_rows)", "total_rows").where(
-        F.col("estimated_rows") >= F.col("total_rows") * (share - error / 2)
+    return (
+        of_known_cities(observations)
+        .groupBy(F.spark_partition_id() % _MERGING_TASKS)
+        .agg(
+            F.expr(f"approx_top_k_accumulate(city, {counters}) AS sketch"),
+            F.count("*").alias("total_rows"),
+        )
+        # Grouping by a constant gives no row without input, where there is nothing to combine.
+        .groupBy(F.lit(True))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
+            F.sum("total_rows").alias("total_rows"),
+        )
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most}))", "total_rows")
+        .toDF("city", "estimated_rows", "total_rows")
+        .where(F.col("estimated_rows") >= F.col("total_rows") * (share - error / 2))
     )

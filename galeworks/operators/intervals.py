@@ -43,17 +43,15 @@ def uncovered_points(
 
     A point is covered if the furthest end of the periods begun so far lies after it.
     """
-    begun = periods.groupBy(
-        *keys, F.coalesce(F.unix_seconds(start), F.lit(-_FOREVER)).alias("_second")
-    ).agg(F.max(F.coalesce(F.unix_seconds(end), F.lit(_FOREVER))).alias("_end"))
-    events = points.withColumns(
-        {"_second": F.unix_seconds(time), "_is_point": F.lit(True)}
-    ).unionByName(begun.withColumn("_is_point", F.lit(False)), allowMissingColumns=True)
-    order = KeyOrder(keys, ["_second", "_is_point"], F.floor(F.col("_second") / DAY))
-    reached = order.scan(events, _reach=so_far(MAX, "_end"))
-    return reached.where("_is_point AND (_reach IS NULL OR _reach <= _second)").select(
-        *points.columns
+    begun = periods.groupBy(*keys, F.col(start).alias(time)).agg(
+        F.max(F.coalesce(F.unix_seconds(end), F.lit(_FOREVER))).alias("_end")
     )
+    events = points.unionByName(begun, allowMissingColumns=True)
+    reached = KeyOrder.by_day(keys, [time, "_is_point"]).scan(
+        events.withColumn("_is_point", F.isnull("_end")), _reach=so_far(MAX, "_end")
+    )
+    uncovered = f"_is_point AND (_reach IS NULL OR _reach <= unix_seconds({time}))"
+    return reached.where(uncovered).select(*points.columns)
 
 
 def as_of_join(

@@ -14,9 +14,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from galeworks.functions.times import DAY, time_slot
-from galeworks.operators.skew import hot_keys, is_hot, piece_count
+from galeworks.operators.skew import HotKeys
 
 _SLICE = "_slice"
+_FIRST_SLICE = -(2**63)
+_DRAWS_PER_SLICE = 64
+
+_Windowed = Callable[[Column, WindowSpec], Column]
 
 
 @dataclass(frozen=True)
@@ -46,9 +50,9 @@ class Scan:
     """
 
     value: Column
-    within: Callable[[Column, WindowSpec], Column]
+    within: _Windowed
     summary: Callable[[Column, Column], Column]
-    beyond: Callable[[Column, WindowSpec], Column]
+    beyond: _Windowed
     combine: Callable[[Column, Column], Column]
     finish: Callable[[Column], Column] = lambda result: result
 
@@ -69,16 +73,17 @@ def _neighbour(value: Column | str, offset: Callable, edge: Callable) -> Scan:
     )
 
 
-def _folded(fold: Fold, value: Column | str, last_row: int, last_slice: int) -> Scan:
-    def up_to(last: int) -> Callable[[Column, WindowSpec], Column]:
-        frame = (Window.unboundedPreceding, last)
-        return lambda item, window: fold.over_rows(item).over(window.rowsBetween(*frame))
+def _running(fold: Fold, last_row: int) -> _Windowed:
+    frame = (Window.unboundedPreceding, last_row)
+    return lambda value, window: fold.over_rows(value).over(window.rowsBetween(*frame))
+
 
+def _folded(fold: Fold, value: Column | str, within: _Windowed, beyond: _Windowed) -> Scan:
     return Scan(
         value=F.col(value) if isinstance(value, str) else value,
-        within=up_to(last_row),
+        within=within,
         summary=lambda item, _order: fold.over_rows(item),
-        beyond=up_to(last_slice),
+        beyond=beyond,
         combine=fold.of_pair,
     )
 
@@ -95,17 +100,23 @@ def following(value: Column | str) -> Scan:
 
 def before(fold: Fold, value: Column | str) -> Scan:
     """The aggregate over the key's earlier rows."""
-    return _folded(fold, value, last_row=-1, last_slice=-1)
+    return _folded(fold, value, within=_running(fold, -1), beyond=_running(fold, -1))
 
 
 def so_far(fold: Fold, value: Column | str) -> Scan:
     """The aggregate over the key's earlier rows and the row itself."""
-    return _folded(fold, value, last_row=0, last_slice=-1)
+    return _folded(fold, value, within=_running(fold, 0), beyond=_running(fold, -1))
 
 
 def overall(fold: Fold, value: Column | str) -> Scan:
     """The aggregate over all rows of the key."""
-    return _folded(fold, value, Window.unboundedFollowing, Window.unboundedFollowing)
+    earlier = _running(fold, -1)
+
+    def both_sides(summary: Column, window: WindowSpec) -> Column:
+        backwards = window.orderBy(F.desc(_SLICE))
+        return fold.of_pair(earlier(summary, window), earlier(summary, backwards))
+
+    return _folded(fold, value, within=_running(fold, Window.unboundedFollowing), beyond=both_sides)
 
 
 def row_number() -> Scan:
@@ -113,6 +124,13 @@ def row_number() -> Scan:
     return so_far(SUM, F.lit(1))
 
 
+def _quantiles(rows: DataFrame, position: Column, row_count: int, pieces: int) -> list[float]:
+    """Positions that cut ``rows`` into roughly equal pieces, estimated from a bounded draw."""
+    drawn = rows.sample(min(1.0, _DRAWS_PER_SLICE * pieces / row_count), seed=0)
+    shares = F.expr(f"array({', '.join(f'{n / pieces!r}D' for n in range(1, pieces))})")
+    return drawn.select(F.percentile_approx(position, shares, 10 * pieces)).first()[0] or [0.0]
+
+
 def _cuts_below(position: Column, cuts: Sequence[float]) -> Column:
     """How many of the sorted ``cuts`` lie below ``position``, by bisection; 0 for null."""
     table = F.expr(f"array({', '.join(f'{cut!r}D' for cut in cuts)})")
@@ -139,20 +157,18 @@ class KeyOrder:
     @classmethod
     def by_day(cls, keys: Sequence[str], order: Sequence[str]) -> KeyOrder:
         """Slices of one day of ``order[0]``. They are bounded if rows are unique per second."""
-        return cls(keys, order, time_slot(order[0], DAY))
+        # A slice that cannot be null adds no filter, so both sides of a scan share their input.
+        return cls(keys, order, F.coalesce(time_slot(order[0], DAY), F.lit(_FIRST_SLICE)))
 
     @classmethod
     def measured(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> KeyOrder:
         """Slice only the hot keys of ``rows``, at quantiles of the number or time ``order[0]``."""
-        hot = hot_keys(rows, keys)
-        if not hot:
+        hot = HotKeys.of(rows, keys)
+        if not hot.row_count:
             return cls(keys, order, None)
-        pieces = piece_count(rows.sparkSession)
         position = F.col(order[0]).cast("double")
-        shares = F.expr(f"array({', '.join(f'{n / pieces!r}D' for n in range(1, pieces))})")
-        quantiles = F.percentile_approx(position, shares, 10 * pieces)
-        cuts = rows.where(is_hot(keys, hot)).select(quantiles).first()[0] or [0.0]
-        return cls(keys, order, F.when(is_hot(keys, hot), _cuts_below(position, cuts)))
+        cuts = _quantiles(rows.where(hot.holds_row()), position, hot.row_count, hot.pieces)
+        return cls(keys, order, F.when(hot.holds_row(), _cuts_below(position, cuts)))
 
     def without_copies(self, rows: DataFrame) -> DataFrame:
         """One row per key and place in the order.
@@ -161,8 +177,8 @@ class KeyOrder:
         before any shuffle, since the copies of one row could not be sliced apart.
         """
         if self.slices is None:
-            rows = rows.repartition(*self.keys)
-        return rows.dropDuplicates([*self.keys, *self.order])
+            return rows.repartition(*self.keys).dropDuplicates([*self.keys, *self.order])
+        return rows.dropDuplicates([*self.order, *self.keys])
 
     def scan(self, rows: DataFrame, **outputs: Scan) -> DataFrame:
         """``rows`` with one more column for each of ``outputs``."""

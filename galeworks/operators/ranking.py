@@ -4,37 +4,49 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from galeworks.schemas import BOOLEAN, DOUBLE, INT, LONG, TIMESTAMP
+
+_FIXED_WIDTH = (BOOLEAN, DOUBLE, INT, LONG, TIMESTAMP)
+
 
 def _pick(
-    function: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], last: bool, extra: Sequence[Column]
 ) -> DataFrame:
-    carried = [name for name in rows.columns if name not in keys]
-    groups = rows.groupBy(*keys)
-    if len(order) == 1:
-        # One aggregate per column lets Catalyst prune those that nobody reads.
+    """One row per key, in the cheapest of three ways that all reduce before the shuffle."""
+    function = "max_by" if last else "min_by"
+    carried = {field.name: field.dataType for field in rows.schema if field.name not in keys}
+    if len(order) == 1 and all(kind in _FIXED_WIDTH for kind in carried.values()):
         picks = (F.expr(f"{function}({name}, {order[0]}) AS {name}") for name in carried)
-        return groups.agg(*picks, *extra)
-    pick = F.expr(f"{function}(struct({', '.join(carried)}), struct({', '.join(order)})) AS _row")
-    return groups.agg(pick, *extra).select("*", "_row.*").drop("_row")
+        return rows.groupBy(*keys).agg(*picks, *extra)
+
+    # Anything wider is sorted by key. A leading hash spares comparing ids with a long common start.
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    if extra:
+        pick = f"{function}(struct({', '.join(carried)}), struct({', '.join(order)})) AS _row"
+        picked = hashed.groupBy("_hash", *keys).agg(F.expr(pick), *extra)
+        return picked.selectExpr(*keys, "_row.*", *picked.columns[-len(extra) :])
+    ranking = Window.partitionBy("_hash", *keys).orderBy(*map(F.desc if last else F.asc, order))
+    ranked = hashed.withColumn("_rank", F.row_number().over(ranking))
+    return ranked.where("_rank = 1").selectExpr(*keys, *carried)
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: Column) -> DataFrame:
     """The whole last row of each key, plus any ``extra`` aggregates over all its rows.
 
-    Rows that tie in ``order`` must be copies. Each task reduces its own rows before the shuffle,
-    so a hot key sends one row per task.
+    Rows that tie in ``order`` must be copies. A lone order column must not be null; among several,
+    null is least. Each task reduces its own rows first, so a hot key sends one row per task.
     """
-    return _pick("max_by", rows, keys, order, *extra)
+    return _pick(rows, keys, order, True, extra)
 
 
 def earliest(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: Column
 ) -> DataFrame:
     """The whole first row of each key; see :func:`latest`."""
-    return _pick("min_by", rows, keys, order, *extra)
+    return _pick(rows, keys, order, False, extra)
 
 
 def preview(table: DataFrame, keys: Sequence[str], count: int = 10) -> DataFrame:

@@ -1,45 +1,66 @@
-"""Finding hot keys with a sketch, and joining on them without one overloaded task."""
+"""Finding hot keys, and joining on them without one overloaded task."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A group with fewer rows is never worth splitting.
 MIN_HOT_ROWS = 2_000
-# Bounds the sketches and all that is collected from them, whatever the size of the data.
+# Together these bound the counts that are collected, whatever the size of the data.
 MAX_PIECES = 8_192
+_BUCKETS_PER_PIECE = 32
 
 
-def piece_count(spark: SparkSession) -> int:
-    """Into how many pieces a table is cut so that none is more than half a task's fair share."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(max(2 * partitions, 16), MAX_PIECES)
+def _bucket(keys: Sequence[str], pieces: int) -> str:
+    return f"pmod(xxhash64({', '.join(keys)}), {pieces * _BUCKETS_PER_PIECE})"
 
 
-def _key_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(keys)})"
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that hold more than one of the equal ``pieces`` into which some rows should be cut.
 
-
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """For each key that exceeds one piece of ``rows``: its hash and the pieces it fills.
-
-    The figures are estimates from one pass over the key columns. They decide how work is split,
-    never what it returns.
+    Keys are counted in hash buckets, so the few small keys that share a bucket with a hot one are
+    treated as hot too. This decides how work is split, never what it returns.
     """
-    pieces = piece_count(rows.sparkSession)
-    sketch = f"approx_top_k({_key_hash(keys)}, {pieces}, {16 * pieces})"
-    total, frequent = rows.selectExpr("count(*)", sketch).first()
-    piece_rows = max(total / pieces, MIN_HOT_ROWS)
-    return {key: math.ceil(count / piece_rows) for key, count in frequent if count > piece_rows}
-
 
-def is_hot(keys: Sequence[str], hot: Iterable[int]) -> Column:
-    """Whether a row's key is among those that :func:`hot_keys` found."""
-    return F.expr(f"{_key_hash(keys)} IN ({', '.join(f'{key}L' for key in hot)})")
+    keys: Sequence[str]
+    pieces: int
+    piece_rows: float
+    bucket_rows: Mapping[int, int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """Measure ``rows`` in one pass over the key columns. A piece is half a task's share."""
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        pieces = min(max(2 * partitions, 16), MAX_PIECES)
+        counts = dict(rows.groupBy(F.expr(_bucket(keys, pieces))).count().collect())
+        piece_rows = max(sum(counts.values()) / pieces, MIN_HOT_ROWS)
+        hot = {bucket: count for bucket, count in counts.items() if count > piece_rows}
+        return cls(keys, pieces, piece_rows, hot)
+
+    @property
+    def row_count(self) -> int:
+        """The rows of all hot keys; 0 if there are none."""
+        return sum(self.bucket_rows.values())
+
+    def holds_row(self) -> Column:
+        """Whether a row's key is hot."""
+        buckets = ", ".join(map(str, self.bucket_rows))
+        return F.expr(f"{_bucket(self.keys, self.pieces)} IN ({buckets})")
+
+    def pieces_of_key(self) -> Column:
+        """How many pieces a row's key fills."""
+        filled = ", ".join(
+            f"{bucket}L, {math.ceil(count / self.piece_rows)}"
+            for bucket, count in self.bucket_rows.items()
+        )
+        lookup = F.expr(f"map({filled})[{_bucket(self.keys, self.pieces)}]")
+        return F.when(self.holds_row(), lookup).otherwise(1)
 
 
 def salted_join(
@@ -48,21 +69,20 @@ def salted_join(
     keys: Sequence[str],
     spread_by: str,
     how: str = "inner",
-    hot: dict[int, int] | None = None,
+    measure: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left equi-join that deals each hot key of ``rows`` out over several tasks.
 
     ``spread_by`` is a column of ``rows`` with many values per key. Only the ``lookup`` rows of hot
-    keys are replicated. Pass ``hot`` to use the :func:`hot_keys` of an earlier, cheaper form of
+    keys are replicated. They are found in ``measure``, if given: an earlier, cheaper form of
     ``rows``.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is inner or left, not {how}")
-    hot = hot_keys(rows, keys) if hot is None else hot
-    if not hot:
+    hot = HotKeys.of(rows if measure is None else measure, keys)
+    if not hot.row_count:
         return rows.join(lookup, list(keys), how)
-    entries = ", ".join(f"{key}L, {pieces}" for key, pieces in hot.items())
-    salts = F.when(is_hot(keys, hot), F.expr(f"map({entries})[{_key_hash(keys)}]")).otherwise(1)
+    salts = hot.pieces_of_key()
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(replicated, [*keys, "_salt"], how).drop("_salt")

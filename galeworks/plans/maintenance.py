@@ -6,19 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galeworks.alerts.records import ALERT
-from galeworks.alerts.writes import as_writes, net_writes, stored_rows, validate_alerts
+from galeworks.alerts.writes import Capture, apply_writes, as_writes, validate_alerts
 from galeworks.changes.capture import diff_versions, row_changes
 from galeworks.changes.journal import Journal
 from galeworks.changes.log import ROW_AFTER
 from galeworks.observations.averages import window_averages, with_city
 from galeworks.operators.ranking import latest
 from galeworks.session import cached
+from galeworks.sources.batches import Batch
 from galeworks.sources.tables import DELETED, ParquetTable
 
 
-def _next_label(table: ParquetTable, job: str) -> str:
-    """A label that a run shares only with failed attempts at the same commit."""
-    return f"{job}-{table.version + 1}"
+def _next_run(table: ParquetTable, job: str) -> Batch:
+    """Names a run of ``job``, which it shares only with failed attempts at the same commit."""
+    return Batch(job, table.version + 1)
 
 
 def backfill_averages(
@@ -32,7 +33,7 @@ def backfill_averages(
     stored = table.read()
     with cached(window_averages(with_city(observations), length)) as groups:
         accepted, rejected = table.spec.validate(groups)
-        table.reject(rejected, _next_label(table, "backfill"))
+        table.reject(rejected, _next_run(table, "backfill").label)
         table.upsert(accepted)
     fresh = table.last_written()
     replaced = stored.selectExpr(*keys, "'replaced' AS outcome")
@@ -41,18 +42,21 @@ def backfill_averages(
     return merged.select(*stored.columns, "outcome")
 
 
-def backfill_alerts(records: DataFrame, table: ParquetTable, now: Column) -> None:
+def backfill_alerts(
+    records: DataFrame, table: ParquetTable, now: Column, capture: Capture | None = None
+) -> None:
     """Write the last storable record of every archived alert as if it arrived at ``now``."""
+    run = _next_run(table, "backfill")
     accepted, rejected = validate_alerts(records)
-    table.reject(rejected, _next_label(table, "backfill"))
+    table.reject(rejected, run.label)
     position = {"arrival_ts": now, "msg_partition": F.expr("0L"), "msg_offset": F.col("seq")}
     with cached(as_writes(latest(accepted, ["id"], ["seq"]).withColumns(position))) as writes:
-        table.upsert(net_writes(stored_rows(table, writes).unionByName(writes)))
+        apply_writes(table, writes, run, capture)
 
 
 def _log_and_apply(changes: DataFrame, table: ParquetTable, journal: Journal, job: str) -> None:
     """Log ``changes``, then apply what was logged, so that a run after a stop finishes the first."""
-    label = _next_label(table, job)
+    label = _next_run(table, job).label
     journal.record(changes, label)
     rows = journal.read(label).selectExpr(*ROW_AFTER, f"op = 'd' AS {DELETED}")
     bookkeeping = table.matching(rows.select(*ALERT)).select(*ALERT, *table.spec.bookkeeping.names)

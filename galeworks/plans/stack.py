@@ -13,7 +13,6 @@ from dataclasses import dataclass, field
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from galeworks.changes.journal import Journal
@@ -36,6 +35,8 @@ from galeworks.streaming.changelog import Changelog, publish_changelog, publish_
 from galeworks.streaming.ingest import publish_alerts, publish_observations
 from galeworks.streaming.runner import finish
 
+OUTPUTS = (OBSERVATION_TOPIC, ALERT_TOPIC, CHANGELOG_TOPIC, AVERAGES.name, ALERTS.name)
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -100,8 +101,11 @@ class Stack:
 
     @cached_property
     def journal(self) -> Journal:
-        """The alert table's row changes."""
-        return Journal(self.spark, f"{self.home}/journal")
+        """The alert table's row changes. The table's dump is published before any is logged."""
+        journal = Journal(self.spark, f"{self.home}/journal")
+        snapshot = journal.snapshot_of(self.alerts.read())
+        publish_snapshot(snapshot, self.changelog, self._progress("changelog"))
+        return journal
 
     def database(self, spec: TableSpec, delivery: Delivery) -> DatabaseTable | None:
         """A table's copy in the database, if the installation has one."""
@@ -154,7 +158,7 @@ class Stack:
     def start_changelog(self) -> StreamingQuery:
         """Publish the alert table as it is on the first start, and then what the journal logs."""
         return publish_changelog(
-            self._snapshot(),
+            self.journal.snapshot_of(self.alerts.read()),
             self.journal.stream(),
             self.changelog,
             self._progress("changelog"),
@@ -163,8 +167,6 @@ class Stack:
 
     def run(self, locations: DataFrame, data_dir: str) -> None:
         """Run all five jobs: for good if live, else each after those that feed it have ended."""
-        # The dump is taken while nothing writes to the alert table.
-        publish_snapshot(self._snapshot(), self.changelog, self._progress("changelog"))
         started: list[StreamingQuery] = []
 
         def track(query: StreamingQuery) -> StreamingQuery:
@@ -188,8 +190,8 @@ class Stack:
             for query in started:
                 query.stop()
 
-    def output_counts(self) -> DataFrame:
-        """The ``row_count`` found in each of the three topics and two tables."""
+    def read_output(self, name: str) -> DataFrame:
+        """What one of :data:`OUTPUTS` holds."""
         outputs = {
             OBSERVATION_TOPIC: self.observation_topic,
             ALERT_TOPIC: self.alert_topic,
@@ -197,9 +199,13 @@ class Stack:
             AVERAGES.name: self.averages,
             ALERTS.name: self.alerts,
         }
+        return outputs[name].read()
+
+    def output_counts(self) -> DataFrame:
+        """The ``row_count`` found in each of the three topics and two tables."""
         counts = (
-            output.read().agg(F.lit(name).alias("output_name"), F.count("*").alias("row_count"))
-            for name, output in outputs.items()
+            self.read_output(name).selectExpr(f"'{name}' AS output_name", "count(*) AS row_count")
+            for name in OUTPUTS
         )
         return reduce(DataFrame.union, counts)
 
@@ -215,6 +221,3 @@ class Stack:
 
     def _progress(self, job: str) -> str:
         return f"{self.home}/progress/{job}"
-
-    def _snapshot(self) -> DataFrame:
-        return self.journal.snapshot_of(self.alerts.read())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +53,7 @@ class BatchFolder:
 
     def read(self, label: str | None = None) -> DataFrame:
         """All rows, or those of one batch."""
-        name = "" if label is None else self._batches()[label]
+        name = "" if label is None else self._names[label]
         return read_parquet(self.spark, self._folder / name, self.schema)
 
     def stream(self) -> DataFrame:
@@ -61,25 +62,26 @@ class BatchFolder:
 
     def next_position(self) -> int:
         """A value above every ``counter`` value so far."""
-        names = self._folder.names()
-        if not names or self._counter is None:
+        if not self._names or self._counter is None:
             return 0
-        newest = read_parquet(self.spark, self._folder / names[-1], self.schema)
-        last = newest.agg(F.max(self._counter)).first()[0]
-        return int(names[-1].split("_")[1]) if last is None else last + 1
+        label, name = next(reversed(self._names.items()))
+        last = self.read(label).agg(F.max(self._counter)).first()[0]
+        return int(name.split("_")[1]) if last is None else last + 1
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add ``rows``, unless a batch with this label is there already."""
-        batches = self._batches()
-        if label in batches:
+        if label in self._names:
             return
-        number = int(max(batches.values(), default="0").split("_")[0]) + 1
+        number = int(next(reversed(self._names.values()), "0").split("_")[0]) + 1
         start = self.next_position()
         if self._counter:
             rows = rows.withColumn(self._counter, F.col(self._counter) + start)
-        staged = staging_name()
+        staged, name = staging_name(), f"{number:010d}_{start}_{label}"
         rows.write.parquet(self._folder / staged, compression=self._compression)
-        self._folder.reveal(staged, f"{number:010d}_{start}_{label}")
+        self._folder.reveal(staged, name)
+        self._names[label] = name
 
-    def _batches(self) -> dict[str, str]:
+    @cached_property
+    def _names(self) -> dict[str, str]:
+        """The subfolders by label, oldest first. Only the writer adds any, so it lists them once."""
         return {name.split("_", 2)[2]: name for name in self._folder.names()}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import posixpath
 import uuid
 from collections.abc import Callable
 from typing import Any
@@ -63,7 +64,7 @@ class Folder:
 
     def write_json(self, name: str, value: Any) -> None:
         """Write a new, small JSON file that readers see whole or not at all."""
-        staged = staging_name()
+        staged = posixpath.join(posixpath.dirname(name), staging_name())
         stream = self._system.create(self._new_path(self / staged), False)
         try:
             stream.write(bytearray(json.dumps(value).encode()))

@@ -36,6 +36,10 @@ class _Commit:
     last_batches: dict[str, int] = field(default_factory=dict)
 
 
+def _commit_name(version: int) -> str:
+    return f"commits/{version:010d}.json"
+
+
 class ParquetTable:
     """The table ``spec`` in the folder ``parent``. It has one writer at a time.
 
@@ -54,6 +58,7 @@ class ParquetTable:
         self._mirror = mirror
         self._folder = Folder(spark, f"{parent}/{spec.name}")
         self._stored = record(spec.schema, spec.bookkeeping, **{DELETED: BOOLEAN})
+        self._known = _Commit()
         self._last_layers: list[str] = []
         self._dated = bool(spec.arranged_by) and spec.schema[spec.arranged_by].dataType == TIMESTAMP
 
@@ -79,7 +84,6 @@ class ParquetTable:
         if self._mirror:
             self._mirror.create()
         if self.version == 0:
-            Folder(self.spark, self._folder / "commits").create()
             if rows is None:
                 self._commit(_Commit(version=1))
             else:
@@ -128,7 +132,7 @@ class ParquetTable:
 
     def reject(self, rows: DataFrame, label: str) -> None:
         """Keep rows that break the table's rules in its ``rejects`` folder, once per label."""
-        rejects = BatchFolder(self.spark, self._folder / "rejects", rows.schema)
+        rejects = BatchFolder(self.spark, self.rejects_path, rows.schema)
         if not rows.isEmpty():
             rejects.append(rows, label)
 
@@ -137,12 +141,30 @@ class ParquetTable:
         """The folder below which the rejected rows lie."""
         return self._folder / "rejects"
 
+    def obsolete_paths(self) -> list[str]:
+        """The layers that compaction has replaced or a failed write has left.
+
+        The table removes nothing itself. These can go once no write or older read is running.
+        """
+        in_force = self._current().layer_bytes
+        names = self._folder.names("data")
+        return [self._folder / f"data/{name}" for name in names if name not in in_force]
+
     def _current(self) -> _Commit:
-        names = self._folder.names("commits")
-        return _Commit(**self._folder.read_json(f"commits/{names[-1]}")) if names else _Commit()
+        """The newest commit. Versions have no gaps, so it is found without listing them all."""
+        version, step = self._known.version, 1
+        while step:
+            if self._folder.holds(_commit_name(version + step)):
+                version, step = version + step, 2 * step
+            else:
+                step //= 2
+        if version > self._known.version:
+            self._known = _Commit(**self._folder.read_json(_commit_name(version)))
+        return self._known
 
     def _commit(self, commit: _Commit) -> None:
-        self._folder.write_json(f"commits/{commit.version:010d}.json", asdict(commit))
+        self._folder.write_json(_commit_name(commit.version), asdict(commit))
+        self._known = commit
 
     def _write_layer(self, rows: DataFrame, version: int) -> dict[str, int]:
         name = f"layer=v{version:010d}-{uuid.uuid4().hex}"

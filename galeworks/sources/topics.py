@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,11 +31,11 @@ class Topic(Protocol):
     def stream(self) -> DataFrame:
         """All messages as a stream, from the earliest on."""
 
-    def publish(self, messages: DataFrame, label: str, order: Sequence[str] = ()) -> None:
-        """Add one batch of ``msg_key``, ``msg_value`` and ``arrival_ts``.
+    def arrange(self, rows: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
+        """Lay ``rows`` out so that the messages made from them keep ``order`` within each key."""
 
-        Messages of one key and arrival time reach consumers sorted by the columns ``order``.
-        """
+    def publish(self, messages: DataFrame, label: str) -> None:
+        """Add one batch of ``msg_key``, ``msg_value`` and ``arrival_ts``."""
 
 
 class FolderTopic:
@@ -64,14 +64,12 @@ class FolderTopic:
         """All messages as a stream, from the earliest on."""
         return self._batches.stream()
 
-    def publish(self, messages: DataFrame, label: str, order: Sequence[str] = ()) -> None:
-        """Add one batch. Each writing task is a partition of the topic.
+    def arrange(self, rows: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
+        """Sort by range, so that partition and offset follow ``order`` and a hot key can spread."""
+        return rows.orderBy(*order)
 
-        Ordered messages are range-partitioned, so partition and offset follow ``order`` even where
-        a hot key spreads over several partitions.
-        """
-        if order:
-            messages = messages.repartitionByRange(*order).sortWithinPartitions(*order)
+    def publish(self, messages: DataFrame, label: str) -> None:
+        """Add one batch. Each writing task is a partition of the topic."""
         placed = messages.withColumns(
             {
                 "topic": F.lit(self.name),
@@ -105,10 +103,14 @@ class KafkaTopic:
         """All messages as a stream, from the earliest on."""
         return from_kafka_records(self._spark.readStream.load(format="kafka", **self._source))
 
-    def publish(self, messages: DataFrame, label: str, order: Sequence[str] = ()) -> None:
+    def arrange(self, rows: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
+        """Stream each key through one task, since Kafka orders only the records of one producer."""
+        return rows.repartition(key).sortWithinPartitions(*order)
+
+    def publish(self, messages: DataFrame, label: str) -> None:
         """Send one batch, with its label as a header by which consumers can spot a repeat."""
         options = {"kafka.compression.type": _COMPRESSION.get(self.name, "none"), **self._options}
-        records = to_kafka_records(messages, label, order)
+        records = to_kafka_records(messages, label)
         records.write.save(format="kafka", mode="append", topic=self.name, **options)
 
 
@@ -124,14 +126,8 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def to_kafka_records(messages: DataFrame, label: str, order: Sequence[str] = ()) -> DataFrame:
-    """Messages as rows for Spark's Kafka sink, which stamps their arrival time itself.
-
-    Kafka keeps order only among the records of one producer, so an ordered key is streamed through
-    one task, just as it ends up in one partition of the topic.
-    """
-    if order:
-        messages = messages.repartition("msg_key").sortWithinPartitions(*order)
+def to_kafka_records(messages: DataFrame, label: str) -> DataFrame:
+    """Messages as rows for Spark's Kafka sink, which stamps their arrival time itself."""
     header = F.struct(F.lit("batch").alias("key"), F.lit(label).cast("binary").alias("value"))
     return messages.select(
         F.col("msg_key").alias("key"),

@@ -2,26 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from galeworks.alerts.records import ALERT_IN_CITY, identified, last_records
-from galeworks.alerts.writes import (
-    as_writes,
-    changes_of_writes,
-    net_writes,
-    stored_rows,
-    validate_alerts,
-)
+from galeworks.alerts.writes import Capture, apply_writes, as_writes, validate_alerts
 from galeworks.functions.severity import LEAST_SERIOUS_LEVEL, is_serious, severity_level
 from galeworks.functions.times import HOUR, instant, shifted, time_slot
 from galeworks.ingest.decoding import decode_alerts, with_event_time
 from galeworks.monitoring.feeds import ALERT_WATERMARK_DELAY
 from galeworks.operators.ranking import earliest
-from galeworks.schemas import ARRIVAL_ORDER, INT, LONG, STRING, TIMESTAMP, record
+from galeworks.schemas import INT, LONG, STRING, TIMESTAMP, record
 from galeworks.session import cached
 from galeworks.sources.batches import Batch, BatchFolder
 from galeworks.sources.specs import TableSpec
@@ -29,9 +21,6 @@ from galeworks.sources.tables import DELETED, NOT_DELETED, ParquetTable
 from galeworks.streaming.runner import start_stream
 from galeworks.streaming.state import upsert_newer
 
-# Takes a batch's row changes, its label and the columns that order the changes.
-Capture = Callable[[DataFrame, str, Sequence[str]], None]
-
 _PAIR = record(alert_id=STRING, city=STRING)
 CITY_ALERTS = TableSpec(
     name="city_alerts",
@@ -78,10 +67,7 @@ def store_alerts(
     """The alert job: keep the last serious message of every alert, enriched, in ``table``.
 
     Alerts that the table cannot store are rejected. No alert is dropped for being late, and the
-    table does not depend on how the messages fall into batches.
-
-    ``capture`` is given every row change before the table commits it, so that the two agree after
-    a stop at any point. An insert_time that was captured then stands for good.
+    table does not depend on how the messages fall into batches. ``capture`` gets each row change.
     """
 
     def apply(alerts: DataFrame, batch: Batch) -> None:
@@ -90,13 +76,7 @@ def store_alerts(
         with cached(alerts):
             accepted, rejected = validate_alerts(alerts)
             table.reject(rejected, batch.label)
-            writes = as_writes(accepted)
-            stored = stored_rows(table, writes)
-            if capture:
-                stored = stored.withColumn("first_arrival", F.lit(None).cast("timestamp"))
-                with cached(changes_of_writes(stored, writes)) as changes:
-                    capture(changes, batch.label, ARRIVAL_ORDER)
-            table.upsert(net_writes(stored.unionByName(writes)), batch)
+            apply_writes(table, as_writes(accepted), batch, capture)
 
     return start_stream(decode_alerts(messages).where(is_serious()), apply, checkpoint, live)
 

@@ -52,6 +52,8 @@ def keep_window_averages(
     """
 
     def apply(arrived: DataFrame, batch: Batch) -> None:
+        if table.has_applied(batch):
+            return
         with cached(window_totals(arrived, length, slide)) as groups:
             totals, rejected = table.spec.validate(groups)
             table.reject(with_means(rejected), batch.label)

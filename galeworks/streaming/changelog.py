@@ -96,7 +96,9 @@ def store_and_publish(
     live: bool = False,
 ) -> StreamingQuery:
     """The alert job and the changelog job as one stream, with no log between them."""
-    publish_snapshot(table.read().withColumn("snapshot_pos", F.lit(0)), changelog, checkpoint)
+    # Without a log, any position will do for the dump.
+    snapshot = table.read().withColumn("snapshot_pos", F.lit(0))
+    publish_snapshot(snapshot, changelog, checkpoint)
     return store_alerts(messages, table, checkpoint, changelog.publish, live)
 
 

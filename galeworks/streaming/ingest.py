@@ -64,7 +64,7 @@ def publish_alerts(
 
     def apply(landed: DataFrame, batch: Batch) -> None:
         with cached(alert_messages(landed, locations)) as messages:
-            topic.publish(messages, batch.label, ALERT_MESSAGE_ORDER)
+            topic.publish(topic.arrange(messages, "msg_key", ALERT_MESSAGE_ORDER), batch.label)
 
     return start_stream(responses, apply, checkpoint, live)
 

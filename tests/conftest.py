@@ -5,7 +5,9 @@ from pathlib import Path
 
 import pytest
 
+from galeworks.operators import skew
 from galeworks.session import build_session
+from tests.rough import write_rough_copy
 
 
 @pytest.fixture(scope="session")
@@ -14,7 +16,8 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+        f"-Dderby.system.home={scratch}",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
@@ -39,3 +42,15 @@ def small_data(data_root):
 @pytest.fixture(scope="session")
 def sample_data(data_root):
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def rough_data(sample_data, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("rough")
+    write_rough_copy(sample_data, folder)
+    return str(folder)
+
+
+@pytest.fixture
+def small_keys_are_hot(monkeypatch):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)

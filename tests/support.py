@@ -54,6 +54,12 @@ def message(offset, value, arrival="2024-01-22T10:00:00", partition=0, key=None)
     }
 
 
+def selected(request, parameter):
+    """The values of a parameter in those tests of the requesting module that will run."""
+    items = (item for item in request.session.items if item.module is request.module)
+    return [item.callspec.params[parameter] for item in items]
+
+
 def run_sql(statement, data_dir):
     """A DuckDB statement's result over the datasets of a data folder, as an Arrow table."""
     with duckdb.connect() as database:

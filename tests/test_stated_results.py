@@ -1,15 +1,36 @@
-"""Every query returns what its SQL states."""
+"""Every query returns what its SQL states, on the sample data with more flaws added."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from galeworks.operators import skew
 from tests.stated_results import STATED_RESULTS
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, selected
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, rough_data):
+    """The selected queries' results. They run side by side, as each is too small to fill a CPU.
+
+    Even small keys count as hot here, so that the plans for skewed data are the ones tested.
+    """
+
+    def compute(query):
+        result = query(spark, rough_data)
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
-every_query = pytest.mark.parametrize("query", STATED_RESULTS, ids=lambda query: query.__name__)
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(skew, "MIN_HOT_ROWS", 10)
+        yield {query: pool.submit(compute, query) for query in selected(request, "query")}
+        pool.shutdown(cancel_futures=True)
 
 
-@every_query
-def test_on_sample_data(spark, sample_data, query):
-    expected = run_sql(STATED_RESULTS[query], sample_data)
+@pytest.mark.parametrize("query", STATED_RESULTS, ids=lambda query: query.__name__)
+def test_result_and_plan(results, rough_data, query):
+    expected = run_sql(STATED_RESULTS[query], rough_data)
+    rows, plan = results[query].result()
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, sample_data), expected)
+    assert_same_rows(rows, expected)
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
+        assert operator not in plan
