@@ -18,16 +18,16 @@ _REVISION = ("severity", "sent", "effective", "expires")
 
 def lifecycles(records: DataFrame) -> DataFrame:
     """Per alert: when it was seen, in how many cities and revisions, and how severe it was."""
-    polls = identified(records).select("alert_id", "seq", "arrival_ts", "city", *_REVISION)
+    polls = identified(records)
+    # Copies matter only to the count, so only ids and numbers are shuffled row by row.
+    counts = polls.groupBy("alert_id").agg(F.count_distinct("seq").alias("record_count"))
     sightings = polls.groupBy("alert_id", "city", *_REVISION).agg(
-        F.count_distinct("seq").alias("records"),
         F.min("seq").alias("first_seq"),
         F.max("seq").alias("last_seq"),
         F.min("arrival_ts").alias("first_seen"),
         F.max("arrival_ts").alias("last_seen"),
     )
-    return sightings.groupBy("alert_id").agg(
-        F.sum("records").alias("record_count"),
+    summaries = sightings.groupBy("alert_id").agg(
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         F.count_distinct("city").alias("city_count"),
@@ -36,6 +36,7 @@ def lifecycles(records: DataFrame) -> DataFrame:
         F.max_by("severity", "last_seq").alias("last_severity"),
         F.max(severity_level()).alias("peak_level"),
     )
+    return counts.join(summaries, "alert_id")
 
 
 def masked_downgrades(records: DataFrame) -> DataFrame:

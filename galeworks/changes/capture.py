@@ -17,7 +17,7 @@ KNOWN_OP = "op IN ('c', 'u', 'd')"
 
 
 def row_changes(images: DataFrame) -> DataFrame:
-    """The rows whose ``row_before`` and ``row_after`` differ, with their ``op``; nulls are equal."""
+    """The rows whose two images differ, with their ``op``; nulls are equal."""
     return images.where("row_before IS DISTINCT FROM row_after").selectExpr(
         "*", "IF(row_before IS NULL, 'c', IF(row_after IS NULL, 'd', 'u')) AS op"
     )

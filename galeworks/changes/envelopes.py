@@ -31,8 +31,10 @@ def encode_changes(changes: DataFrame, split_updates: bool = True) -> DataFrame:
         steps = changes.selectExpr("* EXCEPT (op)", parts).withColumnRenamed("sent_op", "op")
     else:
         steps = changes.withColumn("step", F.lit(0))
-    envelope = F.expr(
-        "struct(IF(op = 'c', NULL, row_before) AS before, IF(op = 'd', NULL, row_after) AS after, op)"
+    envelope = F.struct(
+        F.expr("IF(op = 'c', NULL, row_before) AS before"),
+        F.expr("IF(op = 'd', NULL, row_after) AS after"),
+        "op",
     )
     encoded = steps.withColumn("msg_value", object_text(envelope)).drop("row_before", "row_after")
     return encoded.withColumnRenamed("alert_id", "msg_key")

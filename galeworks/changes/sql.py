@@ -20,7 +20,7 @@ def _image_field(name: str) -> str:
     text = json_text(name, "fields")
     typed = {
         "severity_level": f"try_cast({json_number(name, 'fields')} AS INT)",
-        "is_active": f"CASE WHEN json_type(fields, '$.{name}') = 'BOOLEAN' THEN {text} = 'true' END",
+        "is_active": f"IF(json_type(fields, '$.{name}') = 'BOOLEAN', {text} = 'true', NULL)",
         "alert_duration_hours": json_number(name, "fields"),
         **dict.fromkeys(ALERT_TIMES, f"try_strptime({text}, '%Y-%m-%d %H:%M:%S')"),
     }
@@ -46,7 +46,8 @@ def replayed_table(taken: str = "true") -> str:
     return f"""
         WITH decisive AS (FROM {LATER_ENTRIES} WHERE {taken} {last_per("alert_id", "log_pos DESC")})
         SELECT {_ROW_AFTER} FROM decisive WHERE op <> 'd'
-        UNION ALL SELECT {alert_columns()} FROM alert_snapshot ANTI JOIN decisive USING (alert_id)"""
+        UNION ALL
+        SELECT {alert_columns()} FROM alert_snapshot ANTI JOIN decisive USING (alert_id)"""
 
 
 VERSION_DIFFERENCES = f"""
@@ -55,7 +56,8 @@ new AS (SELECT {alert_columns()} FROM stored_alerts)
 SELECT IF(alert_id IN (SELECT alert_id FROM new), 'u', 'd') AS op, 'before' AS image, *
 FROM (FROM old EXCEPT FROM new)
 UNION ALL
-SELECT IF(alert_id IN (SELECT alert_id FROM old), 'u', 'c'), 'after', * FROM (FROM new EXCEPT FROM old)
+SELECT IF(alert_id IN (SELECT alert_id FROM old), 'u', 'c'), 'after', *
+FROM (FROM new EXCEPT FROM old)
 """
 
 UPSERT_CHANGES = f"""

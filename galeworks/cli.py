@@ -7,6 +7,7 @@ import inspect
 import os
 from collections.abc import Sequence
 from datetime import datetime, timezone
+from functools import partial
 from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,6 +52,7 @@ def _stack(spark: SparkSession, args: argparse.Namespace) -> Stack:
     given = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
     settings = Settings(
         live=args.live,
+        files_per_batch=args.files_per_batch,
         window=args.window,
         wall_clock=args.wall_clock,
         split_updates=not args.full_updates,
@@ -71,14 +73,14 @@ def _poll(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    stack, cities = _stack(spark, args), _cities(spark, args)
+    stack, cities = _stack(spark, args), partial(_cities, spark, args)
     if args.job == "all":
-        stack.run(cities, args.data)
+        stack.run(cities(), args.data)
         stack.output_counts().show(truncate=False)
         return
     starts = {
-        "observation-ingest": lambda: stack.start_observation_ingest(cities, args.data),
-        "alert-ingest": lambda: stack.start_alert_ingest(cities, args.data),
+        "observation-ingest": lambda: stack.start_observation_ingest(cities(), args.data),
+        "alert-ingest": lambda: stack.start_alert_ingest(cities(), args.data),
         "averages": stack.start_averages,
         "alerts": stack.start_alerts,
         "changelog": stack.start_changelog,
@@ -147,7 +149,7 @@ def _option_groups() -> dict[str, argparse.ArgumentParser]:
     stack("--full-updates", action="store_true", help="publish an update as one message")
     stack("--kafka", metavar="SERVERS", help="keep the topics on these Kafka brokers")
     stack("--database-url", metavar="URL", help="also deliver both tables to this JDBC database")
-    groups["stack"].set_defaults(live=False, wall_clock=False)
+    groups["stack"].set_defaults(live=False, wall_clock=False, files_per_batch=None)
     groups["clock"].add_argument("--as-of", help="an ISO time with its zone (default: now)")
     groups["display"].add_argument("--rows", type=int, default=10, help="rows to print")
     groups["display"].add_argument("--width", type=int, default=40, help="per cell; 0 for all")
@@ -173,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", "run the stream jobs", "data", "cities", "stack")
     run.add_argument("job", choices=_JOBS, nargs="?", default="all")
     run.add_argument("--live", action="store_true", help="keep running when the input is used up")
+    run.add_argument("--files-per-batch", type=int, help="ingest a backlog in smaller batches")
     run.add_argument("--wall-clock", action="store_true", help="average by processing time")
 
     backfill = command("backfill", "merge an archive into a table", "data", "stack", "clock")

@@ -101,7 +101,7 @@ def served_cities(station_map: DataFrame) -> DataFrame:
 
 
 def coverage(locations: DataFrame, station_map: DataFrame) -> DataFrame:
-    """One row that counts the cities at each stage of resolution and says if ingestion may start."""
+    """One row: the cities at each stage of resolution, and whether ingestion may start."""
     monitored = locations.selectExpr("false AS resolved", "CAST(NULL AS STRING) AS station")
     resolved = station_map.selectExpr("true AS resolved", "nullif(station_id, '') AS station")
     return monitored.union(resolved).selectExpr(

@@ -36,7 +36,7 @@ def _points(cities: DataFrame) -> DataFrame | None:
 
 
 def _use_all_ids(assigned: DataFrame, clusters: int) -> DataFrame:
-    """Give each unused id one point out of a cluster that has several, which only lowers the cost."""
+    """Give each unused id one point out of a cluster with several, which only lowers the cost."""
     while True:
         extents = assigned.groupBy("cluster_id").agg(F.min("point"), F.max("point")).collect()
         unused = set(range(clusters)) - {cluster_id for cluster_id, _, _ in extents}

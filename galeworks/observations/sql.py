@@ -21,7 +21,8 @@ def window_means(rows: str, unit: str, time: str = "arrival_ts") -> str:
         FROM {rows} WHERE city IS NOT NULL GROUP BY window_start, city"""
 
 
-ARRIVALS = f"(SELECT * REPLACE ({utc('arrival_ts')} AS arrival_ts), location.city FROM observations)"
+ARRIVALS = f"""(SELECT * REPLACE ({utc("arrival_ts")} AS arrival_ts), location.city
+    FROM observations)"""
 STORED_AVERAGES = f"""(SELECT * REPLACE ({utc("window_start")} AS window_start,
     {utc("window_end")} AS window_end) FROM stored_averages)"""
 CITY_READINGS = readings("location.city", "city")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from galeworks.operators.ranking import earliest
 from galeworks.session import checkpointed
 
 
@@ -21,11 +22,11 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     shrinking by only one node per pass.
     """
     links = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-    rank = F.struct(F.xxhash64(F.lit(seed), "neighbour"), "neighbour")
-    best = links.groupBy("node").agg(F.min(rank).alias("best"))
-    onward = best.selectExpr("node AS via", "best AS onward")
-    return best.join(onward, F.expr("best.neighbour = via")).selectExpr(
-        "node", "least(best, onward).neighbour AS leader"
+    ranked = links.withColumn("rank", F.xxhash64(F.lit(seed), "neighbour"))
+    best = earliest(ranked, ["node"], ["rank", "neighbour"])
+    onward = best.toDF("neighbour", "beyond", "beyond_rank")
+    return best.join(onward, "neighbour").selectExpr(
+        "node", "IF((beyond_rank, beyond) < (rank, neighbour), beyond, neighbour) AS leader"
     )
 
 
@@ -39,7 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after one of its nodes. Each pass replaces nodes by their leaders, which
     shrinks the graph by a constant factor in expectation, so even a long chain takes a logarithmic
-    number of ever smaller passes.
+    number of ever smaller passes. The joins at a hub are split by adaptive execution.
     """
     edges = _simple(edges.toDF("a", "b"))
     passes = []

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from galeworks.functions.times import DAY, MINUTE, shifted, time_slot
 from galeworks.operators.ordered import MAX, Fold, KeyOrder, before, so_far
 from galeworks.operators.skew import salted_join
+from galeworks.session import checkpointed
 
 # Widths in seconds of the cells in which points are pre-aggregated. Each divides the next.
 _CELL_WIDTHS = (1, 5 * MINUTE, DAY)
@@ -23,10 +24,10 @@ _FOREVER = 2**53
 
 def merge_periods(periods: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
     """Unite a key's periods that overlap or touch: ``start``, ``end`` and ``period_count``."""
-    starts = periods.groupBy(*keys, start).agg(
-        F.max(end).alias(end), F.count("*").alias("period_count")
+    starts = checkpointed(
+        periods.groupBy(*keys, start).agg(F.max(end).alias(end), F.count("*").alias("period_count"))
     )
-    order = KeyOrder.by_day(keys, [start])
+    order = KeyOrder.measured(starts, keys, [start])
     reached = order.scan(starts, _reach=before(MAX, end))
     opening = F.expr(f"CASE WHEN _reach IS NULL OR _reach < {start} THEN {start} END")
     return (

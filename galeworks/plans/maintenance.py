@@ -55,7 +55,7 @@ def backfill_alerts(
 
 
 def _log_and_apply(changes: DataFrame, table: ParquetTable, journal: Journal, job: str) -> None:
-    """Log ``changes``, then apply what was logged, so that a run after a stop finishes the first."""
+    """Log ``changes``, then apply what was logged, so that a rerun finishes a stopped run."""
     label = _next_run(table, job).label
     journal.record(changes, label)
     rows = journal.read(label).selectExpr(*ROW_AFTER, f"op = 'd' AS {DELETED}")

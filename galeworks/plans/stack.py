@@ -44,6 +44,7 @@ class Settings:
 
     Attributes:
         live: Keep running, rather than stop when the input is used up.
+        files_per_batch: Ingest a backlog of responses in batches of this many files.
         window: The length of the averages' windows.
         wall_clock: Place observations by when they are processed, not by when they arrived.
         split_updates: Publish an update as a delete and an insert, not as one message.
@@ -53,6 +54,7 @@ class Settings:
     """
 
     live: bool = False
+    files_per_batch: int | None = None
     window: str = "1 day"
     wall_clock: bool = False
     split_updates: bool = True
@@ -102,10 +104,8 @@ class Stack:
     @cached_property
     def journal(self) -> Journal:
         """The alert table's row changes. The table's dump is published before any is logged."""
-        journal = Journal(self.spark, f"{self.home}/journal")
-        snapshot = journal.snapshot_of(self.alerts.read())
-        publish_snapshot(snapshot, self.changelog, self._progress("changelog"))
-        return journal
+        publish_snapshot(self._snapshot, self.changelog, self._progress("changelog"))
+        return self._journal
 
     def database(self, spec: TableSpec, delivery: Delivery) -> DatabaseTable | None:
         """A table's copy in the database, if the installation has one."""
@@ -117,7 +117,7 @@ class Stack:
         landed = read_dataset(self.spark, data_dir, "station_responses")
         save_station_map(locations, landed, self.station_map)
         return publish_observations(
-            stream_dataset(self.spark, data_dir, "station_responses"),
+            self._landed(data_dir, "station_responses"),
             self.station_map.read(),
             self.observation_topic,
             self._progress("observation_ingest"),
@@ -127,7 +127,7 @@ class Stack:
     def start_alert_ingest(self, locations: DataFrame, data_dir: str) -> StreamingQuery:
         """Publish the alerts landed in ``data_dir``."""
         return publish_alerts(
-            stream_dataset(self.spark, data_dir, "alert_responses"),
+            self._landed(data_dir, "alert_responses"),
             locations,
             self.alert_topic,
             self._progress("alert_ingest"),
@@ -158,7 +158,7 @@ class Stack:
     def start_changelog(self) -> StreamingQuery:
         """Publish the alert table as it is on the first start, and then what the journal logs."""
         return publish_changelog(
-            self.journal.snapshot_of(self.alerts.read()),
+            self._snapshot,
             self.journal.stream(),
             self.changelog,
             self._progress("changelog"),
@@ -209,6 +209,17 @@ class Stack:
         )
         return reduce(DataFrame.union, counts)
 
+    @cached_property
+    def _journal(self) -> Journal:
+        return Journal(self.spark, f"{self.home}/journal")
+
+    @cached_property
+    def _snapshot(self) -> DataFrame:
+        return self._journal.snapshot_of(self.alerts.read())
+
+    def _landed(self, data_dir: str, dataset: str) -> DataFrame:
+        return stream_dataset(self.spark, data_dir, dataset, self.settings.files_per_batch)
+
     def _topic(self, name: str) -> Topic:
         if self.settings.kafka_servers:
             return KafkaTopic(self.spark, self.settings.kafka_servers, name)

@@ -83,5 +83,5 @@ class BatchFolder:
 
     @cached_property
     def _names(self) -> dict[str, str]:
-        """The subfolders by label, oldest first. Only the writer adds any, so it lists them once."""
+        """The subfolders by label, oldest first. Only the writer adds any, so it lists once."""
         return {name.split("_", 2)[2]: name for name in self._folder.names()}

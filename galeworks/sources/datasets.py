@@ -73,9 +73,11 @@ def read_datasets(spark: SparkSession, data_dir: str, *names: str) -> list[DataF
     return [read_dataset(spark, data_dir, name) for name in names]
 
 
-def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_dataset(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
     """One of :data:`DATASETS` as a stream."""
-    return stream_parquet(spark, dataset_path(data_dir, name), DATASETS[name])
+    return stream_parquet(spark, dataset_path(data_dir, name), DATASETS[name], files_per_batch)
 
 
 def read_locations(spark: SparkSession, path: str, file_format: str) -> DataFrame:

@@ -59,7 +59,6 @@ class ParquetTable:
         self._folder = Folder(spark, f"{parent}/{spec.name}")
         self._stored = record(spec.schema, spec.bookkeeping, **{DELETED: BOOLEAN})
         self._known = _Commit()
-        self._last_layers: list[str] = []
         self._dated = bool(spec.arranged_by) and spec.schema[spec.arranged_by].dataType == TIMESTAMP
 
     @property
@@ -96,8 +95,8 @@ class ParquetTable:
         return rows.where(NOT_DELETED).selectExpr(*self.spec.schema.names)
 
     def last_written(self) -> DataFrame:
-        """The rows that the last upsert through this object wrote."""
-        rows = self._scan(self._last_layers)
+        """The rows that the last upsert wrote."""
+        rows = self._scan(list(self._current().layer_bytes)[-1:])
         return rows.where(NOT_DELETED).selectExpr(*self.spec.schema.names)
 
     def around(self, rows: DataFrame) -> DataFrame:
@@ -116,19 +115,17 @@ class ParquetTable:
         """Replace, add or delete whole rows, at most one per key. A ``batch`` counts only once."""
         if batch and self.has_applied(batch):
             return
+        if len(self._current().layer_bytes) >= MAX_LAYERS:
+            self._compact(self._current())
         current = self._current()
         layer = self._write_layer(rows, current.version + 1)
-        self._last_layers = list(layer)
         if self._mirror:
             written = self._scan(list(layer))
             self._mirror.upsert(written.where(NOT_DELETED))
             if DELETED in rows.columns:
                 self._mirror.delete(written.where(DELETED))
         batches = current.last_batches | ({batch.stream: batch.number} if batch else {})
-        committed = _Commit(current.version + 1, current.layer_bytes | layer, batches)
-        self._commit(committed)
-        if len(committed.layer_bytes) > MAX_LAYERS:
-            self._compact(committed)
+        self._commit(_Commit(current.version + 1, current.layer_bytes | layer, batches))
 
     def reject(self, rows: DataFrame, label: str) -> None:
         """Keep rows that break the table's rules in its ``rejects`` folder, once per label."""

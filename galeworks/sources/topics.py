@@ -93,7 +93,13 @@ class KafkaTopic:
         self.name = name
         self._spark = spark
         self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
-        self._source = {"subscribe": name, "startingOffsets": "earliest", **self._options}
+        self._source = {
+            "subscribe": name,
+            "startingOffsets": "earliest",
+            # Splits the offset ranges, so that a topic with few partitions is parsed on all cores.
+            "minPartitions": str(spark.sparkContext.defaultParallelism),
+            **self._options,
+        }
 
     def read(self) -> DataFrame:
         """All messages that the topic still holds."""

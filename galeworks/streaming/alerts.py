@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +21,7 @@ from galeworks.sources.batches import Batch, BatchFolder
 from galeworks.sources.specs import TableSpec
 from galeworks.sources.tables import DELETED, NOT_DELETED, ParquetTable
 from galeworks.streaming.runner import start_stream
-from galeworks.streaming.state import upsert_newer
+from galeworks.streaming.state import upsert_newer, upsert_updates
 
 _PAIR = record(alert_id=STRING, city=STRING)
 CITY_ALERTS = TableSpec(
@@ -212,9 +214,5 @@ def count_per_minute(
         .agg(F.count("*").alias("row_count"))
         .selectExpr("window.start AS window_start", "severity_level", "row_count")
     )
-
-    def apply(updated: DataFrame, _batch: Batch) -> None:
-        # Never skipped: the state store commits only if the batch is computed. A repeat is harmless.
-        table.upsert(updated)
-
+    apply = partial(upsert_updates, table)
     return start_stream(counts, apply, checkpoint, live, output_mode="update")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from galeworks.sources.batches import Batch
 from galeworks.sources.specs import AVERAGES, WINDOW_TOTALS
 from galeworks.sources.tables import ParquetTable
 from galeworks.streaming.runner import start_stream
+from galeworks.streaming.state import upsert_updates
 
 MINUTE_AVERAGES = replace(AVERAGES, name="minute_averages", limits={})
 SLIDING_AVERAGES = replace(
@@ -92,11 +94,5 @@ def average_on_wall_clock(
     averages = window_averages(
         stamped.withWatermark("processed_at", "1 minute"), length, "processed_at"
     )
-
-    def apply(updated: DataFrame, batch: Batch) -> None:
-        with cached(updated):
-            accepted, rejected = table.spec.validate(updated)
-            table.reject(rejected, batch.label)
-            table.upsert(accepted, batch)
-
+    apply = partial(upsert_updates, table)
     return start_stream(averages, apply, checkpoint, live, output_mode="update")

@@ -76,7 +76,7 @@ def keep_current_conditions(
     checkpoint: str,
     live: bool = False,
 ) -> StreamingQuery:
-    """Keep each city's newest reading in ``table``. An old reading fetched later changes nothing."""
+    """Keep each city's newest reading in ``table``, however late an older one is fetched."""
     order = ["observed_at", "response_id"]
     cities = station_map.where(HAS_STATION).select("city_key", "station_id")
 

@@ -38,7 +38,8 @@ def merged_averages(rows: str) -> str:
         WITH fresh AS (FROM ({window_means(rows, "day")}) WHERE length(city) <= 100)
         SELECT fresh.*, IF(s.city IS NULL, 'inserted', 'replaced') AS outcome FROM fresh
         LEFT JOIN {STORED_AVERAGES} s ON s.window_start = fresh.window_start AND s.city = fresh.city
-        UNION ALL SELECT *, 'kept' FROM {STORED_AVERAGES} ANTI JOIN fresh USING (window_start, city)"""
+        UNION ALL SELECT *, 'kept' FROM {STORED_AVERAGES}
+        ANTI JOIN fresh USING (window_start, city)"""
 
 
 def alert_states(alerts: str, order: str, stored: str = "stored_alerts") -> str:

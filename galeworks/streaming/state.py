@@ -1,6 +1,6 @@
-"""Streaming state that is kept in tables.
+"""How micro-batches meet the tables that hold a job's results and state.
 
-These jobs may drop nothing as late, so no watermark could ever empty a state store. A table has
+Most jobs may drop nothing as late, so no watermark could ever empty a state store. A table has
 room for all of history, and a batch is reduced per key before it meets the table, which a state
 store does not do for a hot key.
 """
@@ -33,3 +33,15 @@ def unseen(rows: DataFrame, table: ParquetTable) -> DataFrame:
     if table.is_blank():
         return rows
     return rows.subtract(table.around(rows).select(*rows.columns))
+
+
+def upsert_updates(table: ParquetTable, updated: DataFrame, batch: Batch) -> None:
+    """Store the groups that a batch of a watermarked aggregation has updated, or reject them.
+
+    Even a repeated batch is computed, because only then does Spark's state store commit it.
+    """
+    with cached(updated):
+        accepted, rejected = table.spec.validate(updated)
+        table.reject(rejected, batch.label)
+        if not accepted.isEmpty():
+            table.upsert(accepted, batch)

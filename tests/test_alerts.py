@@ -108,7 +108,8 @@ def test_a_swept_alert_returns_only_with_a_new_message(spark, folders):
         finish(store_alerts(messages, table, f"{out}/progress", journal.record))
 
     deliver(5)
-    assert values(maintenance.sweep_alerts(table, journal, moment(NOON)), "action") == [("deleted",)]
+    swept = maintenance.sweep_alerts(table, journal, moment(NOON))
+    assert values(swept, "action") == [("deleted",)]
     deliver(4)
     assert table.read().count() == 0
     deliver(6)

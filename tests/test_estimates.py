@@ -86,8 +86,9 @@ def test_clusters_are_tight_and_do_not_depend_on_the_layout(spark, rough_data):
 
 @pytest.mark.parametrize("levels", [[1], [1, 1, 2, 3], [1] * 40 + [1.001, 1.002, 1.003, 900]])
 def test_every_id_is_used_while_there_are_distinct_points(spark, levels):
+    alike = dict.fromkeys(AVERAGED, 1.0)
     rows = (
-        {**dict.fromkeys(AVERAGED, 1.0), "temperature_c": float(level), "location": {"city": str(n)}}
+        {**alike, "temperature_c": float(level), "location": {"city": str(n)}}
         for n, level in enumerate(levels)
     )
     found = climate_clusters(frame(spark, ARCHIVED_OBSERVATION, *rows))

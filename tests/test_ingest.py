@@ -45,7 +45,7 @@ def listing(url, *features):
 
 
 def station(identifier):
-    return {"id": "https://weather.example/FROM_ID//", "properties": {"stationIdentifier": identifier}}
+    return {"id": "stations/FROM_ID//", "properties": {"stationIdentifier": identifier}}
 
 
 def test_station_map_takes_the_newest_good_answers(spark):
@@ -122,7 +122,8 @@ def test_an_observation_message_nests_its_city_and_spells_out_nulls(spark):
 
 def test_bad_features_do_not_affect_their_neighbours(spark):
     good = {"id": "A", "properties": {"id": "inner", "areaDesc": "X; Y"}}
-    features = [good, 5, None, {"id": "B"}, {"properties": "text"}, [good], good, {"properties": {}}]
+    bad = [5, None, {"id": "B"}, {"properties": "text"}, [good]]
+    features = [good, *bad, good, {"properties": {}}]
     landed = responses(
         spark,
         ALERT_RESPONSE,

@@ -263,7 +263,7 @@ def test_nearest_site_across_the_date_line_the_pole_and_a_dense_cluster(spark):
     places += [(0.0, 179.9), (89.5, 0.0), (-30.0, 10.0), (-40.0, 80.0), sites[0]]
     named = {f"s{len(sites) - n:04d}": site for n, site in enumerate(sites)}
     shape = record(lat=DOUBLE, lon=DOUBLE, name=STRING)
-    site_rows = frame(spark, shape, *({"lat": a, "lon": b, "name": n} for n, (a, b) in named.items()))
+    site_rows = spark.createDataFrame([(*site, name) for name, site in named.items()], shape)
     place_rows = frame(spark, shape, *({"lat": a, "lon": b} for a, b in places * 2))
 
     found = values(nearest.nearest_sites(place_rows, site_rows, "name"), "*")

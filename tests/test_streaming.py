@@ -108,7 +108,8 @@ def test_a_late_record_unites_two_episodes(spark, folders):
     add_file(data, "alert_records", sightings("01:00:00", "05:00:00", "07:00:00.000001"))
     assert queries.stream_alert_episodes(spark, data, out).count() == 3
     add_file(data, "alert_records", sightings("03:00:00"))
-    assert values(queries.stream_alert_episodes(spark, data, out), "first_seen", "record_count") == [
+    episodes = queries.stream_alert_episodes(spark, data, out)
+    assert values(episodes, "first_seen", "record_count") == [
         (at("2024-01-22T01:00:00"), 3),
         (at("2024-01-22T07:00:00.000001"), 1),
     ]

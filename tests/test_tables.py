@@ -68,15 +68,16 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, notes):
 
 
 def test_compaction_changes_no_row_and_keeps_deletes(spark, tmp_path, notes, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_LAYERS", 2)
+    monkeypatch.setattr(tables, "MAX_LAYERS", 3)
     large = spark.range(20_000).selectExpr("concat('n', id) AS name", "'0' AS note")
     table = ParquetTable(spark, str(tmp_path), NOTES).create(large)
-    for number, change in enumerate([notes(n1="del", n2="1"), notes(n2="2"), notes(n3="3")]):
+    changes = [notes(n1="del", n2="1"), notes(n2="2"), notes(n3="3"), notes(n3="4")]
+    for number, change in enumerate(changes):
         table.upsert(change, Batch("stream", number))
-    expected = {f"n{n}": "0" for n in range(20_000) if n != 1} | {"n2": "2", "n3": "3"}
+    expected = {f"n{n}": "0" for n in range(20_000) if n != 1} | {"n2": "2", "n3": "4"}
     reopened = ParquetTable(spark, str(tmp_path), NOTES)
     assert content(reopened) == expected
-    assert reopened.has_applied(Batch("stream", 2))
+    assert reopened.has_applied(Batch("stream", 3))
     assert values(reopened.matching(notes(n1="").select("name")), DELETED) == [(True,)]
     assert len(table.obsolete_paths()) == 4
     assert not any("v0000000001" in path for path in table.obsolete_paths())
@@ -84,7 +85,8 @@ def test_compaction_changes_no_row_and_keeps_deletes(spark, tmp_path, notes, mon
 
 def test_averages_are_divided_by_day_and_lookups_read_only_theirs(spark, tmp_path):
     days = [{"window_start": at(f"2024-01-0{day}T00:00:00"), "city": "A"} for day in (1, 2, 3)]
-    table = ParquetTable(spark, str(tmp_path), AVERAGES).create(frame(spark, AVERAGES.schema, *days))
+    table = ParquetTable(spark, str(tmp_path), AVERAGES)
+    table.create(frame(spark, AVERAGES.schema, *days))
     assert len(list(tmp_path.glob("*/data/*/day=2024-01-0[123]"))) == 3
     near = table.around(frame(spark, AVERAGES.schema, days[1]))
     assert values(near, "window_start") == [(days[1]["window_start"],)]
