@@ -5,19 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from galeworks.alerts.records import ALERT, ALERT_IN_CITY, periods
+from galeworks.alerts.records import periods
 from galeworks.functions.severity import is_serious
 from galeworks.functions.times import HOUR, elapsed
 from galeworks.operators.components import connected_components
 from galeworks.operators.intervals import merge_periods
 from galeworks.operators.ordered import MAX, SUM, KeyOrder, before, so_far
 from galeworks.operators.skew import salted_join
+from galeworks.schemas import ALERT_CITY_KEY, ALERT_KEY
 from galeworks.session import checkpointed
 
 
 def time_under_alert(records: DataFrame) -> DataFrame:
     """Per city, the spells and hours under at least one serious alert; overlaps count once."""
-    covers = periods(records, ALERT_IN_CITY).where(is_serious())
+    covers = periods(records, ALERT_CITY_KEY).where(is_serious())
     seconds = elapsed("effective", "expires")
     return (
         merge_periods(covers, ["city"], "effective", "expires")
@@ -34,7 +35,7 @@ def time_under_alert(records: DataFrame) -> DataFrame:
 def in_force_timeline(records: DataFrame) -> DataFrame:
     """Per severity, how many serious alerts are in force from each instant at which any changes."""
     steps = (
-        periods(records, ALERT)
+        periods(records, ALERT_KEY)
         .where(is_serious())
         .selectExpr("severity", "stack(2, effective, 1, expires, -1) AS (changed_at, step)")
         .groupBy("severity", "changed_at")
@@ -63,10 +64,10 @@ def _overlap_links(covers: DataFrame) -> DataFrame:
 
 def weather_systems(records: DataFrame) -> DataFrame:
     """Each alert with the system of alerts that overlaps in shared cities chain it to."""
-    covers = checkpointed(periods(records, ALERT_IN_CITY).drop("severity"))
+    covers = checkpointed(periods(records, ALERT_CITY_KEY).drop("severity"))
     components = connected_components(_overlap_links(covers)).toDF("alert_id", "component")
     members = checkpointed(
-        salted_join(covers, components, ALERT, "city", "left").withColumn(
+        salted_join(covers, components, ALERT_KEY, "city", "left").withColumn(
             "component", F.coalesce("component", "alert_id")
         )
     )

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from galeworks.alerts.records import ALERT, first_records, identified, last_records
+from galeworks.alerts.records import first_records, identified, last_records
 from galeworks.functions.severity import LEAST_SERIOUS_LEVEL, is_serious, severity_level
 from galeworks.functions.times import elapsed, instant, utc_day
 from galeworks.ingest.polling import ALERT_PAUSE
 from galeworks.operators.ordered import SUM, KeyOrder, overall, so_far
 from galeworks.operators.skew import salted_join
+from galeworks.schemas import ALERT_KEY
 from galeworks.session import checkpointed
 
 _REVISION = ("severity", "sent", "effective", "expires")
@@ -56,7 +57,7 @@ def masked_downgrades(records: DataFrame) -> DataFrame:
     )
     discarded = polls.where(F.isnull("severity") | ~is_serious())
     return (
-        salted_join(discarded, stale, ALERT, "seq")
+        salted_join(discarded, stale, ALERT_KEY, "seq")
         .where("seq > stored_seq")
         .groupBy(*stale.columns)
         .agg(F.min_by("arrival_ts", "seq").alias("downgraded_at"))
@@ -65,7 +66,7 @@ def masked_downgrades(records: DataFrame) -> DataFrame:
 
 def detection_lags(records: DataFrame) -> DataFrame:
     """Per event, exact percentiles of the seconds from an alert's sending to its first poll."""
-    first = first_records(records, ALERT, "event", "sent", "arrival_ts")
+    first = first_records(records, ALERT_KEY, "event", "sent", "arrival_ts")
     lags = first.select("event", elapsed(instant("sent"), "arrival_ts").alias("lag")).dropna()
     counts = checkpointed(lags.groupBy("event", "lag").agg(F.count("*").alias("alerts")))
     ranked = KeyOrder.measured(counts, ["event"], ["lag"]).scan(
@@ -112,7 +113,7 @@ def area_counts(records: DataFrame) -> DataFrame:
     """Alerts per area named in their last revision, whatever the case and padding of the name."""
     areas = "array_distinct(transform(split(area_desc, ';'), piece -> lower(trim(piece))))"
     return (
-        last_records(records, ALERT, "severity", "area_desc")
+        last_records(records, ALERT_KEY, "severity", "area_desc")
         .select(severity_level().alias("level"), F.expr(f"explode({areas}) AS area"))
         .where("area <> ''")
         .groupBy("area")

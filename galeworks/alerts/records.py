@@ -12,12 +12,10 @@ from pyspark.sql import DataFrame
 from galeworks.functions.times import instant
 from galeworks.operators.ranking import earliest, latest
 from galeworks.operators.rows import with_costly_columns
+from galeworks.schemas import ALERT_KEY
 
-ALERT = ("alert_id",)
-ALERT_IN_CITY = ("alert_id", "city")
 
-
-def identified(records: DataFrame, keys: Sequence[str] = ALERT) -> DataFrame:
+def identified(records: DataFrame, keys: Sequence[str] = ALERT_KEY) -> DataFrame:
     """The records that have all ``keys``, with their id as ``alert_id``."""
     present = " AND ".join(f"{key} IS NOT NULL" for key in keys)
     return records.withColumnRenamed("id", "alert_id").where(present)

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from galeworks.alerts.records import ALERT_IN_CITY, identified
+from galeworks.alerts.records import identified
 from galeworks.functions.times import utc_day
+from galeworks.schemas import ALERT_CITY_KEY
 
 # 2**14 registers: at most 16 kB a sketch, and a standard error of 0.8%.
 _LOG_REGISTERS = 14
 _COUNTED = {
     "distinct_alerts": ("alert_id",),
     "distinct_cities": ("city",),
-    "distinct_pairs": ALERT_IN_CITY,
+    "distinct_pairs": ALERT_CITY_KEY,
 }
 
 
@@ -23,7 +24,7 @@ def daily_sketches(records: DataFrame) -> DataFrame:
         F.hll_sketch_agg(F.xxhash64(*columns), _LOG_REGISTERS).alias(name)
         for name, columns in _COUNTED.items()
     )
-    days = identified(records, ALERT_IN_CITY).groupBy(utc_day("arrival_ts").alias("utc_day"))
+    days = identified(records, ALERT_CITY_KEY).groupBy(utc_day("arrival_ts").alias("utc_day"))
     return days.agg(F.count("*").alias("record_count"), *sketches)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galeworks.alerts.enrichment import is_active
-from galeworks.alerts.records import ALERT_IN_CITY, first_records, last_records, periods
+from galeworks.alerts.records import first_records, last_records, periods
 from galeworks.functions.cities import city_key
 from galeworks.functions.severity import is_serious, severity_level
 from galeworks.functions.times import MINUTE, elapsed, instant
@@ -16,6 +16,7 @@ from galeworks.operators.ordered import MAX, MIN, SUM
 from galeworks.operators.ranking import earliest, latest
 from galeworks.operators.rows import with_costly_columns, with_required_columns
 from galeworks.operators.skew import salted_join
+from galeworks.schemas import ALERT_CITY_KEY
 from galeworks.session import checkpointed
 
 
@@ -29,7 +30,7 @@ def status_board(
         city_key("location.city").alias("city_key"), "seq", *shown
     )
     active = (
-        last_records(records.where(known), ALERT_IN_CITY, "severity", "effective", "expires")
+        last_records(records.where(known), ALERT_CITY_KEY, "severity", "effective", "expires")
         .where(is_serious() & is_active(as_of))
         .select("city", "alert_id", "severity", -severity_level())
         .toDF("city_key", "top_alert_id", "top_severity", "mildness")
@@ -46,7 +47,7 @@ def status_board(
 
 def conditions_during(records: DataFrame, observations: DataFrame) -> DataFrame:
     """For each serious alert and city, a summary of the readings while it was in force."""
-    covers = checkpointed(periods(records, ALERT_IN_CITY).where(is_serious()))
+    covers = checkpointed(periods(records, ALERT_CITY_KEY).where(is_serious()))
     measures = ("temperature_c", "wind_gust_kmh", "visibility_km", "wind_speed_kmh")
     extremes = {
         "min_temperature_c": (MIN, "temperature_c"),
@@ -70,7 +71,7 @@ def conditions_during(records: DataFrame, observations: DataFrame) -> DataFrame:
         aggregates=extremes | totals,
     )
     return salted_join(covers, summaries, span, "alert_id", "left").selectExpr(
-        *ALERT_IN_CITY,
+        *ALERT_CITY_KEY,
         "severity",
         "coalesce(readings, 0) AS reading_count",
         *extremes,
@@ -80,12 +81,12 @@ def conditions_during(records: DataFrame, observations: DataFrame) -> DataFrame:
 
 def readings_before(records: DataFrame, observations: DataFrame) -> DataFrame:
     """For each alert and city, the last reading measured by the time it was first sent."""
-    first = first_records(records, ALERT_IN_CITY, "sent").drop("seq")
+    first = first_records(records, ALERT_CITY_KEY, "sent").drop("seq")
     notices = checkpointed(with_required_columns(first, sent=instant("sent")))
     measures = ("temperature_c", "wind_speed_kmh", "pressure_hpa")
     readings = city_key_readings(observations, *measures)
     return as_of_join(notices, readings, ["city"], "sent", "observed_at", "alert_id").select(
-        *ALERT_IN_CITY,
+        *ALERT_CITY_KEY,
         "sent",
         "observed_at",
         elapsed("observed_at", "sent", MINUTE).alias("age_minutes"),

@@ -8,13 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galeworks.alerts.enrichment import enrich_alerts
-from galeworks.alerts.records import ALERT
 from galeworks.changes.capture import row_changes
 from galeworks.functions.severity import is_serious
 from galeworks.functions.times import slot_start
 from galeworks.operators.ordered import MAX, MIN, KeyOrder, overall, previous
 from galeworks.operators.ranking import latest
-from galeworks.schemas import ARRIVAL_ORDER, STORED_ALERT
+from galeworks.schemas import ALERT_KEY, ARRIVAL_ORDER, STORED_ALERT
 from galeworks.session import cached
 from galeworks.sources.batches import Batch
 from galeworks.sources.specs import ALERTS
@@ -47,7 +46,7 @@ def _insertion() -> Column:
 
 def net_writes(writes: DataFrame) -> DataFrame:
     """One row per alert with the effect of all its ``writes``, in any order and grouping."""
-    net = latest(writes, ALERT, ARRIVAL_ORDER, F.min(_insertion()).alias("inserted"))
+    net = latest(writes, ALERT_KEY, ARRIVAL_ORDER, F.min(_insertion()).alias("inserted"))
     return net.drop("first_arrival", "insert_time").select("*", "inserted.*").drop("inserted")
 
 
@@ -61,14 +60,14 @@ def changes_of_writes(stored: DataFrame, writes: DataFrame) -> DataFrame:
         writes.withColumn("is_write", F.lit(True))
     )
     steps = history.select(
-        *ALERT,
+        *ALERT_KEY,
         *ARRIVAL_ORDER,
         "is_write",
         _insertion().alias("insertion"),
         F.when(F.expr(NOT_DELETED), F.struct(*STORED_ALERT.names)).alias("row_after"),
     )
     position = F.struct(*ARRIVAL_ORDER)
-    applied = KeyOrder.measured(writes, ALERT, ARRIVAL_ORDER).scan(
+    applied = KeyOrder.measured(writes, ALERT_KEY, ARRIVAL_ORDER).scan(
         steps,
         row_before=previous("row_after"),
         inserted=overall(MIN, "insertion"),
@@ -79,7 +78,7 @@ def changes_of_writes(stored: DataFrame, writes: DataFrame) -> DataFrame:
         image: F.col(image).withField("insert_time", F.col("inserted.insert_time"))
         for image in ("row_before", "row_after")
     }
-    return row_changes(fresh.withColumns(stamped).select(*ALERT, *ARRIVAL_ORDER, *stamped))
+    return row_changes(fresh.withColumns(stamped).select(*ALERT_KEY, *ARRIVAL_ORDER, *stamped))
 
 
 def apply_writes(
@@ -90,7 +89,7 @@ def apply_writes(
     ``capture`` is given every row change before the table commits it, so that the two agree after
     a stop at any point. An insert_time that was captured stands, even if an earlier write follows.
     """
-    stored = table.matching(writes.select(*ALERT).distinct())
+    stored = table.matching(writes.select(*ALERT_KEY).distinct())
     if capture is None:
         table.upsert(net_writes(stored.unionByName(writes)), batch)
         return

@@ -7,14 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from galeworks.alerts.records import ALERT
 from galeworks.changes.capture import KNOWN_OP
 from galeworks.functions.json_text import object_text
 from galeworks.functions.times import database_instant
 from galeworks.operators.ordered import KeyOrder, following, previous, row_number
 from galeworks.operators.ranking import latest
 from galeworks.operators.rows import decode_objects
-from galeworks.schemas import ARRIVAL_ORDER, STORED_ALERT, STRING, TIMESTAMP, record
+from galeworks.schemas import ALERT_KEY, ARRIVAL_ORDER, STORED_ALERT, STRING, TIMESTAMP, record
 from galeworks.session import checkpointed
 
 _TIMES = [field.name for field in STORED_ALERT if field.dataType == TIMESTAMP]
@@ -82,10 +81,10 @@ def number_messages(messages: DataFrame) -> DataFrame:
 
 def compact(messages: DataFrame) -> DataFrame:
     """Each alert's last usable message, even a delete, and how many it has ``superseded``."""
-    usable = usable_changes(messages, ALERT).select(
-        *ALERT, "op", "msg_partition", "msg_offset", "arrival_ts", "msg_value"
+    usable = usable_changes(messages, ALERT_KEY).select(
+        *ALERT_KEY, "op", "msg_partition", "msg_offset", "arrival_ts", "msg_value"
     )
-    last = latest(usable, ALERT, ARRIVAL_ORDER, F.expr("count(*) - 1 AS superseded"))
+    last = latest(usable, ALERT_KEY, ARRIVAL_ORDER, F.expr("count(*) - 1 AS superseded"))
     return last.select(*usable.columns, "superseded")
 
 
@@ -97,7 +96,7 @@ def rejoin_updates(messages: DataFrame) -> DataFrame:
     usable = usable_changes(messages, ["alert_id", "city", "severity", "insert_time"])
     halves = checkpointed(
         usable.selectExpr(
-            *ALERT,
+            *ALERT_KEY,
             *ARRIVAL_ORDER,
             "op",
             "struct(row_before.city, row_before.severity) AS old",
@@ -106,7 +105,7 @@ def rejoin_updates(messages: DataFrame) -> DataFrame:
             "IF(op = 'c', row_after.insert_time, NULL) AS restores",
         )
     )
-    in_order = KeyOrder.measured(halves, ALERT, ARRIVAL_ORDER)
+    in_order = KeyOrder.measured(halves, ALERT_KEY, ARRIVAL_ORDER)
     last_halves = (
         in_order.scan(
             halves, prior=previous(F.struct("removes", "old")), restored=following("restores")

@@ -9,11 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from galeworks.alerts.records import ALERT
 from galeworks.changes.capture import KNOWN_OP
 from galeworks.operators.ordered import SUM, KeyOrder, following, previous, so_far
 from galeworks.operators.ranking import latest
-from galeworks.schemas import STORED_ALERT
+from galeworks.schemas import ALERT_KEY, STORED_ALERT
 
 LOG_ORDER = ("log_pos",)
 
@@ -53,13 +52,13 @@ def full_feed(snapshot: DataFrame, entries: DataFrame) -> DataFrame:
 def table_as_of(snapshot: DataFrame, entries: DataFrame, as_of: Column) -> DataFrame:
     """The alert table as the entries committed by ``as_of`` left it."""
     feed = full_feed(snapshot, entries.where(F.col("committed_at") <= as_of))
-    return latest(feed, ALERT, LOG_ORDER).where("op <> 'd'").selectExpr(*ROW_AFTER)
+    return latest(feed, ALERT_KEY, LOG_ORDER).where("op <> 'd'").selectExpr(*ROW_AFTER)
 
 
 def version_history(snapshot: DataFrame, entries: DataFrame) -> DataFrame:
     """Every stored version of every alert, valid until the alert's next entry."""
     feed = full_feed(snapshot, entries).drop("row_before")
-    in_order = KeyOrder.measured(feed, ALERT, LOG_ORDER)
+    in_order = KeyOrder.measured(feed, ALERT_KEY, LOG_ORDER)
     steps = in_order.scan(
         in_order.without_copies(feed),
         version_no=so_far(SUM, F.expr("IF(op = 'd', 0, 1)")),
@@ -82,7 +81,7 @@ def _differs(column: str, left: str, right: str) -> str:
 def continuity_problems(snapshot: DataFrame, entries: DataFrame) -> DataFrame:
     """The entries that do not follow from the state before them, the sign of a lost entry."""
     feed = full_feed(snapshot, entries)
-    in_order = KeyOrder.measured(feed, ALERT, LOG_ORDER)
+    in_order = KeyOrder.measured(feed, ALERT_KEY, LOG_ORDER)
     state = F.expr("struct(op, row_after, IF(committed_at IS NULL, NULL, log_pos) AS entry_pos)")
     present = "(prior.op <> 'd') IS TRUE"
     differs = " OR ".join(

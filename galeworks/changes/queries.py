@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from galeworks.alerts.enrichment import enrich_alerts
 from galeworks.alerts.queries import DEFAULT_AS_OF
-from galeworks.alerts.records import ALERT
 from galeworks.changes import capture, envelopes, log
 from galeworks.changes.publishing import LOG_HEADERS, Changelog
 from galeworks.functions.severity import is_serious
 from galeworks.functions.times import moment
-from galeworks.schemas import STRING, record
+from galeworks.schemas import ALERT_KEY, STRING, record
 from galeworks.session import cached, workspace
 from galeworks.sources.datasets import read_dataset, read_datasets, written
 from galeworks.sources.topics import CHANGELOG_TOPIC, FolderTopic
@@ -24,7 +23,7 @@ def _dump_and_log(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive inserts, updates and deletes, with full images, from two versions of the table."""
     old, new = read_datasets(spark, data_dir, "alert_snapshot", "stored_alerts")
-    return capture.image_rows(capture.diff_versions(old, new, ALERT))
+    return capture.image_rows(capture.diff_versions(old, new, ALERT_KEY))
 
 
 def changes_from_upserts(
@@ -33,7 +32,7 @@ def changes_from_upserts(
     """Derive the ordered row changes that upserting the archived serious alerts causes."""
     records = read_dataset(spark, data_dir, "alert_records").where("id IS NOT NULL")
     upserts = enrich_alerts(records.where(is_serious()), moment(as_of), ["seq"])
-    return capture.image_rows(capture.upsert_changes(upserts, ALERT, ["seq"]), "seq")
+    return capture.image_rows(capture.upsert_changes(upserts, ALERT_KEY, ["seq"]), "seq")
 
 
 def changelog_full_envelopes(

@@ -12,7 +12,8 @@ from galeworks.schemas import MEANS
 from galeworks.session import checkpointed
 
 _SEED = 7
-_CITIES_PER_TASK = 100_000
+_MIN_TASKS = 8
+_CITIES_PER_TASK = 50_000
 # Averages are compared to this many decimals, which hides the order in which they were summed.
 _DECIMALS = 9
 
@@ -32,7 +33,8 @@ def _points(cities: DataFrame) -> DataFrame | None:
         for value, (mean, spread) in zip(averages, scales)
     )
     placed = cities.selectExpr("*", f"array({', '.join(coordinates)}) AS point")
-    return placed.repartition(count // _CITIES_PER_TASK + 1, "city").sortWithinPartitions("city")
+    tasks = max(_MIN_TASKS, count // _CITIES_PER_TASK)
+    return placed.repartition(tasks, "city").sortWithinPartitions("city")
 
 
 def _use_all_ids(assigned: DataFrame, clusters: int) -> DataFrame:

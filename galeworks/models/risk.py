@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from galeworks.alerts.records import ALERT_IN_CITY, identified
+from galeworks.alerts.records import identified
 from galeworks.functions.cities import city_key
 from galeworks.functions.severity import is_serious
 from galeworks.functions.times import HOUR, shifted, slot_start
 from galeworks.models.linear import fit_probability
 from galeworks.observations.averages import of_known_cities
+from galeworks.schemas import ALERT_CITY_KEY
 from galeworks.session import checkpointed
 
 _STANDARD_PRESSURE_HPA = 1013.25
@@ -52,8 +53,8 @@ def _conditions(observations: DataFrame, block: int) -> DataFrame:
 def _blocks_before_onsets(records: DataFrame, block: int) -> DataFrame:
     """The cities and blocks after which a serious alert reached the city for the first time."""
     onsets = (
-        identified(records.where(is_serious()), ALERT_IN_CITY)
-        .groupBy(*ALERT_IN_CITY)
+        identified(records.where(is_serious()), ALERT_CITY_KEY)
+        .groupBy(*ALERT_CITY_KEY)
         .agg(F.min("arrival_ts").alias("onset"))
     )
     preceding = shifted(slot_start("onset", block), -block).alias("block_start")

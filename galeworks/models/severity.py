@@ -1,18 +1,24 @@
-"""An alert's severity from its wording, by naive Bayes over hashed words."""
+"""An alert's severity from its wording, by naive Bayes over its words."""
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from galeworks.alerts.records import ALERT, first_records
+from galeworks.alerts.records import first_records
 from galeworks.functions.severity import SEVERITIES
+from galeworks.schemas import ALERT_KEY
 from galeworks.session import checkpointed
 
 _WORDING = ("event", "headline", "description", "instruction", "urgency", "certainty", "response")
-_HASHED_WORDS = 1 << 14
+# Rarer words are mostly place names. Leaving them out also keeps the vocabulary from growing.
+_MIN_ALERTS_PER_WORD = 3
+_MIN_SHARE_PER_WORD = 0.002
 
 
 def _words() -> Column:
@@ -23,7 +29,8 @@ def _words() -> Column:
         words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0))
         return F.transform(words, lambda word: F.concat(F.lit(f"{name}:"), word))
 
-    return F.concat(*map(of_field, _WORDING))
+    # A word that every alert has keeps the vocabulary from being empty.
+    return F.concat(F.lit(["alert"]), *map(of_field, _WORDING))
 
 
 def grade_alerts(records: DataFrame, split: Column) -> DataFrame:
@@ -31,23 +38,24 @@ def grade_alerts(records: DataFrame, split: Column) -> DataFrame:
 
     An alert is its first record, so polling it again adds no weight.
     """
-    alerts = first_records(records, ALERT, "arrival_ts", "severity", *_WORDING).select(
-        "alert_id", "severity", (F.col("arrival_ts") < split).alias("past"), _words().alias("words")
-    )
-    hasher = HashingTF(
-        inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS, binary=True
+    first = first_records(records, ALERT_KEY, "arrival_ts", "severity", *_WORDING)
+    is_past = F.col("arrival_ts") < split
+    alerts = checkpointed(
+        first.select("alert_id", "severity", is_past.alias("past"), _words().alias("words"))
     )
-    hashed = checkpointed(hasher.transform(alerts).drop("words"))
-    training = hashed.where(F.col("past") & F.col("severity").isin(*SEVERITIES))
-    later = hashed.where("NOT past")
+    training = alerts.where(F.col("past") & F.col("severity").isin(*SEVERITIES))
+    later = alerts.where("NOT past")
 
-    # The classifier numbers only the classes that it has seen.
-    seen = training.agg(F.sort_array(F.collect_set("severity"))).first()[0]
-    if not seen:
+    examples = dict(training.groupBy("severity").count().collect())
+    if not examples:
         return later.selectExpr("alert_id", "severity", "string(NULL) AS predicted_severity")
-    label = F.array_position(F.lit(seen), F.col("severity")) - 1
-    model = NaiveBayes(smoothing=0.3).fit(training.withColumn("label", label))
-    predicted = F.get(F.lit(seen), F.col("prediction").cast("int"))
+    labels = F.lit(sorted(examples))
+    total = sum(examples.values())
+    min_alerts = min(total, max(_MIN_ALERTS_PER_WORD, math.ceil(_MIN_SHARE_PER_WORD * total)))
+    vocabulary = CountVectorizer(inputCol="words", outputCol="features", minDF=min_alerts)
+    labelled = training.withColumn("label", F.array_position(labels, F.col("severity")) - 1)
+    model = Pipeline(stages=[vocabulary, NaiveBayes(smoothing=0.3)]).fit(labelled)
+    predicted = F.get(labels, F.col("prediction").cast("int"))
     return model.transform(later).select(
         "alert_id", "severity", predicted.alias("predicted_severity")
     )

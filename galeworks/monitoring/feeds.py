@@ -7,17 +7,12 @@ from pyspark.sql import functions as F
 
 from galeworks.functions.json_text import is_json_object
 from galeworks.functions.times import HOUR, elapsed, shifted, slot_start
-from galeworks.ingest.decoding import decode_alerts, with_event_time
+from galeworks.ingest.decoding import ALERT_WATERMARK_DELAY, decode_alerts, with_event_time
 from galeworks.ingest.responses import ANSWERED_WELL
 from galeworks.operators.ordered import MAX, KeyOrder, before
 from galeworks.session import checkpointed
 
-# How far, in seconds, the watermark of the alert stream trails its latest event time.
-ALERT_WATERMARK_DELAY = 10
-
 _OUTCOMES = ("good", "unanswered", "http_errors", "bad_bodies")
-# Offsets are unique within a partition, so this bounds the messages that one task orders.
-_OFFSETS_PER_SLICE = 1 << 16
 
 
 def service_health(station_responses: DataFrame, alert_responses: DataFrame) -> DataFrame:
@@ -85,9 +80,8 @@ def late_alerts(messages: DataFrame, delay: int = ALERT_WATERMARK_DELAY) -> Data
             "msg_partition", "msg_offset", "id AS alert_id", "city", "event_time"
         )
     )
-    slices = F.expr(f"msg_offset DIV {_OFFSETS_PER_SLICE}")
     return (
-        KeyOrder(["msg_partition"], ["msg_offset"], slices)
+        KeyOrder.measured(timed, ["msg_partition"], ["msg_offset"])
         .scan(timed, watermark_ts=before(MAX, shifted("event_time", -delay)))
         .where("event_time < watermark_ts")
         .withColumn("seconds_late", elapsed("event_time", "watermark_ts"))

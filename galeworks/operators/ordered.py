@@ -10,11 +10,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from galeworks.functions.times import DAY, time_slot
 from galeworks.operators.skew import HotKeys
+from galeworks.schemas import TIMESTAMP
 
 _SLICE = "_slice"
 _FIRST_SLICE = -(2**63)
@@ -124,16 +125,30 @@ def row_number() -> Scan:
     return so_far(SUM, F.lit(1))
 
 
-def _quantiles(rows: DataFrame, position: Column, row_count: int, pieces: int) -> list[float]:
+def _position(rows: DataFrame, order: Sequence[str]) -> Column:
+    """A row's place in an order of numbers and times, as a struct of plain numbers."""
+    is_time = {name: rows.schema[name].dataType == TIMESTAMP for name in order}
+    return F.struct(*(F.unix_micros(name) if is_time[name] else name for name in order))
+
+
+def _quantiles(rows: DataFrame, position: Column, row_count: int, pieces: int) -> list[Row]:
     """Positions that cut ``rows`` into roughly equal pieces, estimated from a bounded draw."""
     drawn = rows.sample(min(1.0, _DRAWS_PER_SLICE * pieces / row_count), seed=0)
-    shares = F.expr(f"array({', '.join(f'{n / pieces!r}D' for n in range(1, pieces))})")
-    return drawn.select(F.percentile_approx(position, shares, 10 * pieces)).first()[0] or [0.0]
+    listed = drawn.select(F.sort_array(F.collect_list(position)).alias("drawn"))
+    spaced = f"filter(drawn, (position, n) -> n % ceil(size(drawn) / {pieces}) = 0)"
+    return listed.selectExpr(spaced).first()[0]
+
+
+def _literal(position: Row) -> str:
+    numbers = (f"{number!r}{'D' if isinstance(number, float) else 'L'}" for number in position)
+    return f"struct({', '.join(numbers)})"
 
 
-def _cuts_below(position: Column, cuts: Sequence[float]) -> Column:
-    """How many of the sorted ``cuts`` lie below ``position``, by bisection; 0 for null."""
-    table = F.expr(f"array({', '.join(f'{cut!r}D' for cut in cuts)})")
+def _cuts_below(position: Column, cuts: Sequence[Row]) -> Column:
+    """How many of the sorted ``cuts`` lie below ``position``, by bisection."""
+    if not cuts:
+        return F.lit(0)
+    table = F.expr(f"array({', '.join(map(_literal, cuts))})")
     steps = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
 
     def advance(count: Column, step: Column) -> Column:
@@ -162,11 +177,11 @@ class KeyOrder:
 
     @classmethod
     def measured(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> KeyOrder:
-        """Slice only the hot keys of ``rows``, at quantiles of the number or time ``order[0]``."""
+        """Slice only the hot keys of ``rows``, at quantiles of an order of numbers and times."""
         hot = HotKeys.of(rows, keys)
         if not hot.row_count:
             return cls(keys, order, None)
-        position = F.col(order[0]).cast("double")
+        position = _position(rows, order)
         cuts = _quantiles(rows.where(hot.holds_row()), position, hot.row_count, hot.pieces)
         return cls(keys, order, F.when(hot.holds_row(), _cuts_below(position, cuts)))
 

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from galeworks.alerts.records import ALERT
 from galeworks.alerts.writes import Capture, apply_writes, as_writes, validate_alerts
 from galeworks.changes.capture import diff_versions, row_changes
 from galeworks.changes.journal import Journal
 from galeworks.changes.log import ROW_AFTER
 from galeworks.observations.averages import window_averages, with_city
 from galeworks.operators.ranking import latest
+from galeworks.schemas import ALERT_KEY
 from galeworks.session import cached
 from galeworks.sources.batches import Batch
 from galeworks.sources.tables import DELETED, ParquetTable
@@ -59,8 +59,9 @@ def _log_and_apply(changes: DataFrame, table: ParquetTable, journal: Journal, jo
     label = _next_run(table, job).label
     journal.record(changes, label)
     rows = journal.read(label).selectExpr(*ROW_AFTER, f"op = 'd' AS {DELETED}")
-    bookkeeping = table.matching(rows.select(*ALERT)).select(*ALERT, *table.spec.bookkeeping.names)
-    table.upsert(rows.join(bookkeeping, list(ALERT), "left"))
+    stored = table.matching(rows.select(*ALERT_KEY))
+    bookkeeping = stored.select(*ALERT_KEY, *table.spec.bookkeeping.names)
+    table.upsert(rows.join(bookkeeping, list(ALERT_KEY), "left"))
 
 
 def sweep_alerts(table: ParquetTable, journal: Journal, as_of: Column) -> DataFrame:
@@ -73,13 +74,13 @@ def sweep_alerts(table: ParquetTable, journal: Journal, as_of: Column) -> DataFr
     begun = F.isnull("effective") | (F.col("effective") <= as_of)
     row = F.struct(*stored.columns)
     images = stored.select(
-        *ALERT,
+        *ALERT_KEY,
         row.alias("row_before"),
         F.when(lasting, row.withField("is_active", begun)).alias("row_after"),
     )
     _log_and_apply(row_changes(images), table, journal, "sweep")
     return images.selectExpr(
-        *ALERT,
+        *ALERT_KEY,
         """CASE WHEN row_after IS NULL THEN 'deleted'
                 WHEN row_after.is_active <=> row_before.is_active THEN 'kept'
                 ELSE 'refreshed' END AS action""",
@@ -95,4 +96,4 @@ def capture_outside_changes(current: DataFrame, table: ParquetTable, journal: Jo
     Given a fresh read of the database, this catches the edits and deletes of other writers. It
     sees only their net effect since the last call.
     """
-    _log_and_apply(diff_versions(table.read(), current, ALERT), table, journal, "capture")
+    _log_and_apply(diff_versions(table.read(), current, ALERT_KEY), table, journal, "capture")

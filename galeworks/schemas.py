@@ -128,6 +128,8 @@ ENRICHED_ALERT = record(
     instruction=STRING,
     response=STRING,
 )
+ALERT_KEY = ("alert_id",)
+ALERT_CITY_KEY = ("alert_id", "city")
 STORED_ALERT = record(ENRICHED_ALERT, insert_time=TIMESTAMP)
 ALERT_SNAPSHOT = record(STORED_ALERT, snapshot_pos=LONG)
 LOG_ENTRY = record(

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # JSON text compresses so well that a few megabytes of it are worth splitting.
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -22,7 +24,7 @@ SQL_DEFAULTS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. Whatever ``settings`` or ``spark-submit`` sets wins over the defaults."""
+    """Start a session. ``settings`` and ``spark-submit`` both win over :data:`SQL_DEFAULTS`."""
     conf = SparkConf().setAppName("galeworks")
     conf.set("spark.ui.enabled", "false")
     conf.set("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
@@ -32,7 +34,7 @@ def build_session(
     spark = SparkSession.builder.config(conf=conf).getOrCreate()
     given = spark.sparkContext.getConf()
     for name, value in SQL_DEFAULTS.items():
-        if not given.contains(name):
+        if not given.contains(name) and not conf.contains(name):
             spark.conf.set(name, value)
     return spark
 

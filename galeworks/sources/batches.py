@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +25,26 @@ class Batch:
         return f"{self.stream}-{self.number}"
 
 
+@dataclass(frozen=True)
+class _Entry:
+    """A batch's subfolder: its place in the sequence, where its counter starts, and its label."""
+
+    number: int
+    start: int
+    label: str
+
+    @classmethod
+    def parse(cls, name: str) -> _Entry:
+        number, start, label = name.split("_", 2)
+        return cls(int(number), int(start), label)
+
+    @property
+    def name(self) -> str:
+        return f"{self.number:010d}_{self.start}_{self.label}"
+
+
 class BatchFolder:
-    """Plain Parquet files, in one subfolder ``<number>_<counter start>_<label>`` per batch.
+    """Plain Parquet files, in one subfolder per batch.
 
     A batch is written under a hidden name and then renamed, so readers and streams see all of it
     or nothing. There is one writer at a time.
@@ -49,11 +66,12 @@ class BatchFolder:
         self._folder = Folder(spark, path)
         self._counter = counter
         self._compression = compression
+        self._known: dict[str, _Entry] = {}
         self._folder.create()
 
     def read(self, label: str | None = None) -> DataFrame:
         """All rows, or those of one batch."""
-        name = "" if label is None else self._names[label]
+        name = "" if label is None else self._entries()[label].name
         return read_parquet(self.spark, self._folder / name, self.schema)
 
     def stream(self) -> DataFrame:
@@ -62,26 +80,29 @@ class BatchFolder:
 
     def next_position(self) -> int:
         """A value above every ``counter`` value so far."""
-        if not self._names or self._counter is None:
+        if self._counter is None or not self._entries():
             return 0
-        label, name = next(reversed(self._names.items()))
-        last = self.read(label).agg(F.max(self._counter)).first()[0]
-        return int(name.split("_")[1]) if last is None else last + 1
+        newest = self._newest()
+        last = self.read(newest.label).agg(F.max(self._counter)).first()[0]
+        return newest.start if last is None else last + 1
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add ``rows``, unless a batch with this label is there already."""
-        if label in self._names:
+        if label in self._entries():
             return
-        number = int(next(reversed(self._names.values()), "0").split("_")[0]) + 1
-        start = self.next_position()
+        entry = _Entry(self._newest().number + 1, self.next_position(), label)
         if self._counter:
-            rows = rows.withColumn(self._counter, F.col(self._counter) + start)
-        staged, name = staging_name(), f"{number:010d}_{start}_{label}"
+            rows = rows.withColumn(self._counter, F.col(self._counter) + entry.start)
+        staged = staging_name()
         rows.write.parquet(self._folder / staged, compression=self._compression)
-        self._folder.reveal(staged, name)
-        self._names[label] = name
+        self._folder.reveal(staged, entry.name)
+        self._known[label] = entry
+
+    def _newest(self) -> _Entry:
+        return next(reversed(self._known.values()), _Entry(0, 0, ""))
 
-    @cached_property
-    def _names(self) -> dict[str, str]:
-        """The subfolders by label, oldest first. Only the writer adds any, so it lists once."""
-        return {name.split("_", 2)[2]: name for name in self._folder.names()}
+    def _entries(self) -> dict[str, _Entry]:
+        """The batches by label, oldest first; listed again only if another writer has added one."""
+        if not self._known or self._folder.holds_match(f"{self._newest().number + 1:010d}_*"):
+            self._known = {entry.label: entry for entry in map(_Entry.parse, self._folder.names())}
+        return self._known

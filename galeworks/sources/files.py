@@ -35,6 +35,10 @@ class Folder:
         """Whether a plain file of that name exists."""
         return self._system.isFile(self._new_path(self / name))
 
+    def holds_match(self, pattern: str) -> bool:
+        """Whether any name matches a pattern with wildcards."""
+        return len(self._system.globStatus(self._new_path(self / pattern))) > 0
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names in a folder, without those that Spark treats as hidden."""
         if not self.holds(subfolder):

@@ -13,7 +13,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galeworks.functions.times import utc_day
+from galeworks.functions.times import DAY, time_slot, utc_day
 from galeworks.operators.ranking import latest
 from galeworks.schemas import BOOLEAN, STRING, TIMESTAMP, record
 from galeworks.sources.batches import Batch, BatchFolder
@@ -115,8 +115,6 @@ class ParquetTable:
         """Replace, add or delete whole rows, at most one per key. A ``batch`` counts only once."""
         if batch and self.has_applied(batch):
             return
-        if len(self._current().layer_bytes) >= MAX_LAYERS:
-            self._compact(self._current())
         current = self._current()
         layer = self._write_layer(rows, current.version + 1)
         if self._mirror:
@@ -125,7 +123,7 @@ class ParquetTable:
             if DELETED in rows.columns:
                 self._mirror.delete(written.where(DELETED))
         batches = current.last_batches | ({batch.stream: batch.number} if batch else {})
-        self._commit(_Commit(current.version + 1, current.layer_bytes | layer, batches))
+        self._commit(_Commit(current.version + 1, self._compacted(current) | layer, batches))
 
     def reject(self, rows: DataFrame, label: str) -> None:
         """Keep rows that break the table's rules in its ``rejects`` folder, once per label."""
@@ -189,12 +187,12 @@ class ParquetTable:
         column = self.spec.arranged_by
         if not layers or column not in rows.columns:
             return written
-        place = utc_day(column) if self._dated else F.col(column)
-        first, last = rows.agg(F.min(place), F.max(place)).first()
-        return written.where(F.col("day" if self._dated else column).between(first, last))
+        wanted = time_slot(column, DAY) if self._dated else F.col(column)
+        stored = F.unix_date("day") if self._dated else F.col(column)
+        return written.where(stored.between(*rows.agg(F.min(wanted), F.max(wanted)).first()))
 
     def _reconciled(self, layers: list[str]) -> DataFrame:
-        """Each key's newest row. The oldest layer, by far the largest, is only filtered."""
+        """Each key's newest row. The oldest layer, usually the largest, is only filtered."""
         keys = list(self.spec.keys)
         if len(layers) < 2 or not keys:
             return self._scan(layers)
@@ -204,13 +202,16 @@ class ParquetTable:
             changes = latest(changes, keys, ["layer"])
         return untouched.unionByName(changes)
 
-    def _compact(self, commit: _Commit) -> None:
-        """Merge the newest layers, back to the first that is much larger than they are together."""
+    def _compacted(self, commit: _Commit) -> dict[str, int]:
+        """The commit's layers, with room for one more.
+
+        The newest are merged if need be, back to one that is much larger than they are together.
+        """
         names, sizes = list(commit.layer_bytes), list(commit.layer_bytes.values())
+        if len(names) < MAX_LAYERS:
+            return commit.layer_bytes
         start = len(names) - 2
         while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
             start -= 1
         rows = self._reconciled(names[start:]).hint("rebalance")
-        merged = self._write_layer(rows, commit.version + 1)
-        kept = dict(zip(names[:start], sizes))
-        self._commit(_Commit(commit.version + 1, kept | merged, commit.last_batches))
+        return dict(zip(names[:start], sizes)) | self._write_layer(rows, commit.version)

@@ -1,33 +1,31 @@
-"""Jobs that follow the alert stream."""
+"""Jobs that keep tables of alerts, and counts of them, current from the alert stream."""
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from galeworks.alerts.records import ALERT_IN_CITY, identified, last_records
+from galeworks.alerts.records import last_records
 from galeworks.alerts.writes import Capture, apply_writes, as_writes, validate_alerts
 from galeworks.functions.severity import LEAST_SERIOUS_LEVEL, is_serious, severity_level
-from galeworks.functions.times import HOUR, instant, shifted, time_slot
-from galeworks.ingest.decoding import decode_alerts, with_event_time
-from galeworks.monitoring.feeds import ALERT_WATERMARK_DELAY
-from galeworks.operators.ranking import earliest
-from galeworks.schemas import INT, LONG, STRING, TIMESTAMP, record
+from galeworks.functions.times import instant
+from galeworks.ingest.decoding import ALERT_WATERMARK_DELAY, decode_alerts, with_event_time
+from galeworks.schemas import ALERT_CITY_KEY, INT, LONG, STRING, TIMESTAMP, record
 from galeworks.session import cached
-from galeworks.sources.batches import Batch, BatchFolder
+from galeworks.sources.batches import Batch
 from galeworks.sources.specs import TableSpec
-from galeworks.sources.tables import DELETED, NOT_DELETED, ParquetTable
+from galeworks.sources.tables import DELETED, ParquetTable
 from galeworks.streaming.runner import start_stream
 from galeworks.streaming.state import upsert_newer, upsert_updates
 
-_PAIR = record(alert_id=STRING, city=STRING)
 CITY_ALERTS = TableSpec(
     name="city_alerts",
     schema=record(
-        _PAIR,
+        alert_id=STRING,
+        city=STRING,
         seq=LONG,
         event=STRING,
         severity=STRING,
@@ -35,22 +33,7 @@ CITY_ALERTS = TableSpec(
         effective=TIMESTAMP,
         expires=TIMESTAMP,
     ),
-    keys=ALERT_IN_CITY,
-)
-NOTIFICATION = record(
-    record(seq=LONG, arrival_ts=TIMESTAMP),
-    _PAIR,
-    event=STRING,
-    severity_level=INT,
-    previous_level=INT,
-)
-_PEAK_LEVELS = TableSpec("peak_levels", record(_PAIR, severity_level=INT), ALERT_IN_CITY)
-EPISODES = TableSpec(
-    name="alert_episodes",
-    schema=record(
-        city=STRING, first_seen=TIMESTAMP, last_seen=TIMESTAMP, record_count=LONG, peak_level=INT
-    ),
-    keys=("city", "first_seen"),
+    keys=ALERT_CITY_KEY,
 )
 MINUTE_COUNTS = TableSpec(
     name="alert_minute_counts",
@@ -90,7 +73,7 @@ def keep_city_alerts(
     stated = ("event", "severity", "effective", "expires")
 
     def apply(arrived: DataFrame, batch: Batch) -> None:
-        rows = last_records(arrived, ALERT_IN_CITY, *stated).withColumns(
+        rows = last_records(arrived, ALERT_CITY_KEY, *stated).withColumns(
             {
                 "severity_level": severity_level(),
                 "effective": instant("effective"),
@@ -103,97 +86,6 @@ def keep_city_alerts(
     return start_stream(records.select("id", "city", "seq", *stated), apply, checkpoint, live)
 
 
-def _new_peaks(levels: DataFrame, known: DataFrame) -> DataFrame:
-    """The ``levels`` that top all before them, with that ``previous_level``.
-
-    A pair has one row per level and one known peak, so the window holds at most six rows.
-    """
-    earlier = Window.partitionBy(*ALERT_IN_CITY).orderBy("seq")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        levels.unionByName(known.select(*_PEAK_LEVELS.schema.names), allowMissingColumns=True)
-        .withColumn("previous_level", F.max("severity_level").over(earlier))
-        .where("seq IS NOT NULL AND severity_level > coalesce(previous_level, -1)")
-        .select(*NOTIFICATION.names)
-    )
-
-
-def notify_escalations(
-    records: DataFrame, notifications: BatchFolder, checkpoint: str, live: bool = False
-) -> StreamingQuery:
-    """Notify a city when a serious alert first reaches it, and whenever it gets worse than ever."""
-    peaks = ParquetTable(records.sparkSession, checkpoint, _PEAK_LEVELS).create()
-
-    def apply(arrived: DataFrame, batch: Batch) -> None:
-        if peaks.has_applied(batch):
-            return
-        with cached(earliest(arrived, [*ALERT_IN_CITY, "severity_level"], ["seq"])) as levels:
-            known = peaks.matching(levels.select(*ALERT_IN_CITY))
-            with cached(_new_peaks(levels, known)) as risen:
-                serious = risen.where(F.col("severity_level") >= LEAST_SERIOUS_LEVEL)
-                notifications.append(serious, batch.label)
-                highest = F.max("severity_level").alias("severity_level")
-                peaks.upsert(risen.groupBy(*ALERT_IN_CITY).agg(highest), batch)
-
-    sightings = identified(records, ALERT_IN_CITY).select(
-        "seq", "arrival_ts", *ALERT_IN_CITY, "event", severity_level().alias("severity_level")
-    )
-    return start_stream(sightings, apply, checkpoint, live)
-
-
-def _span(pieces: DataFrame, *group: Column | str) -> DataFrame:
-    """Each group of a city's pieces of episodes as one piece."""
-    spans = pieces.groupBy("city", *group).agg(
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.sum("record_count").alias("record_count"),
-        F.max("peak_level").alias("peak_level"),
-    )
-    return spans.select(*EPISODES.schema.names)
-
-
-def _unite(pieces: DataFrame, gap: int) -> DataFrame:
-    """Join the pieces of each city that are at most ``gap`` seconds apart."""
-    in_time = Window.partitionBy("city").orderBy("first_seen")
-    reach = F.max("last_seen").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    marked = pieces.withColumn("opens", F.col("first_seen") > shifted(reach, gap))
-    return _span(marked.withColumn("episode", F.count_if("opens").over(in_time)), "episode")
-
-
-def keep_episodes(
-    records: DataFrame,
-    table: ParquetTable,
-    checkpoint: str,
-    gap: int = 2 * HOUR,
-    live: bool = False,
-) -> StreamingQuery:
-    """Keep each city's episodes of serious alerts, parted by over ``gap`` seconds of quiet.
-
-    No such quiet fits within a slot of ``gap``, so a batch is first reduced to one piece per city
-    and slot. A late record may extend an episode or unite two, whose old rows are then deleted.
-    """
-    keys = list(EPISODES.keys)
-
-    def apply(sightings: DataFrame, batch: Batch) -> None:
-        pieces = _span(sightings, time_slot("first_seen", gap))
-        if table.is_blank():
-            table.upsert(_unite(pieces, gap), batch)
-            return
-        with cached(pieces):
-            since = pieces.groupBy("city").agg(shifted(F.min("first_seen"), -gap).alias("since"))
-            stored = table.matching(since.select("city")).where(NOT_DELETED)
-            near = stored.join(since, "city").where("last_seen >= since").select(*pieces.columns)
-            episodes = _unite(pieces.union(near), gap)
-            gone = near.join(episodes, keys, "left_anti").withColumn(DELETED, F.lit(True))
-            table.upsert(episodes.unionByName(gone, allowMissingColumns=True), batch)
-
-    timed = with_event_time(records.where(is_serious() & F.isnotnull("city")))
-    singles = timed.where("event_time IS NOT NULL").select(
-        "city", "event_time", "event_time", F.lit(1), severity_level()
-    )
-    return start_stream(singles.toDF(*EPISODES.schema.names), apply, checkpoint, live)
-
-
 def count_per_minute(
     records: DataFrame,
     table: ParquetTable,

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from galeworks.alerts.records import ALERT
 from galeworks.changes.envelopes import usable_changes
 from galeworks.changes.log import (
     LOG_ORDER,
@@ -19,7 +18,16 @@ from galeworks.changes.log import (
 )
 from galeworks.changes.publishing import Changelog
 from galeworks.operators.ranking import latest
-from galeworks.schemas import ARRIVAL_ORDER, LONG, MESSAGE, STORED_ALERT, STRING, only, record
+from galeworks.schemas import (
+    ALERT_KEY,
+    ARRIVAL_ORDER,
+    LONG,
+    MESSAGE,
+    STORED_ALERT,
+    STRING,
+    only,
+    record,
+)
 from galeworks.session import cached
 from galeworks.sources.batches import Batch
 from galeworks.sources.files import Folder
@@ -29,7 +37,9 @@ from galeworks.streaming.alerts import store_alerts
 from galeworks.streaming.runner import start_stream
 from galeworks.streaming.state import upsert_newer
 
-REPLICA = TableSpec("alert_replica", STORED_ALERT, ALERT, bookkeeping=only(MESSAGE, ARRIVAL_ORDER))
+REPLICA = TableSpec(
+    "alert_replica", STORED_ALERT, ALERT_KEY, bookkeeping=only(MESSAGE, ARRIVAL_ORDER)
+)
 SEVERITY_TOTALS = TableSpec(
     name="severity_totals",
     schema=record(city=STRING, severity=STRING, alert_count=LONG, active_count=LONG),
@@ -38,7 +48,7 @@ SEVERITY_TOTALS = TableSpec(
 _PUBLISHED = TableSpec("published_positions", record(log_pos=LONG), arranged_by="log_pos")
 _COUNTED_AS = ("city", "severity", "is_active")
 _COUNTED = TableSpec(
-    "counted_alerts", record(only(STORED_ALERT, ALERT + _COUNTED_AS), log_pos=LONG), ALERT
+    "counted_alerts", record(only(STORED_ALERT, ALERT_KEY + _COUNTED_AS), log_pos=LONG), ALERT_KEY
 )
 
 
@@ -108,19 +118,19 @@ def keep_replica(
     """Keep a copy of the alert table from its changelog. Each alert's last message decides."""
 
     def apply(changes: DataFrame, batch: Batch) -> None:
-        rows = latest(changes, ALERT, ARRIVAL_ORDER).selectExpr(
+        rows = latest(changes, ALERT_KEY, ARRIVAL_ORDER).selectExpr(
             *ROW_AFTER, *ARRIVAL_ORDER, f"op = 'd' AS {DELETED}"
         )
         upsert_newer(table, rows, ARRIVAL_ORDER, batch)
 
-    usable = usable_changes(messages).select(*ALERT, *ARRIVAL_ORDER, "op", "row_after")
+    usable = usable_changes(messages).select(*ALERT_KEY, *ARRIVAL_ORDER, "op", "row_after")
     return start_stream(usable, apply, checkpoint, live)
 
 
 def _counted(changes: DataFrame) -> DataFrame:
     """Where each change leaves its alert to be counted; after a delete, nowhere."""
     places = (f"IF(op = 'd', NULL, row_after.{name}) AS {name}" for name in _COUNTED_AS)
-    return changes.selectExpr(*ALERT, *places, "log_pos")
+    return changes.selectExpr(*ALERT_KEY, *places, "log_pos")
 
 
 def _contributions(counted: DataFrame, sign: int) -> DataFrame:
@@ -156,9 +166,9 @@ def keep_severity_totals(
     def apply(changes: DataFrame, batch: Batch) -> None:
         if counted.has_applied(batch):
             return
-        with cached(latest(changes, ALERT, LOG_ORDER)) as newest:
-            old = counted.matching(newest.select(*ALERT)).select(*newest.columns)
-            new = latest(old.union(newest), ALERT, LOG_ORDER)
+        with cached(latest(changes, ALERT_KEY, LOG_ORDER)) as newest:
+            old = counted.matching(newest.select(*ALERT_KEY)).select(*newest.columns)
+            new = latest(old.union(newest), ALERT_KEY, LOG_ORDER)
             moves = _summed(_contributions(new, 1).union(_contributions(old, -1)))
             with cached(moves):
                 stored = totals.matching(moves.select(*SEVERITY_TOTALS.keys))

@@ -18,7 +18,7 @@ from galeworks.sources.datasets import read_dataset, read_datasets, stream_datas
 from galeworks.sources.specs import ALERTS, AVERAGES
 from galeworks.sources.tables import ParquetTable
 from galeworks.sources.topics import CHANGELOG_TOPIC, FolderTopic
-from galeworks.streaming import alerts, averages, changelog, ingest, readings
+from galeworks.streaming import alerts, averages, changelog, episodes, escalations, ingest, readings
 from galeworks.streaming.runner import finish
 
 
@@ -151,18 +151,18 @@ def stream_alert_escalations(
 ) -> DataFrame:
     """Notify a city once when a serious alert reaches it, and again only when it gets worse."""
     out = out or workspace(spark, "escalations")
-    notifications = BatchFolder(spark, f"{out}/notifications", alerts.NOTIFICATION)
+    notifications = BatchFolder(spark, f"{out}/notifications", escalations.NOTIFICATION)
     records = stream_dataset(spark, data_dir, "alert_records")
-    finish(alerts.notify_escalations(records, notifications, f"{out}/progress"))
+    finish(escalations.notify_escalations(records, notifications, f"{out}/progress"))
     return notifications.read()
 
 
 def stream_alert_episodes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Group each city's sightings of serious alerts into episodes parted by quiet periods."""
     out = out or workspace(spark, "episodes")
-    table = ParquetTable(spark, out, alerts.EPISODES).create()
+    table = ParquetTable(spark, out, episodes.EPISODES).create()
     records = stream_dataset(spark, data_dir, "alert_records")
-    finish(alerts.keep_episodes(records, table, f"{out}/progress"))
+    finish(episodes.keep_episodes(records, table, f"{out}/progress"))
     return table.read()
 
 

@@ -14,16 +14,24 @@ from tests.rough import write_rough_copy
 def spark(tmp_path_factory):
     """A local session, in a zone far from UTC so that any reliance on the zone shows."""
     scratch = tmp_path_factory.mktemp("spark")
-    settings = {
-        "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+    java_options = [
+        "-XX:TieredStopAtLevel=1",
+        "-XX:ReservedCodeCacheSize=512m",
+        "-XX:+UseParallelGC",
         f"-Dderby.system.home={scratch}",
+    ]
+    settings = {
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": " ".join(java_options),
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -18,9 +18,9 @@ from galeworks.models.severity import grade_alerts
 from galeworks.observations.queries import approx_hot_cities, approx_measure_quantiles
 from galeworks.observations.sketches import hot_cities
 from galeworks.observations.sql import ARRIVALS, CITY_MEANS
-from galeworks.schemas import ARCHIVED_OBSERVATION, AVERAGED, MEANS
+from galeworks.schemas import ARCHIVED_ALERT, ARCHIVED_OBSERVATION, AVERAGED, MEANS
 from galeworks.sources.datasets import read_dataset, read_datasets
-from tests.support import assert_same_rows, frame, records, run_sql, values
+from tests.support import assert_same_rows, at, frame, records, run_sql, values
 
 SPLIT = "TIMESTAMP '2024-01-18'"
 
@@ -162,3 +162,37 @@ def test_risks_rank_alerted_blocks_higher_and_ignore_the_future(spark, rough_dat
     again = alert_risks(altered, alerts, moment(models.DEFAULT_SPLIT))
     early = F.col("block_start") < moment("2024-01-19T00:00:00Z")
     assert_same_rows(again.where(early), risks.where(early))
+
+
+@pytest.mark.parametrize("days", [(18, 19), (16, 17, 18, 19), (14, 15, 16, 17, 18, 19)])
+def test_models_give_usable_numbers_from_next_to_no_training(spark, days):
+    rows = [
+        {
+            "seq": day,
+            "arrival_ts": at(f"2024-01-{day}T06:00:00"),
+            "location": {"city": "Ana"},
+            "temperature_c": -99.0 if day == 18 else float(day % 3),
+        }
+        for day in days
+    ]
+    onset = {"seq": 0, "arrival_ts": at("2024-01-15T12:00:00"), "severity": "Severe"}
+    alerts = frame(spark, ARCHIVED_ALERT, {**onset, "id": "A", "city": "ana"}, onset)
+    observations = frame(spark, ARCHIVED_OBSERVATION, *rows, rows[0], {**rows[0], "location": None})
+    split = moment(models.DEFAULT_SPLIT)
+    forecasts = values(forecast_temperatures(observations, split), "forecast_c")
+    assert forecasts and all(math.isfinite(forecast) for (forecast,) in forecasts)
+    risks = values(alert_risks(observations, alerts, split), "risk")
+    assert len(risks) == 2 and all(0 <= risk <= 1 for (risk,) in risks)
+
+
+@pytest.mark.parametrize(("known", "predicted"), [("Extreme", "Extreme"), ("Unknown", None)])
+def test_severity_without_wording_or_without_labels(spark, known, predicted):
+    alerts = frame(
+        spark,
+        ARCHIVED_ALERT,
+        {"seq": 0, "arrival_ts": at("2024-01-17T00:00:00"), "id": "old", "severity": known},
+        {"seq": 1, "arrival_ts": at("2024-01-18T00:00:00"), "id": "old", "severity": "Minor"},
+        {"seq": 2, "arrival_ts": at("2024-01-18T00:00:00"), "id": "new"},
+    )
+    graded = grade_alerts(alerts, moment(models.DEFAULT_SPLIT))
+    assert values(graded, "*") == [("new", None, predicted)]

@@ -111,11 +111,12 @@ def test_scan_equals_one_window_per_key(points, small_keys_are_hot, slicing):
     assert records(scanned, "key", "time") == expected
 
 
-def test_a_hot_key_is_cut_evenly_despite_an_outlier(spark):
+def test_a_hot_key_is_cut_evenly_despite_equal_times_and_an_outlier(spark):
     rows = spark.range(60_000).selectExpr(
         "IF(id % 3 = 0, -1, id % 5000) AS key", "IF(id = 0, 4000000000000000000, id) AS seq"
     )
-    slices = KeyOrder.measured(rows, ["key"], ["seq"]).slices
+    rows = rows.withColumn("time", F.timestamp_micros(F.lit(1_700_000_000_000_001)))
+    slices = KeyOrder.measured(rows, ["key"], ["time", "seq"]).slices
     assert rows.groupBy("key", slices).count().agg(F.max("count")).first()[0] < 2_500
     assert KeyOrder.measured(rows.where("key >= 0"), ["key"], ["seq"]).slices is None
 

@@ -103,12 +103,15 @@ def test_validation_counts_characters_and_lists_every_reason(spark):
     ]
 
 
-def test_positions_rise_across_batches_even_after_an_empty_one(spark, tmp_path):
-    for label, count in (("one", 3), ("none", 0), ("one", 5), ("two_b", 2)):
-        folder = BatchFolder(spark, str(tmp_path), record(id=LONG), counter="id")
-        folder.append(spark.range(count), label)
-    assert values(folder.read(), "id") == [(n,) for n in range(5)]
-    assert values(folder.read("two_b"), "id") == [(3,), (4,)]
+def test_positions_rise_across_writers_that_take_turns_and_empty_batches(spark, tmp_path):
+    one, other = (BatchFolder(spark, str(tmp_path), record(id=LONG), "id") for _ in range(2))
+    one.append(spark.range(2), "first")
+    other.append(spark.range(1), "second")
+    other.append(spark.range(0), "empty")
+    one.append(spark.range(5), "second")
+    one.append(spark.range(2), "the_last")
+    assert values(other.read(), "id") == [(n,) for n in range(5)]
+    assert values(other.read("the_last"), "id") == [(3,), (4,)]
 
 
 def test_a_folder_topic_keeps_order_and_compresses_alerts(spark, tmp_path):
