@@ -26,9 +26,8 @@ def status_board(
     """Each city's latest conditions and active serious alerts, from what arrived by ``as_of``."""
     known = F.col("arrival_ts") <= as_of
     shown = ("observed_at", "temperature_c", "wind_speed_kmh", "text_description")
-    readings = with_observed_at(observations.where(known)).select(
-        city_key("location.city").alias("city_key"), "seq", *shown
-    )
+    arrived = observations.where(known).withColumn("city_key", city_key("location.city"))
+    readings = with_observed_at(arrived).select("city_key", "seq", *shown)
     active = (
         last_records(records.where(known), ALERT_CITY_KEY, "severity", "effective", "expires")
         .where(is_serious() & is_active(as_of))

@@ -91,7 +91,7 @@ def discover_stations(locations: DataFrame, service: Service, data_dir: str) ->
 def poll_observations(locations: DataFrame, service: Service, data_dir: str) -> None:
     """Land the latest observation of every station in the saved map, discovering it if need be."""
     station_map = ParquetTable(locations.sparkSession, data_dir, STATION_MAP)
-    if station_map.is_blank():
+    if station_map.read().where(HAS_STATION).isEmpty():
         discover_stations(locations, service, data_dir)
     requests = observation_requests(served_cities(station_map.read()), service.base_url)
     land(requests, service, data_dir, "station_responses")

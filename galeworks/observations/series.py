@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from galeworks.functions.times import DAY, HOUR
 from galeworks.ingest.polling import OBSERVATION_PAUSE
 from galeworks.observations.readings import city_readings, station_temperatures
-from galeworks.operators.ordered import KeyOrder, following
+from galeworks.operators.intervals import with_next_point
 from galeworks.operators.trailing import preceding_spread, trailing_means
 from galeworks.schemas import AVERAGED
 
@@ -50,13 +50,10 @@ def hourly_temperatures(observations: DataFrame, max_gap: int = 2 * OBSERVATION_
     Longer gaps stay open. Each reading fills the hours from itself up to the next reading.
     """
     readings = station_temperatures(observations).withColumn("at", F.unix_seconds("observed_at"))
-    steps = KeyOrder.by_day(["station_id"], ["observed_at"]).scan(
-        readings, next=following(F.struct("at", "temperature_c"))
-    )
-    reach = steps.selectExpr(
+    reach = with_next_point(readings, ["station_id"], "observed_at", max_gap).selectExpr(
         "*",
         f"ceil(at / {HOUR}) AS first_hour",
-        f"floor(IF(next.at - at <= {max_gap}, next.at - 1, at) / {HOUR}) AS last_hour",
+        f"floor(coalesce(next.at - 1, at) / {HOUR}) AS last_hour",
     )
     hours = reach.where("first_hour <= last_hour").selectExpr(
         "*", f"explode(sequence(first_hour * {HOUR}, last_hour * {HOUR}, {HOUR})) AS tick"

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from galeworks.functions.times import DAY, MINUTE, shifted, time_slot
+from galeworks.functions.times import DAY, MINUTE, elapsed, shifted, time_slot
 from galeworks.operators.ordered import MAX, Fold, KeyOrder, before, so_far
 from galeworks.operators.skew import salted_join
 from galeworks.session import checkpointed
@@ -47,7 +47,7 @@ def uncovered_points(
     begun = periods.groupBy(*keys, F.col(start).alias(time)).agg(
         F.max(F.coalesce(F.unix_seconds(end), F.lit(_FOREVER))).alias("_end")
     )
-    events = points.unionByName(begun, allowMissingColumns=True)
+    events = checkpointed(points.unionByName(begun, allowMissingColumns=True))
     reached = KeyOrder.by_day(keys, [time, "_is_point"]).scan(
         events.withColumn("_is_point", F.isnull("_end")), _reach=so_far(MAX, "_end")
     )
@@ -81,6 +81,21 @@ def as_of_join(
     return salted_join(rows, answers, [*keys, asked_at], spread_by, "left")
 
 
+def with_next_point(points: DataFrame, keys: Sequence[str], time: str, seconds: int) -> DataFrame:
+    """Add ``next``: the key's following point as a struct, if it is at most ``seconds`` later.
+
+    Time is cut into blocks of four times that. A block borrows the first quarter of the one after.
+    """
+    width = 4 * seconds
+    block = time_slot(time, width)
+    lent = F.explode(F.sequence(time_slot(shifted(time, -seconds), width), block))
+    values = F.struct(*(name for name in points.columns if name not in keys))
+    ahead = F.lead(values).over(Window.partitionBy(*keys, "_block").orderBy(time))
+    paired = points.withColumn("_block", lent).withColumn("next", ahead)
+    near = F.when(elapsed(time, f"next.{time}") <= seconds, F.col("next"))
+    return paired.where(F.col("_block") == block).withColumn("next", near).drop("_block")
+
+
 def _cells_of_point(time: str) -> Column:
     """The cell of each width that holds ``time``, with the next wider cell as its parent."""
     cells = []

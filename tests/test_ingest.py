@@ -4,6 +4,7 @@ import io
 import json
 import urllib.error
 import urllib.request
+from dataclasses import replace
 
 import pytest
 
@@ -205,13 +206,16 @@ def test_polling_asks_shared_points_and_stations_once_and_reuses_the_map(spark,
 
     service = Service("https://weather.example/", tasks=1, transport=transport)
     locations, data = cities(spark, a=1, twin=1, b=2), str(tmp_path)
+    down = replace(service, base_url="https://down.example")
+    with pytest.raises(stations.NoStationError):
+        polling.poll_observations(locations, down, data)
     for _ in range(2):
         polling.poll_observations(locations, service, data)
     polling.poll_alerts(locations, service, data)
 
     landed = records(read_dataset(spark, data, "station_responses"), "response_id")
-    assert [row["endpoint"] for row in landed] == ["point"] * 2 + ["stations"] + ["observation"] * 2
-    assert len({row["response_id"] for row in landed}) == 5
+    assert [row["endpoint"] for row in landed] == ["point"] * 4 + ["stations"] + ["observation"] * 2
+    assert len({row["response_id"] for row in landed}) == 7
     polls = read_dataset(spark, data, "alert_responses")
     assert values(polls, "lat", "status") == [(1.0, 200), (2.0, None)]
     add_file(data, "locations", records(locations))

@@ -209,6 +209,15 @@ def test_as_of_join_takes_the_last_point_however_old(spark, points, small_keys_a
         assert (row["time"], row["value"]) == (last.get("time"), last.get("value"))
 
 
+def test_the_next_point_is_found_across_blocks_and_only_within_reach(points):
+    found = records(intervals.with_next_point(points, ["key"], "time", HOUR), "key", "time")
+    for point, row in zip(POINTS, found, strict=True):
+        until = point["time"] + timedelta(hours=1)
+        near = [p for p in series(point["key"]) if point["time"] < p["time"] <= until]
+        expected = {"time": near[0]["time"], "value": near[0]["value"]} if near else None
+        assert row == {**point, "next": expected}
+
+
 def test_aggregates_over_periods_count_each_point_once(spark, points):
     periods = frame(spark, PERIOD, *PERIODS).distinct()
     wanted = {"rows": (SUM, F.lit(1)), "low": (MIN, "value")}
