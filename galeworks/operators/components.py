@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galeworks.operators.ranking import earliest
-from galeworks.session import checkpointed
+from galeworks.session import checkpointed, workspace
+from galeworks.sources.datasets import written
 
 
 def _simple(edges: DataFrame) -> DataFrame:
-    """Each link once, without loops."""
+    """Each link once, without loops, written to the shared folder.
+
+    A checkpoint would keep the planner's size estimate, which the joins of every pass multiply
+    until computing it takes longer than the pass. A written table has its true size.
+    """
     ordered = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return checkpointed(ordered.distinct())
+    return written(ordered.distinct(), workspace(edges.sparkSession, "edges"))
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:

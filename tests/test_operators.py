@@ -254,6 +254,11 @@ def test_components_of_a_chain_a_star_and_a_pair(spark):
     assert connected_components(edges.limit(0)).count() == 0
 
 
+def test_a_chain_that_takes_a_dozen_passes_is_one_component(spark):
+    components = connected_components(spark.range(300_000).selectExpr("id", "id + 1"))
+    assert values(components.groupBy("component").count(), "count") == [(300_001,)]
+
+
 def kilometres(place, site):
     lat, lon, site_lat, site_lon = map(math.radians, (*place, *site))
     across = math.cos(lat) * math.cos(site_lat) * math.sin((site_lon - lon) / 2) ** 2
