@@ -55,7 +55,8 @@ def masked_downgrades(records: DataFrame) -> DataFrame:
         .where("stored_seq < latest_seq")
         .drop("latest_seq")
     )
-    discarded = polls.where(F.isnull("severity") | ~is_serious())
+    below = polls.where(F.isnull("severity") | ~is_serious())
+    discarded = checkpointed(below.drop("severity").distinct())
     return (
         salted_join(discarded, stale, ALERT_KEY, "seq")
         .where("seq > stored_seq")

@@ -18,7 +18,7 @@ from galeworks.ingest.responses import (
 )
 from galeworks.ingest.stations import HAS_STATION, POINT
 from galeworks.operators.rows import decode_objects
-from galeworks.operators.skew import salted_join
+from galeworks.operators.skew import fan_out_join
 from galeworks.schemas import ALERT_PAYLOAD, OBSERVATION, STRING, record
 
 # The order in which alert messages are published, which decides the last write of each alert.
@@ -62,7 +62,7 @@ def observation_messages(
         "fetched_at", "arrival_ts"
     )
     return (
-        salted_join(readings, cities, ["station_id"], "response_id", measure=polled)
+        fan_out_join(readings, cities, ["station_id"], ("response_id", "msg_key"), polled)
         .withColumn("fetched_at", F.concat(fetch_text("arrival_ts"), F.lit("Z")))
         .withColumn("msg_value", object_text(F.struct(*OBSERVATION.names)))
         .select("msg_key", "msg_value", "arrival_ts")
@@ -84,7 +84,7 @@ def alert_messages(responses: DataFrame, locations: DataFrame) -> DataFrame:
     alerts = explode_alerts(responses).withColumnRenamed("fetched_at", "arrival_ts")
     cities = locations.selectExpr(*POINT, "city_key AS msg_key", "city_key AS city")
     return (
-        salted_join(alerts, cities, POINT, "response_id", measure=responses)
+        fan_out_join(alerts, cities, POINT, ("response_id", "msg_key"), responses)
         .withColumn("fetched_at", fetch_text("arrival_ts"))
         .withColumn("msg_value", object_text(F.struct(*ALERT_PAYLOAD.names)))
         .select("msg_value", *ALERT_MESSAGE_ORDER)
@@ -101,5 +101,5 @@ def alert_counts(responses: DataFrame, locations: DataFrame) -> DataFrame:
         "body IS NOT NULL AS succeeded",
         "coalesce(array_size(body.features), 0) AS alert_count",
     )
-    counts = salted_join(polls, locations, POINT, "response_id", measure=responses)
+    counts = fan_out_join(polls, locations, POINT, ("response_id", "city_key"), responses)
     return counts.select("response_id", "city_key", "fetched_at", "succeeded", "alert_count")

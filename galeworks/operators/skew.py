@@ -63,26 +63,53 @@ class HotKeys:
         return F.when(self.holds_row(), lookup).otherwise(1)
 
 
+def _salted(
+    dealt: DataFrame, replicated: DataFrame, hot: HotKeys, spread_by: str, salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Deal one side's rows of each hot key out over its pieces; every piece gets the other's."""
+    pieces = hot.pieces_of_key()
+    return (
+        dealt.withColumn(salt, F.pmod(F.hash(spread_by), pieces)),
+        replicated.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1))),
+    )
+
+
 def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    spread_by: str,
-    how: str = "inner",
-    measure: DataFrame | None = None,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """An inner or left equi-join that deals each hot key of ``rows`` out over several tasks.
 
     ``spread_by`` is a column of ``rows`` with many values per key. Only the ``lookup`` rows of hot
-    keys are replicated. They are found in ``measure``, if given: an earlier, cheaper form of
-    ``rows``.
+    keys are replicated.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is inner or left, not {how}")
-    hot = HotKeys.of(rows if measure is None else measure, keys)
+    hot = HotKeys.of(rows, keys)
     if not hot.row_count:
         return rows.join(lookup, list(keys), how)
-    salts = hot.pieces_of_key()
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(replicated, [*keys, "_salt"], how).drop("_salt")
+    rows, lookup = _salted(rows, lookup, hot, spread_by, "_salt")
+    return rows.join(lookup, [*keys, "_salt"], how).drop("_salt")
+
+
+def fan_out_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    spread_by: tuple[str, str],
+    measure_left: DataFrame | None = None,
+) -> DataFrame:
+    """A many-to-many inner equi-join in which a key may be hot on either side, or on both.
+
+    ``spread_by`` names a column of each side with many values per key. ``measure_left`` is an
+    earlier, cheaper form of ``left`` in which to find its hot keys.
+    """
+    hot_left = HotKeys.of(left if measure_left is None else measure_left, keys)
+    hot_right = HotKeys.of(right, keys)
+    salts = []
+    if hot_left.row_count:
+        salts.append("_left_salt")
+        left, right = _salted(left, right, hot_left, spread_by[0], salts[-1])
+    if hot_right.row_count:
+        salts.append("_right_salt")
+        right, left = _salted(right, left, hot_right, spread_by[1], salts[-1])
+    return left.join(right, [*keys, *salts]).drop(*salts)

@@ -1,4 +1,8 @@
-"""Batch jobs on the two keyed tables. Each commits once, so a failed run changes nothing."""
+"""Batch jobs on the two keyed tables.
+
+Each commits once, so a failed run leaves the table as it was. Changes are logged before that
+commit: repeat a stopped run, with the same clock, before anything else writes to the table.
+"""
 
 from __future__ import annotations
 
@@ -27,6 +31,7 @@ def backfill_averages(
 ) -> DataFrame:
     """Recompute window averages from an archive and let them replace the stored ones.
 
+    The totals of the averages job stay, so a window that gets more messages is still whole.
     Returns the merged table with each row's ``outcome``: inserted, replaced or kept.
     """
     keys = list(table.spec.keys)
@@ -34,7 +39,7 @@ def backfill_averages(
     with cached(window_averages(with_city(observations), length)) as groups:
         accepted, rejected = table.spec.validate(groups)
         table.reject(rejected, _next_run(table, "backfill").label)
-        table.upsert(accepted)
+        table.upsert(table.with_bookkeeping(accepted))
     fresh = table.last_written()
     replaced = stored.selectExpr(*keys, "'replaced' AS outcome")
     kept = stored.join(fresh, keys, "left_anti").selectExpr("*", "'kept' AS outcome")
@@ -59,9 +64,7 @@ def _log_and_apply(changes: DataFrame, table: ParquetTable, journal: Journal, jo
     label = _next_run(table, job).label
     journal.record(changes, label)
     rows = journal.read(label).selectExpr(*ROW_AFTER, f"op = 'd' AS {DELETED}")
-    stored = table.matching(rows.select(*ALERT_KEY))
-    bookkeeping = stored.select(*ALERT_KEY, *table.spec.bookkeeping.names)
-    table.upsert(rows.join(bookkeeping, list(ALERT_KEY), "left"))
+    table.upsert(table.with_bookkeeping(rows))
 
 
 def sweep_alerts(table: ParquetTable, journal: Journal, as_of: Column) -> DataFrame:

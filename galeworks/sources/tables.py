@@ -111,6 +111,14 @@ class ParquetTable:
         matches = self._around(keys).join(keys, keys.columns, "left_semi")
         return latest(matches, self.spec.keys, ["layer"]).selectExpr(*self._stored.names)
 
+    def with_bookkeeping(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the bookkeeping stored under their keys, for a write that must keep it."""
+        if not self._current().last_batches:
+            return rows
+        keys = list(self.spec.keys)
+        stored = self.matching(rows.select(*keys)).select(*keys, *self.spec.bookkeeping.names)
+        return rows.join(stored, keys, "left")
+
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Replace, add or delete whole rows, at most one per key. A ``batch`` counts only once."""
         if batch and self.has_applied(batch):

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from galeworks.schemas import MESSAGE, record
 from galeworks.sources.batches import BatchFolder
 
+# The names by which consumers know the three topics.
 OBSERVATION_TOPIC = "weather-data"
 ALERT_TOPIC = "weather-alerts"
 CHANGELOG_TOPIC = "weather-alerts-changelog"

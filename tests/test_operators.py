@@ -13,7 +13,7 @@ from galeworks.operators import intervals, nearest, ordered
 from galeworks.operators.components import connected_components
 from galeworks.operators.ordered import MAX, MIN, SUM, KeyOrder
 from galeworks.operators.ranking import earliest, latest, preview
-from galeworks.operators.skew import HotKeys, salted_join
+from galeworks.operators.skew import HotKeys, fan_out_join, salted_join
 from galeworks.operators.trailing import preceding_spread, trailing_means
 from galeworks.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
 from tests.support import at, frame, records, values
@@ -130,6 +130,13 @@ def test_salted_join_equals_a_plain_join(spark, points, small_keys_are_hot, how)
     assert values(salted, "*") == values(points.join(lookup, "key", how), "*")
 
 
+def test_fan_out_join_equals_a_plain_join_with_hot_keys_on_both_sides(spark, small_keys_are_hot):
+    left = spark.range(300).selectExpr("IF(id % 3 < 2, id % 3, id) AS key", "id AS poll")
+    right = spark.range(200).selectExpr("IF(id % 3 > 0, id % 3, id + 2) AS key", "id AS city")
+    joined = fan_out_join(left, right, ["key"], ("poll", "city"))
+    assert values(joined, "*") == values(left.join(right, "key"), "*")
+
+
 @pytest.mark.parametrize("payload", ["value", "CAST(value AS STRING)"])
 @pytest.mark.parametrize("counted", [False, True])
 def test_first_and_last_rows_keep_their_nulls(points, payload, counted):

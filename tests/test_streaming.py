@@ -5,6 +5,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from galeworks.ingest.decoding import decode_observations
+from galeworks.plans.queries import averages_backfill
 from galeworks.sources.datasets import read_dataset, stream_dataset
 from galeworks.sources.specs import AVERAGES
 from galeworks.sources.tables import ParquetTable
@@ -62,6 +63,19 @@ def test_averages_replace_stored_rows_and_survive_lost_progress(spark, folders):
     assert values(table.read(), "avg_temperature_c") == [(7.0,), (30.0,)]
 
 
+def test_a_backfill_does_not_make_the_job_forget_an_open_window(spark, folders):
+    data, out = folders
+    add_file(data, "stored_averages", [])
+    add_file(data, "observation_messages", [reading(0, 10)])
+    queries.daily_averages_job(spark, data, out)
+    archived = {"seq": 0, "arrival_ts": DAY, "temperature_c": 11.0, "location": {"city": "Ana"}}
+    add_file(data, "observations", [archived])
+    merged = averages_backfill(spark, data, out)
+    assert values(merged, "avg_temperature_c", "outcome") == [(11.0, "replaced")]
+    add_file(data, "observation_messages", [reading(1, 20)])
+    assert values(queries.daily_averages_job(spark, data, out), "avg_temperature_c") == [(15.0,)]
+
+
 def test_the_wall_clock_puts_a_backlog_in_the_current_window(spark, folders):
     data, out = folders
     table = ParquetTable(spark, out, AVERAGES).create()
