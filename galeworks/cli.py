@@ -118,6 +118,10 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     preview(rows, _SHOWN_IN_ORDER[args.output], args.rows).show(args.rows, truncate=args.width)
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    _stack(spark, args).read_output(args.output).write.parquet(args.path)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     query = all_queries()[args.name]
     parameters = list(inspect.signature(query).parameters.values())[2:]
@@ -187,6 +191,10 @@ def _parser() -> argparse.ArgumentParser:
     show = command("show", "print the first rows of a table or topic", "stack", "display")
     show.add_argument("output", choices=_SHOWN_IN_ORDER)
 
+    export = command("export", "write a table or topic as plain Parquet for other tools", "stack")
+    export.add_argument("output", choices=_SHOWN_IN_ORDER)
+    export.add_argument("path", help="a path that does not exist yet")
+
     command("queries", "list the ready-made queries")
     query = command("query", "run a ready-made query", "data", "display")
     query.add_argument("name", choices=all_queries(), metavar="name")
@@ -209,6 +217,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         "sweep": _sweep,
         "capture": _capture,
         "show": _show,
+        "export": _export,
         "query": _query,
     }
     actions[args.command](build_session(), args)

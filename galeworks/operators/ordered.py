@@ -151,10 +151,14 @@ def _cuts_below(position: Column, cuts: Sequence[Row]) -> Column:
     table = F.expr(f"array({', '.join(map(_literal, cuts))})")
     steps = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
 
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(table, count + step - 1) < position, count + step).otherwise(count)
+    def bisect(sought: Column) -> Column:
+        def advance(last: Column, step: Column) -> Column:
+            return F.when(F.get(table, last + step) < sought, last + step).otherwise(last)
 
-    return F.aggregate(steps, F.lit(0), advance)
+        return F.aggregate(steps, F.lit(-1), advance) + 1
+
+    # Passing the position through a list of one builds it once, not at every step.
+    return F.transform(F.array(position), bisect)[0]
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A group with fewer rows is never worth splitting.
@@ -14,6 +14,12 @@ MIN_HOT_ROWS = 2_000
 # Together these bound the counts that are collected, whatever the size of the data.
 MAX_PIECES = 8_192
 _BUCKETS_PER_PIECE = 32
+_MIN_PIECES = 16
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _bucket(keys: Sequence[str], pieces: int) -> str:
@@ -36,8 +42,7 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Measure ``rows`` in one pass over the key columns. A piece is half a task's share."""
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        pieces = min(max(2 * partitions, 16), MAX_PIECES)
+        pieces = min(max(2 * _shuffle_partitions(rows.sparkSession), _MIN_PIECES), MAX_PIECES)
         counts = dict(rows.groupBy(F.expr(_bucket(keys, pieces))).count().collect())
         piece_rows = max(sum(counts.values()) / pieces, MIN_HOT_ROWS)
         hot = {bucket: count for bucket, count in counts.items() if count > piece_rows}

@@ -53,7 +53,8 @@ def test_single_jobs_with_an_own_city_list_and_window(spark, small_data, tmp_pat
     cli.main(["run", "averages", "--data", small_data, "--window", "1 hour", *home])
     cli.main(["show", AVERAGES.name, "--rows", "1", *home])
     assert "avg_temperature_c" in capsys.readouterr().out
-    windows = Stack(spark, home[1]).averages.read()
+    cli.main(["export", AVERAGES.name, str(tmp_path / "exported"), *home])
+    windows = spark.read.parquet(str(tmp_path / "exported"))
     lengths = windows.selectExpr("unix_seconds(window_end) - unix_seconds(window_start)")
     assert [tuple(row) for row in lengths.distinct().collect()] == [(3600,)]
 
