@@ -34,7 +34,8 @@ _POLLS = {
     "observations": polling.poll_observations,
     "alerts": polling.poll_alerts,
 }
-_JOBS = ("all", "observation-ingest", "alert-ingest", "averages", "alerts", "changelog")
+_MAIN_JOBS = ("observation-ingest", "alert-ingest", "averages", "alerts", "changelog")
+_JOBS = ("all", *_MAIN_JOBS, "observation-archive", "alert-archive")
 _SHOWN_IN_ORDER = {
     AVERAGES.name: AVERAGES.keys,
     ALERTS.name: ALERTS.keys,
@@ -84,6 +85,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         "averages": stack.start_averages,
         "alerts": stack.start_alerts,
         "changelog": stack.start_changelog,
+        "observation-archive": lambda: stack.start_observation_archive(args.data),
+        "alert-archive": lambda: stack.start_alert_archive(args.data),
     }
     finish(starts[args.job]())
 
@@ -177,7 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     poll.add_argument("--threads", type=int, default=20, help="open requests per task")
 
     run = command("run", "run the stream jobs", "data", "cities", "stack")
-    run.add_argument("job", choices=_JOBS, nargs="?", default="all")
+    run.add_argument("job", choices=_JOBS, nargs="?", default="all", help="all: the first five")
     run.add_argument("--live", action="store_true", help="keep running when the input is used up")
     run.add_argument("--files-per-batch", type=int, help="ingest a backlog in smaller batches")
     run.add_argument("--wall-clock", action="store_true", help="average by processing time")

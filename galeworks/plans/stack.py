@@ -1,4 +1,4 @@
-"""A whole installation: its topics, tables and saved progress, and the five jobs between them.
+"""A whole installation: its topics, tables and saved progress, and the jobs between them.
 
 ::
 
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from galeworks.changes.journal import Journal
+from galeworks.ingest.decoding import decode_alerts, decode_observations
 from galeworks.ingest.stations import STATION_MAP, save_station_map
 from galeworks.sources.database import ALERT_DELIVERY, AVERAGES_DELIVERY, DatabaseTable, Delivery
 from galeworks.sources.datasets import read_dataset, stream_dataset
@@ -30,6 +31,7 @@ from galeworks.sources.topics import (
     Topic,
 )
 from galeworks.streaming.alerts import store_alerts
+from galeworks.streaming.archives import archive_messages
 from galeworks.streaming.averages import average_messages, average_on_wall_clock
 from galeworks.streaming.changelog import Changelog, publish_changelog, publish_snapshot
 from galeworks.streaming.ingest import publish_alerts, publish_observations
@@ -165,8 +167,20 @@ class Stack:
             self.settings.live,
         )
 
+    def start_observation_archive(self, data_dir: str) -> StreamingQuery:
+        """Keep the observation topic as the ``observations`` of ``data_dir``."""
+        decoded = decode_observations(self.observation_topic.stream())
+        progress = self._progress("observation_archive")
+        return archive_messages(decoded, data_dir, "observations", progress, self.settings.live)
+
+    def start_alert_archive(self, data_dir: str) -> StreamingQuery:
+        """Keep the alert topic as the ``alert_records`` of ``data_dir``."""
+        decoded = decode_alerts(self.alert_topic.stream())
+        progress = self._progress("alert_archive")
+        return archive_messages(decoded, data_dir, "alert_records", progress, self.settings.live)
+
     def run(self, locations: DataFrame, data_dir: str) -> None:
-        """Run all five jobs: for good if live, else each after those that feed it have ended."""
+        """Run the five main jobs: for good if live, else each after those that feed it."""
         started: list[StreamingQuery] = []
 
         def track(query: StreamingQuery) -> StreamingQuery:

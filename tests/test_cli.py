@@ -8,11 +8,12 @@ from galeworks import cli
 from galeworks.plans.sql import FRESH_ALERT_TABLE, OUTPUT_COUNTS
 from galeworks.plans.stack import Stack
 from galeworks.sources.database import DatabaseTable
+from galeworks.sources.datasets import read_dataset
 from galeworks.sources.specs import ALERTS, AVERAGES
 from galeworks.sources.tables import ParquetTable
 from galeworks.streaming.changelog import REPLICA, keep_replica
 from galeworks.streaming.runner import finish
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, values
 
 
 @pytest.fixture(autouse=True)
@@ -59,6 +60,19 @@ def test_single_jobs_with_an_own_city_list_and_window(spark, small_data, tmp_pat
     assert [tuple(row) for row in lengths.distinct().collect()] == [(3600,)]
 
 
+@pytest.mark.parametrize(
+    ("feed", "dataset"), [("observation", "observations"), ("alert", "alert_records")]
+)
+def test_an_archive_holds_each_message_once_in_order(spark, small_data, tmp_path, feed, dataset):
+    home, data = str(tmp_path / "home"), str(tmp_path / "data")
+    cli.main(["run", f"{feed}-ingest", "--data", small_data, "--home", home])
+    for _ in range(2):
+        cli.main(["run", f"{feed}-archive", "--data", data, "--home", home])
+    archived = dict(values(read_dataset(spark, data, dataset), "seq", "arrival_ts"))
+    sent = values(getattr(Stack(spark, home), f"{feed}_topic").read(), "arrival_ts")
+    assert sent and [(arrival,) for arrival in archived.values()] == sent
+
+
 def test_queries_are_listed_and_take_options(spark, small_data, tmp_path, capsys):
     cli.main(["queries"])
     assert "daily_averages_job" in capsys.readouterr().out
