@@ -1,4 +1,4 @@
-"""Computing a costly column once per row."""
+"""Adding columns: under a name that is free, and computing a costly one once per row."""
 
 from __future__ import annotations
 
@@ -9,6 +9,14 @@ from pyspark.sql.types import StructType
 from galeworks.functions.json_text import parse_object
 
 
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``rows`` has it."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like ``withColumns``, for parsing and other work on which a later step filters.
 

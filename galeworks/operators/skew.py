@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from galeworks.operators.rows import free_name
+
 # A group with fewer rows is never worth splitting.
 MIN_HOT_ROWS = 2_000
 # Together these bound the counts that are collected, whatever the size of the data.
@@ -92,8 +94,9 @@ def salted_join(
     hot = HotKeys.of(rows, keys)
     if not hot.row_count:
         return rows.join(lookup, list(keys), how)
-    rows, lookup = _salted(rows, lookup, hot, spread_by, "_salt")
-    return rows.join(lookup, [*keys, "_salt"], how).drop("_salt")
+    salt = free_name(rows, "_salt")
+    rows, lookup = _salted(rows, lookup, hot, spread_by, salt)
+    return rows.join(lookup, [*keys, salt], how).drop(salt)
 
 
 def fan_out_join(

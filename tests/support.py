@@ -63,11 +63,10 @@ def selected(request, parameter):
 def run_sql(statement, data_dir):
     """A DuckDB statement's result over the datasets of a data folder, as an Arrow table."""
     with duckdb.connect() as database:
-        for name in DATASETS:
-            path = Path(dataset_path(str(data_dir), name))
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
                 files = path / "**" / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+                database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return database.sql(statement).to_arrow_table()
 
 
