@@ -8,7 +8,7 @@ from galeworks.functions.sql import (
     alert_columns,
     each,
     json_number,
-    json_text,
+    json_string,
     last_per,
     objects,
     utc,
@@ -17,10 +17,10 @@ from galeworks.schemas import ENRICHED_ALERT, STORED_ALERT
 
 
 def _image_field(name: str) -> str:
-    text = json_text(name, "fields")
+    text = json_string(name, "fields")
     typed = {
         "severity_level": f"try_cast({json_number(name, 'fields')} AS INT)",
-        "is_active": f"IF(json_type(fields, '$.{name}') = 'BOOLEAN', {text} = 'true', NULL)",
+        "is_active": f"IF(json_type(fields, '$.{name}') = 'BOOLEAN', fields.{name}::BOOLEAN, NULL)",
         "alert_duration_hours": json_number(name, "fields"),
         **dict.fromkeys(ALERT_TIMES, f"try_strptime({text}, '%Y-%m-%d %H:%M:%S')"),
     }
@@ -34,8 +34,9 @@ CUT = "(SELECT max(snapshot_pos) FROM alert_snapshot)"
 LATER_ENTRIES = f"""(SELECT DISTINCT * FROM alert_binlog
     WHERE op IN ('c', 'u', 'd') AND coalesce(log_pos > {CUT}, true))"""
 USABLE_MESSAGES = f"""(
-    SELECT *, {json_text("op")} AS op,
-           IF(op = 'd', {json_text("before.alert_id")}, {json_text("after.alert_id")}) AS alert_id
+    SELECT *, {json_string("op")} AS op,
+           IF(op = 'd', {json_string("before.alert_id")}, {json_string("after.alert_id")})
+               AS alert_id
     FROM {objects("changelog_messages", "msg_value")}
     WHERE op IN ('c', 'u', 'd') AND alert_id IS NOT NULL)"""
 _ROW_AFTER = "alert_id, " + alert_columns("row_after.", STORED_ALERT.names[1:])
@@ -73,7 +74,7 @@ UNION ALL SELECT seq, 'u', 'before', old.* FROM changes WHERE old IS NOT NULL
 
 CHANGELOG_IMAGES = f"""
 SELECT msg_partition, msg_offset, {utc("arrival_ts")} AS arrival_ts, op, image, {IMAGE_FIELDS}
-FROM (SELECT *, {json_text("op")} AS op, json_extract(doc, '$.' || image) AS fields
+FROM (SELECT *, {json_string("op")} AS op, json_extract(doc, '$.' || image) AS fields
       FROM {objects("changelog_messages", "msg_value")},
            unnest(['before', 'after']) AS images(image))
 WHERE op IN ('c', 'u', 'd') AND json_type(fields) = 'OBJECT'
@@ -85,17 +86,17 @@ WITH halves AS (
     FROM {USABLE_MESSAGES}
     WINDOW arrival AS (PARTITION BY alert_id ORDER BY arrival_ts, msg_partition, msg_offset)
 ), marked AS (
-    SELECT *, coalesce(op = 'c' AND {json_text("op", "prior")} = 'd' AND
-        {json_text("before.insert_time", "prior")} = {json_text("after.insert_time")}, false
+    SELECT *, coalesce(op = 'c' AND {json_string("op", "prior")} = 'd' AND
+        {json_string("before.insert_time", "prior")} = {json_string("after.insert_time")}, false
     ) AS joined, IF(joined, prior, doc) AS opening FROM halves
 ), changes AS (
     FROM marked QUALIFY NOT lead(joined, 1, false) OVER (PARTITION BY alert_id ORDER BY place)
 )
 SELECT alert_id, row_number() OVER (PARTITION BY alert_id ORDER BY place) AS change_no,
        IF(joined, 'u', op) AS op, msg_partition, msg_offset, IF(joined, 2, 1) AS message_count,
-       {json_text("before.city", "opening")} AS old_city, {json_text("after.city")} AS new_city,
-       {json_text("before.severity", "opening")} AS old_severity,
-       {json_text("after.severity")} AS new_severity
+       {json_string("before.city", "opening")} AS old_city, {json_string("after.city")} AS new_city,
+       {json_string("before.severity", "opening")} AS old_severity,
+       {json_string("after.severity")} AS new_severity
 FROM changes
 """
 

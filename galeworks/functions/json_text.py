@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from galeworks.schemas import BOOLEAN, STRING, record
 
-# Declare lists of objects with this type and parse each element's text on its own. Spark gives up
-# on a typed list, and on the fields after it, at the first element of another type.
+# Declare lists of objects with this type, read them with any_as_text and parse each element on its
+# own. Spark gives up on a typed list, and on the fields after it, at an element of another type.
 ELEMENT_TEXTS = ArrayType(STRING)
 
 _WHITE_SPACE = r"[ \t\r\n]*"
@@ -23,11 +25,9 @@ _WRITING = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
 }
-
-
-def _framed(text: Column | str) -> Column:
-    """``text`` followed by a marker, which a parser reaches only after one well-formed value."""
-    return F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
+# Spark ignores whatever follows a value. So a text is read as the start of a list that ends in this
+# marker, which no text can know. The marker comes second only after exactly one well-formed value.
+_MARKER = f"m{uuid.uuid4().hex}"
 
 
 def is_blank(text: Column | str) -> Column:
@@ -36,8 +36,9 @@ def is_blank(text: Column | str) -> Column:
 
 
 def is_json(text: Column | str) -> Column:
-    """Whether ``text`` is a JSON value of any kind; never null."""
-    return F.from_json(_framed(text), record(complete=BOOLEAN), _READING)["complete"].isNotNull()
+    """Whether ``text`` is exactly one JSON value of any kind; never null."""
+    framed = F.concat(F.lit("["), text, F.lit(f',"{_MARKER}"]'))
+    return F.get(F.from_json(framed, ELEMENT_TEXTS, _READING), 1).eqNullSafe(_MARKER)
 
 
 def is_json_object(text: Column | str) -> Column:
@@ -45,19 +46,46 @@ def is_json_object(text: Column | str) -> Column:
     return F.rlike(text, F.lit(rf"\A{_WHITE_SPACE}\{{")) & is_json(text)
 
 
-def parse_object(text: Column | str, schema: StructType) -> Column:
+def _with_open_texts(kind: DataType) -> DataType:
+    """``kind`` with a variant in place of each text, which keeps the type that JSON gave it."""
+    if isinstance(kind, StructType):
+        return record(**{field.name: _with_open_texts(field.dataType) for field in kind})
+    if isinstance(kind, ArrayType):
+        return ArrayType(_with_open_texts(kind.elementType))
+    return VariantType() if kind == STRING else kind
+
+
+def _real_texts(value: Column, kind: DataType) -> Column:
+    """A value of ``_with_open_texts(kind)`` as ``kind``, with null for all that is not text."""
+    if isinstance(kind, StructType):
+        fields = (_real_texts(value[part.name], part.dataType).alias(part.name) for part in kind)
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda element: _real_texts(element, kind.elementType))
+    if kind == STRING:
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast(STRING))
+    return value
+
+
+def parse_object(text: Column | str, schema: StructType, any_as_text: bool = False) -> Column:
     """The declared fields of a JSON object, or null if ``text`` is anything else.
 
-    A missing or mistyped field is null and leaves the others alone. Spark flags mistyped fields
-    and broken syntax alike, so only flagged texts are read a second time to tell them apart.
+    A missing or mistyped field is null and leaves the others alone; with ``any_as_text``, a text
+    field takes any value as its JSON text. Spark flags mistyped fields and broken syntax alike, so
+    only flagged texts are read a second time to tell them apart.
     """
-    frame = record(value=schema, complete=BOOLEAN, flawed=STRING)
+    read_as = schema if any_as_text else _with_open_texts(schema)
+    pair = ArrayType(record(read_as, **{_MARKER: BOOLEAN}))
+    framed = F.concat(F.lit(f'{{"{_MARKER}":['), text, F.lit(f',{{"{_MARKER}":true}}]}}'))
 
     def if_well_formed(parsed: Column) -> Column:
-        sound = parsed["complete"] & (parsed["flawed"].isNull() | is_json(text))
-        return F.when(sound, parsed["value"])
+        value, end = F.get(parsed[_MARKER], 0), F.get(parsed[_MARKER], 1)
+        sound = end[_MARKER] & (parsed["flawed"].isNull() | is_json(text))
+        declared = value.dropFields(_MARKER) if any_as_text else _real_texts(value, schema)
+        return F.when(sound, declared)
 
-    return F.transform(F.array(F.from_json(_framed(text), frame, _READING)), if_well_formed)[0]
+    parsed = F.from_json(framed, record(**{_MARKER: pair}, flawed=STRING), _READING)
+    return F.transform(F.array(parsed), if_well_formed)[0]
 
 
 def object_text(fields: Column) -> Column:

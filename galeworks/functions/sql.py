@@ -60,12 +60,24 @@ def json_text(path: str, doc: str = "doc") -> str:
     return f"json_extract_string({doc}, '$.{path}')"
 
 
+def json_string(path: str, doc: str = "doc") -> str:
+    """The value at a path if it is a JSON string."""
+    return f"CASE WHEN json_type({doc}, '$.{path}') = 'VARCHAR' THEN {json_text(path, doc)} END"
+
+
 def json_number(path: str, doc: str = "doc") -> str:
     """The value at a path if it is a JSON number."""
     return f"""CASE WHEN json_type({doc}, '$.{path}') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
                THEN try_cast({json_text(path, doc)} AS DOUBLE) END"""
 
 
+def great_circle_km(one: str, other: str) -> str:
+    """The distance between the ``lat`` and ``lon`` of two rows."""
+    return f"""2 * 6371 * asin(sqrt(least(1, pow(sin(radians({other}.lat - {one}.lat) / 2), 2)
+        + cos(radians({one}.lat)) * cos(radians({other}.lat))
+        * pow(sin(radians({other}.lon - {one}.lon) / 2), 2))))"""
+
+
 def alert_columns(prefix: str = "", names: Iterable[str] = tuple(STORED_ALERT.names)) -> str:
     """Columns of the alert table, or of a row image named in ``prefix``."""
     return ", ".join(

@@ -25,10 +25,15 @@ def decode_observations(messages: DataFrame, fields: Sequence[str] | None = None
     return decode_objects(messages, "msg_value", schema).drop("msg_value", "topic")
 
 
-def decode_alerts(messages: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
-    """The messages with their alert's text fields. Naming only those needed saves parsing."""
+def decode_alerts(
+    messages: DataFrame, fields: Sequence[str] | None = None, any_as_text: bool = True
+) -> DataFrame:
+    """The messages with their alert's text fields. Naming only those needed saves parsing.
+
+    A number or other value gives its JSON text, or null without ``any_as_text``.
+    """
     schema = only(ALERT_PAYLOAD, fields or ALERT_PAYLOAD.names)
-    decoded = decode_objects(messages, "msg_value", schema).drop("msg_value", "topic")
+    decoded = decode_objects(messages, "msg_value", schema, any_as_text).drop("msg_value", "topic")
     return decoded.withColumnRenamed("areaDesc", "area_desc")
 
 

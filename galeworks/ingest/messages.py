@@ -75,8 +75,8 @@ def explode_alerts(responses: DataFrame) -> DataFrame:
     features = good_responses(responses, COLLECTION_BODY).selectExpr(
         *asked, "posexplode(features) AS (position, feature)"
     )
-    alerts = decode_objects(features, "feature", ALERT_FEATURE).where("properties IS NOT NULL")
-    return alerts.select(*asked, "position", "id", "properties.*")
+    alerts = decode_objects(features, "feature", ALERT_FEATURE, any_as_text=True)
+    return alerts.where("properties IS NOT NULL").select(*asked, "position", "id", "properties.*")
 
 
 def alert_messages(responses: DataFrame, locations: DataFrame) -> DataFrame:

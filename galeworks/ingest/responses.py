@@ -41,4 +41,5 @@ ALERT_FEATURE = record(id=STRING, properties=ALERT_PROPERTIES)
 
 def good_responses(responses: DataFrame, body: StructType) -> DataFrame:
     """The responses with a status under 400 and a JSON-object body, with the body's fields."""
-    return decode_objects(responses.where(ANSWERED_WELL), "body", body).drop("body")
+    answered = responses.where(ANSWERED_WELL)
+    return decode_objects(answered, "body", body, any_as_text=True).drop("body")

@@ -5,6 +5,7 @@ from galeworks.functions.sql import (
     fetch_instant,
     json_number,
     json_object,
+    json_string,
     json_text,
     last_per,
     objects,
@@ -83,12 +84,13 @@ JOIN locations USING (lat, lon)
 
 DECODED_OBSERVATIONS = f"""
 SELECT msg_partition, msg_offset, {utc("arrival_ts")} AS arrival_ts, msg_key,
-       {each(json_text("{0}") + " AS {0}", ["station_id", "observation_time"])},
+       {each(json_string("{0}") + " AS {0}", ["station_id", "observation_time"])},
        {each(json_number("{0}") + " AS {0}", MEASURES)},
-       {each(json_text("{0}") + " AS {0}", ["text_description", "icon"])},
+       {each(json_string("{0}") + " AS {0}", ["text_description", "icon"])},
        CASE WHEN json_type(doc, '$.present_weather') = 'ARRAY'
-            THEN {json_text("present_weather[*]")} END AS present_weather,
-       {json_text("fetched_at")} AS fetched_at, {json_text("location.city")} AS city,
+            THEN [IF(json_type(code) = 'VARCHAR', code ->> '$', NULL)
+                  FOR code IN json_extract(doc, '$.present_weather[*]')] END AS present_weather,
+       {json_string("fetched_at")} AS fetched_at, {json_string("location.city")} AS city,
        {each(json_number("location.{0}") + " AS {0}", ["latitude", "longitude"])}
 FROM {objects("observation_messages", "msg_value")}
 """

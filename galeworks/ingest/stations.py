@@ -67,7 +67,7 @@ def first_stations(responses: DataFrame) -> DataFrame:
     lists = good_responses(responses.where("endpoint = 'stations'"), COLLECTION_BODY).select(
         F.col("url").alias("stations_url"),
         "response_id",
-        parse_object(F.get("features", 0), STATION_FEATURE).alias("station"),
+        parse_object(F.get("features", 0), STATION_FEATURE, any_as_text=True).alias("station"),
     )
     newest = latest(lists, ["stations_url"], ["response_id"])
     return newest.select("stations_url", station_id(F.col("station")).alias("station_id"))
@@ -117,7 +117,8 @@ def known_stations(responses: DataFrame) -> DataFrame:
     """Every identified station of any good list, placed by its first mention in the newest."""
     lists = good_responses(responses.where("endpoint = 'stations'"), COLLECTION_BODY)
     features = lists.selectExpr("response_id", "posexplode(features) AS (position, feature)")
-    mentions = decode_objects(features, "feature", LOCATED_STATION_FEATURE).selectExpr(
+    stations = decode_objects(features, "feature", LOCATED_STATION_FEATURE, any_as_text=True)
+    mentions = stations.selectExpr(
         "properties.stationIdentifier AS station_id",
         "get(geometry.coordinates, 1) AS lat",
         "get(geometry.coordinates, 0) AS lon",

@@ -24,8 +24,9 @@ def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     repeats the work. It leaves the output of a generator alone, here one that yields a single row.
     """
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    computed = rows.select("*", F.explode(F.array(values)).alias("_computed")).drop(*columns)
-    return computed.select("*", "_computed.*").drop("_computed")
+    packed = free_name(rows, "_computed")
+    computed = rows.select("*", F.explode(F.array(values)).alias(packed)).drop(*columns)
+    return computed.select("*", f"{packed}.*").drop(packed)
 
 
 def with_required_columns(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -34,7 +35,9 @@ def with_required_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     return with_costly_columns(rows, **columns).where(present)
 
 
-def decode_objects(rows: DataFrame, text: str, schema: StructType) -> DataFrame:
+def decode_objects(
+    rows: DataFrame, text: str, schema: StructType, any_as_text: bool = False
+) -> DataFrame:
     """Keep the rows whose column ``text`` is a JSON object and add its declared fields."""
-    parsed = with_required_columns(rows, _object=parse_object(text, schema))
+    parsed = with_required_columns(rows, _object=parse_object(text, schema, any_as_text))
     return parsed.select("*", "_object.*").drop("_object")

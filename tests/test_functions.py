@@ -150,7 +150,7 @@ def test_a_bad_field_leaves_the_others_alone(check):
         '{"list": "RA", "s": "\\u00e9\\n"}': {**EMPTY, "s": "é\n"},
         '{"list": ["RA", null, "RA"], "A": 1}': {**EMPTY, "list": ["RA", None, "RA"]},
     }
-    check(lambda text: parse_object(text, SHAPE), cases)
+    check(lambda text: parse_object(text, SHAPE, any_as_text=True), cases)
 
 
 def test_written_objects_spell_out_nulls_and_use_utc(check):
