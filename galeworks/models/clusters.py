@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -49,15 +51,19 @@ def _use_all_ids(assigned: DataFrame, clusters: int) -> DataFrame:
         assigned = assigned.withColumn("cluster_id", moved.otherwise(F.col("cluster_id")))
 
 
-def climate_clusters(observations: DataFrame, clusters: int = 5) -> DataFrame:
+def climate_clusters(
+    observations: DataFrame, clusters: int = 5, max_iterations: int = 100
+) -> DataFrame:
     """The cities that have all four averages, each with a ``cluster_id`` from 0 up."""
     cities = checkpointed(city_averages(observations).drop("row_count").dropna())
     points = _points(cities)
     if points is None:
         return cities.withColumn("cluster_id", F.lit(0))
     points = checkpointed(points).withColumn("features", array_to_vector("point"))
-    learner = KMeans(k=clusters, seed=_SEED, maxIter=100, tol=5e-3, predictionCol="cluster_id")
-    model = learner.fit(points)
+    learner = KMeans(k=clusters, seed=_SEED, maxIter=max_iterations, tol=5e-3)
+    model = learner.setPredictionCol("cluster_id").fit(points)
+    if model.summary.numIter >= max_iterations:
+        warnings.warn(f"k-means had not settled after {max_iterations} iterations", stacklevel=2)
     assigned = model.transform(points)
     if sum(size > 0 for size in model.summary.clusterSizes) < clusters:
         assigned = _use_all_ids(assigned, clusters)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -36,7 +37,9 @@ def fit_estimate(examples: DataFrame, features: Sequence[str], label: Column) ->
     return _weighted_sum(features, model.coefficients, model.intercept)
 
 
-def fit_probability(examples: DataFrame, features: Sequence[str], label: Column) -> Column:
+def fit_probability(
+    examples: DataFrame, features: Sequence[str], label: Column, max_iterations: int = 50
+) -> Column:
     """The logistic probability of a true ``label`` given non-null ``features``.
 
     Without examples of both outcomes it is their smoothed share.
@@ -44,6 +47,8 @@ def fit_probability(examples: DataFrame, features: Sequence[str], label: Column)
     positives, total = examples.agg(F.count_if(label), F.count("*")).first()
     if positives in (0, total):
         return F.lit((positives + 1) / (total + 2))
-    learner = LogisticRegression(regParam=_RIDGE, tol=1e-4, maxIter=50)
+    learner = LogisticRegression(regParam=_RIDGE, tol=1e-4, maxIter=max_iterations)
     model = learner.fit(_vectors(examples, features, label))
+    if model.summary.totalIterations >= max_iterations:
+        warnings.warn(f"the fit had not settled after {max_iterations} iterations", stacklevel=2)
     return 1 / (1 + F.exp(-_weighted_sum(features, model.coefficients, model.intercept)))

@@ -1,24 +1,24 @@
-"""An alert's severity from its wording, by naive Bayes over its words."""
+"""An alert's severity from its wording, by naive Bayes over its words.
+
+The word counts are a table, so the vocabulary has no limit and a rare event is never forgotten.
+"""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galeworks.alerts.records import first_records
 from galeworks.functions.severity import SEVERITIES
+from galeworks.operators.skew import salted_join
 from galeworks.schemas import ALERT_KEY
 from galeworks.session import checkpointed
 
 _WORDING = ("event", "headline", "description", "instruction", "urgency", "certainty", "response")
-# Rarer words are mostly place names. Leaving them out also keeps the vocabulary from growing.
-_MIN_ALERTS_PER_WORD = 3
-_MIN_SHARE_PER_WORD = 0.002
+# Log-likelihoods are summed as whole millionths, so that their order does not matter.
+_UNITS = 10**6
 
 
 def _words() -> Column:
@@ -29,11 +29,28 @@ def _words() -> Column:
         words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0))
         return F.transform(words, lambda word: F.concat(F.lit(f"{name}:"), word))
 
-    # A word that every alert has keeps the vocabulary from being empty.
-    return F.concat(F.lit(["alert"]), *map(of_field, _WORDING))
+    return F.concat(*map(of_field, _WORDING))
+
+
+def _evidence(training: DataFrame, words_of: dict[str, int], prior_words: float) -> DataFrame:
+    """For each ``word``, a column per severity: how much likelier it is there than overall.
+
+    Every severity's counts are padded with ``prior_words`` drawn from all alerts. Unlike adding one
+    to each count, that does not drown a rare severity as the vocabulary grows.
+    """
+    mentions = training.select("severity", F.explode("words").alias("word"))
+    per_severity = (F.count_if(F.col("severity") == name).alias(name) for name in words_of)
+    counts = mentions.groupBy("word").agg(F.count("*").alias("n"), *per_severity)
+    overall = F.col("n") / sum(words_of.values())
+
+    def log_ratio(severity: str) -> Column:
+        ratio = (F.col(severity) / overall + prior_words) / (words_of[severity] + prior_words)
+        return F.round(F.log(ratio) * _UNITS).cast("long").alias(severity)
+
+    return counts.select("word", *map(log_ratio, words_of))
 
 
-def grade_alerts(records: DataFrame, split: Column) -> DataFrame:
+def grade_alerts(records: DataFrame, split: Column, prior_words: float = 100.0) -> DataFrame:
     """Train on the alerts first seen before the instant ``split`` and grade all later ones.
 
     An alert is its first record, so polling it again adds no weight.
@@ -46,16 +63,17 @@ def grade_alerts(records: DataFrame, split: Column) -> DataFrame:
     training = alerts.where(F.col("past") & F.col("severity").isin(*SEVERITIES))
     later = alerts.where("NOT past")
 
-    examples = dict(training.groupBy("severity").count().collect())
-    if not examples:
+    sizes = training.groupBy("severity").agg(F.count("*"), F.sum(F.size("words"))).collect()
+    if not sizes:
         return later.selectExpr("alert_id", "severity", "string(NULL) AS predicted_severity")
-    labels = F.lit(sorted(examples))
-    total = sum(examples.values())
-    min_alerts = min(total, max(_MIN_ALERTS_PER_WORD, math.ceil(_MIN_SHARE_PER_WORD * total)))
-    vocabulary = CountVectorizer(inputCol="words", outputCol="features", minDF=min_alerts)
-    labelled = training.withColumn("label", F.array_position(labels, F.col("severity")) - 1)
-    model = Pipeline(stages=[vocabulary, NaiveBayes(smoothing=0.3)]).fit(labelled)
-    predicted = F.get(labels, F.col("prediction").cast("int"))
-    return model.transform(later).select(
-        "alert_id", "severity", predicted.alias("predicted_severity")
-    )
+    words_of = {severity: words for severity, _, words in sizes}
+    mentions = later.select("alert_id", "severity", F.explode_outer("words").alias("word"))
+    evidence = _evidence(training, words_of, prior_words)
+    weighed = salted_join(mentions, evidence, ["word"], "alert_id", "left").fillna(0)
+
+    def scored(severity: str, examples: int) -> Column:
+        score = F.sum(severity) + round(math.log(examples) * _UNITS)
+        return F.struct(score.alias("score"), F.lit(severity).alias("name"))
+
+    best = F.array_max(F.array(*(scored(name, examples) for name, examples, _ in sizes)))["name"]
+    return weighed.groupBy("alert_id", "severity").agg(best.alias("predicted_severity"))

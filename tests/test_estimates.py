@@ -196,3 +196,20 @@ def test_severity_without_wording_or_without_labels(spark, known, predicted):
     )
     graded = grade_alerts(alerts, moment(models.DEFAULT_SPLIT))
     assert values(graded, "*") == [("new", None, predicted)]
+
+
+@pytest.mark.parametrize("count", [10_000, 30_000])
+def test_a_rare_event_keeps_its_grade_as_the_archive_grows(spark, count):
+    # Alerts made up for the test: 40 of a rare event to learn from, and the first to be graded.
+    alerts = spark.range(count).selectExpr(
+        "id AS seq",
+        "timestamp_seconds(IF(id = 0, 9, 0)) AS arrival_ts",
+        "IF(id <= 40, 'Extreme', 'Minor') AS severity",
+        "IF(id <= 40, 'Tornado Emergency', 'Frost Advisory') AS event",
+        "concat('Issued for place', id) AS headline",
+        *(f"'' AS {name}" for name in ("description", "instruction", "urgency", "certainty")),
+        "'Monitor' AS response",
+        "string(id) AS id",
+    )
+    graded = grade_alerts(alerts, moment("1970-01-01T00:00:05Z"))
+    assert values(graded, "alert_id", "predicted_severity") == [("0", "Extreme")]
