@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from galeworks.functions.times import DAY, MINUTE, elapsed, shifted, time_slot
 from galeworks.operators.ordered import MAX, Fold, KeyOrder, before, so_far
-from galeworks.operators.skew import salted_join
+from galeworks.operators.skew import fan_out_join, salted_join
 from galeworks.session import checkpointed
 
 # Widths in seconds of the cells in which points are pre-aggregated. Each divides the next.
-_CELL_WIDTHS = (1, 5 * MINUTE, DAY)
+_CELL_WIDTHS = (1, 5 * MINUTE, DAY, 128 * DAY)
 # Stands in, as epoch seconds, for the open end of a period.
 _FOREVER = 2**53
 
@@ -136,26 +136,25 @@ def aggregate_over_periods(
 ) -> DataFrame:
     """Add to each of the distinct ``periods`` the aggregates over its key's points within it.
 
-    Points are aggregated per second, five minutes and day. A period then meets a few hundred
-    cells at each end and one per whole day, however many points it holds. Aggregates over no
-    points are null. Every period must start before it ends.
+    Points are aggregated per second, five minutes, day and season. A period then meets a few
+    hundred cells at each end, however many points it holds, and the periods of a hot key are dealt
+    out over several tasks. Aggregates over no points are null. Every period must start before it
+    ends.
     """
     cells = (
         points.select("*", _cells_of_point(time))
         .groupBy(*keys, "_width", "_parent", "_cell")
         .agg(*(fold.over_rows(value).alias(name) for name, (fold, value) in aggregates.items()))
     )
-    runs = periods.select("*", _runs_of_period(start, end)).where("_first < _stop")
-    inside = F.expr("_cell >= _first AND _cell < _stop")
+    periods = checkpointed(periods)
+    runs = periods.select("*", F.xxhash64("*").alias("_period"), _runs_of_period(start, end))
+    # Catalyst makes the range a condition of the join.
+    met = salted_join(runs.where("_first < _stop"), cells, [*keys, "_width", "_parent"], "_period")
     return (
-        runs.join(cells, [*keys, "_width", "_parent"], "left")
+        met.where("_cell >= _first AND _cell < _stop")
+        .unionByName(periods, allowMissingColumns=True)
         .groupBy(*periods.columns)
-        .agg(
-            *(
-                fold.over_rows(F.when(inside, F.col(name))).alias(name)
-                for name, (fold, _) in aggregates.items()
-            )
-        )
+        .agg(*(fold.over_rows(F.col(name)).alias(name) for name, (fold, _) in aggregates.items()))
     )
 
 
@@ -170,13 +169,15 @@ def band_join(
     """Pair the rows of a key whose times are at most ``seconds`` apart.
 
     The join is on slots a third as long, so that a hot key spreads over its slots and six in seven
-    compared pairs are results.
+    compared pairs are results. A slot that is hot on either side is split further.
     """
     width = max(seconds // 3, 1)
     reach = [time_slot(shifted(left_time, offset), width) for offset in (-seconds, seconds)]
+    slots, slot = F.explode(F.sequence(*reach)), time_slot(right_time, width)
+    left = left.select("*", F.xxhash64("*").alias("_left"), slots.alias("_slot"))
+    right = right.select("*", F.xxhash64("*").alias("_right"), slot.alias("_slot"))
     return (
-        left.withColumn("_slot", F.explode(F.sequence(*reach)))
-        .join(right.withColumn("_slot", time_slot(right_time, width)), [*keys, "_slot"])
+        fan_out_join(left, right, [*keys, "_slot"], ("_left", "_right"))
         .where(F.abs(F.unix_seconds(left_time) - F.unix_seconds(right_time)) <= seconds)
-        .drop("_slot")
+        .drop("_slot", "_left", "_right")
     )

@@ -1,17 +1,21 @@
-"""Exact nearest neighbours on the globe, with no limit on distance and no cross join.
+"""Exact nearest neighbours on the globe, at any distance and with no cross join.
 
 Places become unit vectors, so poles and the date line need no care. Sites are summarised in nested
 cubes. Every place starts at the largest cubes and descends only into those that could hold a site
-nearer than the best one seen so far, until they are small enough to search.
+nearer than the best ones seen so far, until they are small enough to search. The places of a
+crowded cube are dealt out over several tasks.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from galeworks.operators.skew import salted_join
 from galeworks.session import checkpointed
 
 EARTH_RADIUS_KM = 6371
@@ -19,9 +23,11 @@ EARTH_RADIUS_KM = 6371
 TIE_DECIMALS = 6
 
 _AXES = ("x", "y", "z")
-# Each level cuts a cube into 8 per axis. The cubes of the last are some centimetres wide.
-_SPLIT = 8
-_LAST_LEVEL = 9
+# The first level has 8 cubes per axis and each further one cuts them into 4. The cubes of the last
+# are some centimetres wide.
+_FIRST_SPLIT = 8
+_SPLIT = 4
+_LAST_LEVEL = 13
 # A cube with at most this many sites is searched rather than cut further.
 _LEAF_SITES = 64
 # Keeps every cube that could hold a tie.
@@ -48,72 +54,95 @@ def _with_unit_vector(places: DataFrame) -> DataFrame:
 
 def _cube(level: int) -> Column:
     """The cube of that level around a unit vector. Level 0 is one cube around the globe."""
-    places = (f"floor(({axis} + 1) / 2.001D * {_SPLIT**level}) AS {axis}" for axis in _AXES)
+    per_axis = _FIRST_SPLIT * _SPLIT ** (level - 1) if level else 1
+    places = (f"floor(({axis} + 1) / 2.001D * {per_axis}) AS {axis}" for axis in _AXES)
     return F.expr(f"struct({level} AS level, {', '.join(places)})")
 
 
-def _summaries(sites: DataFrame, level: int) -> DataFrame:
+def _first(rows: DataFrame, count: int, group: Sequence[str], *order: Column | str) -> DataFrame:
+    """The first ``count`` rows of each group, to which every task reduces before the shuffle."""
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
+
+
+def _summaries(sites: DataFrame, level: int, within: Sequence[str]) -> DataFrame:
     """For each occupied cube: its number of sites, their bounding box and one of them."""
-    cubes = sites.groupBy(_cube(level - 1).alias("parent"), _cube(level).alias("cube")).agg(
+    return sites.groupBy(*within, _cube(level - 1).alias("parent"), _cube(level).alias("cube")).agg(
         F.count("*").alias("site_count"),
         *(F.expr(f"{edge}({axis}) AS {edge}_{axis}") for axis in _AXES for edge in ("min", "max")),
         F.min(F.struct(*_AXES)).alias("witness"),
     )
-    # The first level has at most 8 * 8 * 8 cubes, whatever the data.
-    return F.broadcast(cubes) if level == 1 else cubes
 
 
-def _descend(frontier: DataFrame, sites: DataFrame, level: int) -> DataFrame:
-    """Replace each place's cubes by those of their parts that may hold its nearest site."""
-    to_box = " + ".join(f"pow(greatest(min_{a} - {a}, {a} - max_{a}, 0D), 2)" for a in _AXES)
-    to_witness = " + ".join(f"pow({axis} - witness.{axis}, 2)" for axis in _AXES)
-    within_reach = f"at_least <= reach + {_SLACK!r}D"
-    parts = (
-        frontier.withColumnRenamed("cube", "parent")
-        .join(_summaries(sites, level), "parent")
-        .selectExpr(
-            "lat",
-            "lon",
-            *_AXES,
-            "cube",
-            f"site_count <= {_LEAF_SITES} OR {level == _LAST_LEVEL} AS is_leaf",
-            f"sqrt({to_box}) AS at_least",
-            f"least(reach, sqrt({to_witness})) AS reach",
-        )
-        .where(within_reach)
-    )
-    best = F.min("reach").over(Window.partitionBy("lat", "lon"))
-    return parts.withColumn("reach", best).where(within_reach).drop("at_least")
+def _descend(
+    frontier: DataFrame, sites: DataFrame, level: int, count: int, within: Sequence[str]
+) -> DataFrame:
+    """Replace each place's cubes by those of their parts that may hold one of its nearest sites."""
 
+    def chord(along_axis: str) -> str:
+        return f"sqrt({' + '.join(f'pow({along_axis.format(a=axis)}, 2)' for axis in _AXES)})"
 
-def nearest_sites(places: DataFrame, sites: DataFrame, site_id: str) -> DataFrame:
-    """For each distinct ``lat`` and ``lon`` of ``places``: the nearest site and ``distance_km``.
+    frontier, cubes = frontier.withColumnRenamed("cube", "parent"), _summaries(sites, level, within)
+    if level == 1 and not within:
+        # At most 8 * 8 * 8 cubes, whatever the data.
+        met = frontier.join(F.broadcast(cubes), "parent")
+    else:
+        met = salted_join(frontier, cubes, [*within, "parent"], "x")
 
-    A tie goes to the smallest ``site_id``. There are no rows if there are no sites.
+    # Enough sites lie within the far corner of a full cube, and within the count-th witness.
+    far_corner = chord("greatest(max_{a} - {a}, {a} - min_{a})")
+    within_reach = f"at_least <= reach + {_SLACK!r}D"
+    parts = met.selectExpr(
+        *within,
+        "lat",
+        "lon",
+        *_AXES,
+        "cube",
+        f"site_count <= {_LEAF_SITES} OR {level == _LAST_LEVEL} AS is_leaf",
+        f"{chord('greatest(min_{a} - {a}, {a} - max_{a}, 0D)')} AS at_least",
+        f"{chord('{a} - witness.{a}')} AS to_witness",
+        f"least(reach, IF(site_count >= {count}, {far_corner}, NULL)) AS reach",
+    ).where(within_reach)
+    place = Window.partitionBy(*within, "lat", "lon").orderBy("to_witness")
+    place = place.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    best = F.least(F.min("reach").over(place), F.nth_value("to_witness", count).over(place))
+    return parts.withColumn("reach", best).where(within_reach).drop("at_least", "to_witness")
+
+
+def nearest_sites(
+    places: DataFrame,
+    sites: DataFrame,
+    site_id: str,
+    count: int = 1,
+    max_km: float = math.inf,
+    within: Sequence[str] = (),
+) -> DataFrame:
+    """For each distinct ``lat`` and ``lon`` of ``places``: its ``count`` nearest sites.
+
+    A row has the place, the site's other columns and ``distance_km``. Only sites at most ``max_km``
+    away that equal the place in the columns ``within`` count, so a place may have fewer rows or
+    none. Ties go to the smallest ``site_id``.
     """
-    spots = sites.groupBy("lat", "lon").agg(F.min(site_id).alias(site_id))
-    spots = checkpointed(_with_unit_vector(spots))
-    frontier = _with_unit_vector(places.select("lat", "lon").distinct()).withColumns(
-        {"cube": _cube(0), "reach": F.lit(2.0)}
+    place = [*within, "lat", "lon"]
+    described = [name for name in sites.columns if name not in place]
+    spots = checkpointed(_with_unit_vector(_first(sites, count, place, site_id)))
+    # A chord is never longer than its arc or than the diameter.
+    frontier = _with_unit_vector(places.select(*place).distinct()).withColumns(
+        {"cube": _cube(0), "reach": F.lit(min(max_km / EARTH_RADIUS_KM, 2.0))}
     )
     leaves = []
     for level in range(1, _LAST_LEVEL + 1):
-        candidates = checkpointed(_descend(frontier, spots, level))
-        leaves.append(candidates.where("is_leaf").select("lat", "lon", "cube"))
+        candidates = checkpointed(_descend(frontier, spots, level, count, within))
+        leaves.append(candidates.where("is_leaf").select(*place, "x", "cube"))
         frontier = candidates.where("NOT is_leaf").drop("is_leaf")
         if frontier.isEmpty():
             break
 
-    cubes = F.array(*(_cube(level + 1) for level in range(len(leaves))))
-    members = spots.select(F.explode(cubes), site_id, "lat", "lon").toDF(
-        "cube", site_id, "site_lat", "site_lon"
-    )
-    rank = F.struct(F.round("distance_km", TIE_DECIMALS), site_id, "distance_km")
-    return (
-        reduce(DataFrame.union, leaves)
-        .join(members, "cube")
-        .withColumn("distance_km", great_circle_km("lat", "lon", "site_lat", "site_lon"))
-        .groupBy("lat", "lon")
-        .agg(F.min(rank).alias("best"))
-        .select("lat", "lon", f"best.{site_id}", "best.distance_km")
-    )
+    cubes = F.explode(F.array(*(_cube(level + 1) for level in range(len(leaves))))).alias("cube")
+    members = spots.select(*place, *described, cubes)
+    members = members.withColumnsRenamed({"lat": "site_lat", "lon": "site_lon"})
+    met = salted_join(reduce(DataFrame.union, leaves), members, [*within, "cube"], "x")
+    distance = great_circle_km("lat", "lon", "site_lat", "site_lon")
+    pairs = met.select(*place, *described, distance.alias("distance_km"))
+    rounded = F.round("distance_km", TIE_DECIMALS)
+    return _first(pairs.where(rounded <= max_km), count, place, rounded, site_id)
