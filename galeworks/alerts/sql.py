@@ -38,11 +38,11 @@ _READINGS = readings(_CITY_KEY, "city")
 
 ENRICHED_ALERTS = f"SELECT seq, {enriched(AS_OF)} FROM alert_records r"
 
-_WALL_CLOCK = f"IF({instant('r.{0}')} IS NULL, NULL, try_cast(r.{{0}}[:19] AS TIMESTAMP))"
+WALL_CLOCK = f"IF({instant('r.{0}')} IS NULL, NULL, try_cast(r.{{0}}[:19] AS TIMESTAMP))"
 WALL_CLOCK_ALERTS = f"""
 SELECT w.seq, w.alert_id, w.city, w.sent, w.effective, w.expires, w.is_active,
        w.alert_duration_hours, w.is_active IS DISTINCT FROM e.is_active AS status_differs
-FROM (SELECT seq, {enriched(AS_OF, _WALL_CLOCK)} FROM alert_records r WHERE {SERIOUS}) w
+FROM (SELECT seq, {enriched(AS_OF, WALL_CLOCK)} FROM alert_records r WHERE {SERIOUS}) w
 JOIN (SELECT DISTINCT seq, is_active FROM ({ENRICHED_ALERTS})) e USING (seq)
 """
 

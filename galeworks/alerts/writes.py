@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from galeworks.alerts.enrichment import enrich_alerts
 from galeworks.changes.capture import row_changes
 from galeworks.functions.severity import is_serious
-from galeworks.functions.times import slot_start
+from galeworks.functions.times import instant, slot_start, wall_clock_as_utc
 from galeworks.operators.ordered import MAX, MIN, KeyOrder, overall, previous
 from galeworks.operators.ranking import latest
+from galeworks.operators.skew import salted_join
 from galeworks.schemas import ALERT_KEY, ARRIVAL_ORDER, STORED_ALERT
 from galeworks.session import cached
 from galeworks.sources.batches import Batch
@@ -23,20 +25,36 @@ from galeworks.sources.tables import DELETED, NOT_DELETED, ParquetTable
 Capture = Callable[[DataFrame, str, Sequence[str]], None]
 
 
+@dataclass(frozen=True)
+class Timekeeping:
+    """How the alert job reads times.
+
+    Attributes:
+        clock: When an alert is judged active and inserted; by default when its message arrived.
+        drop_offsets: Keep the wall clock of an alert's times and take it for UTC, to continue a
+            table that was stored that way.
+    """
+
+    clock: Column | None = None
+    drop_offsets: bool = False
+
+
 def validate_alerts(alerts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The serious raw alerts that the table can store, and those it cannot, with ``reasons``."""
     return ALERTS.validate(alerts.where(is_serious()), {"alert_id": "id"})
 
 
-def as_writes(alerts: DataFrame) -> DataFrame:
-    """Raw alerts with an arrival position as table rows, each as of its own arrival."""
-    return enrich_alerts(alerts, F.col("arrival_ts"), ARRIVAL_ORDER).withColumns(
+def as_writes(alerts: DataFrame, drop_offsets: bool = False) -> DataFrame:
+    """Raw alerts with an arrival position as table rows, each as of its own ``written_at``."""
+    parse = wall_clock_as_utc if drop_offsets else instant
+    rows = enrich_alerts(alerts, F.col("written_at"), [*ARRIVAL_ORDER, "written_at"], parse)
+    return rows.withColumns(
         {
-            "insert_time": slot_start("arrival_ts", 1),
+            "insert_time": slot_start("written_at", 1),
             "first_arrival": F.col("arrival_ts"),
             DELETED: F.lit(False),
         }
-    )
+    ).drop("written_at")
 
 
 def _insertion() -> Column:
@@ -81,6 +99,15 @@ def changes_of_writes(stored: DataFrame, writes: DataFrame) -> DataFrame:
     return row_changes(fresh.withColumns(stamped).select(*ALERT_KEY, *ARRIVAL_ORDER, *stamped))
 
 
+def overtaken_writes(stored: DataFrame, writes: DataFrame) -> DataFrame:
+    """The ``writes`` that come after a later one was stored, with that as their ``reasons``."""
+    position = F.struct(*ARRIVAL_ORDER)
+    reached = stored.select(*ALERT_KEY, position.alias("stored_at"))
+    compared = salted_join(writes, reached, ALERT_KEY, "msg_offset")
+    late = compared.where(position <= F.col("stored_at"))
+    return late.select(*ARRIVAL_ORDER, *STORED_ALERT.names, F.lit(["overtaken"]).alias("reasons"))
+
+
 def apply_writes(
     table: ParquetTable, writes: DataFrame, batch: Batch, capture: Capture | None = None
 ) -> None:
@@ -88,12 +115,15 @@ def apply_writes(
 
     ``capture`` is given every row change before the table commits it, so that the two agree after
     a stop at any point. An insert_time that was captured stands, even if an earlier write follows.
+    Such a write is too late to be published, and is kept with the table's rejects.
     """
     stored = table.matching(writes.select(*ALERT_KEY).distinct())
     if capture is None:
         table.upsert(net_writes(stored.unionByName(writes)), batch)
         return
     with cached(stored.withColumn("first_arrival", F.lit(None).cast("timestamp"))) as settled:
+        if table.has_batches():
+            table.reject(overtaken_writes(settled, writes), f"{batch.label}-late")
         with cached(changes_of_writes(settled, writes)) as changes:
             capture(changes, batch.label, ARRIVAL_ORDER)
         table.upsert(net_writes(settled.unionByName(writes)), batch)

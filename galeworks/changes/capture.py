@@ -37,7 +37,10 @@ def upsert_changes(upserts: DataFrame, keys: Sequence[str], order: Sequence[str]
     """
     row = F.struct(*(name for name in upserts.columns if name not in order))
     in_order = KeyOrder.measured(upserts, keys, order)
-    steps = in_order.without_copies(upserts).select(*keys, *order, row.alias("row_after"))
+    # A copy changes nothing, but the copies of a hot row could not be sliced apart.
+    if in_order.slices is not None:
+        upserts = in_order.without_copies(upserts)
+    steps = upserts.select(*keys, *order, row.alias("row_after"))
     return row_changes(in_order.scan(steps, row_before=previous("row_after")))
 
 

@@ -8,17 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galeworks.functions.times import slot_start
-from galeworks.schemas import LOG_ENTRY
+from galeworks.schemas import LOG_ENTRY, STRING, record
 from galeworks.sources.batches import BatchFolder
 
 
 class Journal(BatchFolder):
-    """A folder of :data:`galeworks.schemas.LOG_ENTRY` rows, whose positions rise with gaps."""
+    """A folder of :data:`galeworks.schemas.LOG_ENTRY` rows, whose positions rise with gaps.
+
+    Each has an ``origin``: ``job`` for this installation's writes, ``other`` for those it found.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, LOG_ENTRY, counter="log_pos")
+        super().__init__(spark, path, record(LOG_ENTRY, origin=STRING), counter="log_pos")
 
-    def record(self, changes: DataFrame, label: str, order: Sequence[str] = ()) -> None:
+    def record(
+        self, changes: DataFrame, label: str, order: Sequence[str] = (), origin: str = "job"
+    ) -> None:
         """Log one batch of changes, once per label, at positions that follow ``order``."""
         if order:
             changes = changes.orderBy(*order)
@@ -26,9 +31,10 @@ class Journal(BatchFolder):
             {
                 "log_pos": F.monotonically_increasing_id(),
                 "committed_at": slot_start(F.current_timestamp(), 1),
+                "origin": F.lit(origin),
             }
         )
-        self.append(entries.select(*LOG_ENTRY.names), label)
+        self.append(entries.select(*self.schema.names), label)
 
     def snapshot_of(self, table: DataFrame) -> DataFrame:
         """``table`` as a dump that includes everything logged so far."""

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galeworks.changes.envelopes import encode_changes
-from galeworks.schemas import INT, LONG, record
+from galeworks.schemas import INT, LONG, STRING, record
 from galeworks.sources.topics import Topic
 
-# Where in the log a message comes from, for a folder topic to keep beside it.
-LOG_HEADERS = record(log_pos=LONG, step=INT)
+# Travels beside each message: its place in the log, by which a consumer can tell one that is stale,
+# and who made the change.
+LOG_HEADERS = record(log_pos=LONG, step=INT, origin=STRING)
 
 
 @dataclass(frozen=True)

@@ -13,6 +13,7 @@ from pathlib import PurePosixPath
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from galeworks.catalog import all_queries
+from galeworks.changes.outside import MirrorWatch
 from galeworks.functions.times import moment
 from galeworks.ingest import polling
 from galeworks.operators.ranking import preview
@@ -20,8 +21,7 @@ from galeworks.plans import maintenance
 from galeworks.plans.stack import Settings, Stack
 from galeworks.schemas import ARRIVAL_ORDER
 from galeworks.session import build_session
-from galeworks.sources.database import ALERT_DELIVERY
-from galeworks.sources.datasets import read_dataset, read_locations
+from galeworks.sources.datasets import BatchLimit, read_dataset, read_locations
 from galeworks.sources.service import Service
 from galeworks.sources.specs import ALERTS, AVERAGES
 from galeworks.sources.topics import ALERT_TOPIC, CHANGELOG_TOPIC, OBSERVATION_TOPIC
@@ -29,6 +29,7 @@ from galeworks.streaming.runner import finish
 
 # Credentials come from the environment, so that they show in no process list.
 _CREDENTIALS = {"user": "GALEWORKS_DB_USER", "password": "GALEWORKS_DB_PASSWORD"}
+_KAFKA_CREDENTIALS = {"sasl.jaas.config": "GALEWORKS_KAFKA_JAAS"}
 _POLLS = {
     "stations": polling.discover_stations,
     "observations": polling.poll_observations,
@@ -49,17 +50,20 @@ def _cities(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return read_locations(spark, args.cities, PurePosixPath(args.cities).suffix.lstrip("."))
 
 
-def _stack(spark: SparkSession, args: argparse.Namespace) -> Stack:
-    given = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
+def _from_environment(variables: dict[str, str]) -> dict[str, str]:
+    return {key: os.environ[name] for key, name in variables.items() if name in os.environ}
+
+
+def _stack(spark: SparkSession, args: argparse.Namespace, **running: object) -> Stack:
+    client = dict(setting.split("=", 1) for setting in args.kafka_setting)
     settings = Settings(
-        live=args.live,
-        files_per_batch=args.files_per_batch,
         window=args.window,
-        wall_clock=args.wall_clock,
         split_updates=not args.full_updates,
         kafka_servers=args.kafka,
+        kafka_client=client | _from_environment(_KAFKA_CREDENTIALS),
         database_url=args.database_url,
-        database_properties=given,
+        database_properties=_from_environment(_CREDENTIALS),
+        **running,
     )
     return Stack(spark, args.home, settings)
 
@@ -74,7 +78,20 @@ def _poll(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    stack, cities = _stack(spark, args), partial(_cities, spark, args)
+    if args.capture_interval is not None and not args.database_url:
+        raise SystemExit("--capture-interval needs --database-url")
+    stack = _stack(
+        spark,
+        args,
+        live=args.live,
+        batch_limit=BatchLimit(args.bytes_per_batch, args.files_per_batch, args.messages_per_batch),
+        reorder_delay=args.reorder_delay,
+        wall_clock=args.wall_clock,
+        alert_wall_clock=args.alert_wall_clock,
+        drop_offsets=args.drop_offsets,
+        capture_interval=args.capture_interval,
+    )
+    cities = partial(_cities, spark, args)
     if args.job == "all":
         stack.run(cities(), args.data)
         stack.output_counts().show(truncate=False)
@@ -108,12 +125,10 @@ def _sweep(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _capture(spark: SparkSession, args: argparse.Namespace) -> None:
-    stack = _stack(spark, args)
-    database = stack.database(ALERTS, ALERT_DELIVERY)
-    if database is None:
+    if not args.database_url:
         raise SystemExit("capture needs --database-url")
-    table, journal = stack.alerts, stack.journal
-    maintenance.capture_outside_changes(database.read(), table, journal)
+    stack = _stack(spark, args)
+    MirrorWatch(stack.alerts, stack.journal, interval=0).poll()
 
 
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -155,14 +170,34 @@ def _option_groups() -> dict[str, argparse.ArgumentParser]:
     stack("--window", default="1 day", help="the length of the averages' windows")
     stack("--full-updates", action="store_true", help="publish an update as one message")
     stack("--kafka", metavar="SERVERS", help="keep the topics on these Kafka brokers")
+    stack(
+        "--kafka-setting",
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a client setting such as acks=all; may be repeated",
+    )
     stack("--database-url", metavar="URL", help="also deliver both tables to this JDBC database")
-    groups["stack"].set_defaults(live=False, wall_clock=False, files_per_batch=None)
     groups["clock"].add_argument("--as-of", help="an ISO time with its zone (default: now)")
     groups["display"].add_argument("--rows", type=int, default=10, help="rows to print")
     groups["display"].add_argument("--width", type=int, default=40, help="per cell; 0 for all")
     return groups
 
 
+def _add_run_options(run: argparse.ArgumentParser) -> None:
+    limit = partial(run.add_argument, type=int, metavar="N")
+    limit("--bytes-per-batch", default=BatchLimit.size, help="of a backlog in folders")
+    limit("--files-per-batch", help="instead of --bytes-per-batch")
+    limit("--messages-per-batch", default=BatchLimit.messages, help="of a backlog on Kafka")
+    seconds = partial(run.add_argument, type=int, metavar="SECONDS")
+    seconds("--reorder-delay", default=0, help="when live, wait for messages that are out of order")
+    seconds("--capture-interval", help="publish other writers' changes to the database's alerts")
+    flag = partial(run.add_argument, action="store_true")
+    flag("--wall-clock", help="average by processing time")
+    flag("--alert-wall-clock", help="judge alerts active by processing time")
+    flag("--drop-offsets", help="store the wall clocks of an alert's times")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="galeworks", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -182,8 +217,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", "run the stream jobs", "data", "cities", "stack")
     run.add_argument("job", choices=_JOBS, nargs="?", default="all", help="all: the first five")
     run.add_argument("--live", action="store_true", help="keep running when the input is used up")
-    run.add_argument("--files-per-batch", type=int, help="ingest a backlog in smaller batches")
-    run.add_argument("--wall-clock", action="store_true", help="average by processing time")
+    _add_run_options(run)
 
     backfill = command("backfill", "merge an archive into a table", "data", "stack", "clock")
     backfill.add_argument("table", choices=("averages", "alerts"))

@@ -9,21 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from galeworks.alerts.writes import Capture, apply_writes, as_writes, validate_alerts
-from galeworks.changes.capture import diff_versions, row_changes
+from galeworks.alerts.writes import Capture, as_writes, validate_alerts
+from galeworks.changes.capture import row_changes
 from galeworks.changes.journal import Journal
-from galeworks.changes.log import ROW_AFTER
+from galeworks.changes.outside import as_table_rows
 from galeworks.observations.averages import window_averages, with_city
 from galeworks.operators.ranking import latest
-from galeworks.schemas import ALERT_KEY
+from galeworks.schemas import ALERT_KEY, ARRIVAL_ORDER, STORED_ALERT
 from galeworks.session import cached
-from galeworks.sources.batches import Batch
-from galeworks.sources.tables import DELETED, ParquetTable
-
-
-def _next_run(table: ParquetTable, job: str) -> Batch:
-    """Names a run of ``job``, which it shares only with failed attempts at the same commit."""
-    return Batch(job, table.version + 1)
+from galeworks.sources.tables import NOT_DELETED, ParquetTable
 
 
 def backfill_averages(
@@ -38,7 +32,7 @@ def backfill_averages(
     stored = table.read()
     with cached(window_averages(with_city(observations), length)) as groups:
         accepted, rejected = table.spec.validate(groups)
-        table.reject(rejected, _next_run(table, "backfill").label)
+        table.reject(rejected, table.next_run("backfill").label)
         table.upsert(table.with_bookkeeping(accepted))
     fresh = table.last_written()
     replaced = stored.selectExpr(*keys, "'replaced' AS outcome")
@@ -50,38 +44,57 @@ def backfill_averages(
 def backfill_alerts(
     records: DataFrame, table: ParquetTable, now: Column, capture: Capture | None = None
 ) -> None:
-    """Write the last storable record of every archived alert as if it arrived at ``now``."""
-    run = _next_run(table, "backfill")
-    accepted, rejected = validate_alerts(records)
-    table.reject(rejected, run.label)
-    position = {"arrival_ts": now, "msg_partition": F.expr("0L"), "msg_offset": F.col("seq")}
-    with cached(as_writes(latest(accepted, ["id"], ["seq"]).withColumns(position))) as writes:
-        apply_writes(table, writes, run, capture)
-
-
-def _log_and_apply(changes: DataFrame, table: ParquetTable, journal: Journal, job: str) -> None:
-    """Log ``changes``, then apply what was logged, so that a rerun finishes a stopped run."""
-    label = _next_run(table, job).label
-    journal.record(changes, label)
-    rows = journal.read(label).selectExpr(*ROW_AFTER, f"op = 'd' AS {DELETED}")
-    table.upsert(table.with_bookkeeping(rows))
-
+    """Let the last storable record of every archived alert replace its row, as of ``now``.
 
-def sweep_alerts(table: ParquetTable, journal: Journal, as_of: Column) -> DataFrame:
-    """Delete expired alerts and refresh ``is_active``, which only a new message would update.
-
-    The deletes and updates are logged in ``journal``. Returns what became of each alert.
+    The row's arrival position becomes the later of its own and the record's. So the alert job
+    still applies the messages that arrived after both, even if that was before ``now``.
     """
-    stored = table.read()
+    run = table.next_run("backfill")
+    accepted, rejected = validate_alerts(records)
+    table.reject(rejected, run.label)
+    unplaced = dict.fromkeys(("msg_partition", "msg_offset"), F.lit(None).cast("long"))
+    last = latest(accepted, ["id"], ["seq"]).withColumns({"written_at": now, **unplaced})
+    row, position = F.struct(*STORED_ALERT.names), F.struct(*ARRIVAL_ORDER)
+    writes = as_writes(last).select(*ALERT_KEY, row.alias("new"), position.alias("at"))
+    with cached(writes):
+        stored = table.matching(writes.select(*ALERT_KEY)).select(
+            *ALERT_KEY,
+            F.when(F.expr(NOT_DELETED), row).alias("row_before"),
+            position.alias("was_at"),
+        )
+        inserted = F.coalesce("row_before", "new")["insert_time"]
+        images = writes.join(stored, list(ALERT_KEY), "left").select(
+            *ALERT_KEY,
+            "row_before",
+            F.col("new").withField("insert_time", inserted).alias("row_after"),
+            F.greatest("at", "was_at").alias("at"),
+        )
+        if capture:
+            capture(row_changes(images), run.label, ALERT_KEY)
+        table.upsert(images.select("row_after.*", "at.*"), run)
+
+
+def swept_images(stored: DataFrame, as_of: Column) -> DataFrame:
+    """Each alert's ``row_before`` and, unless it has expired, a refreshed ``row_after``."""
     lasting = F.isnull("expires") | (F.col("expires") > as_of)
     begun = F.isnull("effective") | (F.col("effective") <= as_of)
     row = F.struct(*stored.columns)
-    images = stored.select(
+    return stored.select(
         *ALERT_KEY,
         row.alias("row_before"),
         F.when(lasting, row.withField("is_active", begun)).alias("row_after"),
     )
-    _log_and_apply(row_changes(images), table, journal, "sweep")
+
+
+def sweep_alerts(table: ParquetTable, journal: Journal, as_of: Column) -> DataFrame:
+    """Delete expired alerts and refresh ``is_active``, which only a new message would update.
+
+    The deletes and updates are logged in ``journal``. Returns what became of each alert.
+    """
+    images, run = swept_images(table.read(), as_of), table.next_run("sweep")
+    journal.record(row_changes(images), run.label)
+    # Applying what was logged lets a rerun finish a stopped run.
+    table.upsert(table.with_bookkeeping(as_table_rows(journal.read(run.label))), run)
     return images.selectExpr(
         *ALERT_KEY,
         """CASE WHEN row_after IS NULL THEN 'deleted'
@@ -91,12 +104,3 @@ def sweep_alerts(table: ParquetTable, journal: Journal, as_of: Column) -> DataFr
         "row_after.is_active",
         "row_before.expires",
     )
-
-
-def capture_outside_changes(current: DataFrame, table: ParquetTable, journal: Journal) -> None:
-    """Make ``table`` equal to ``current`` and log the difference in ``journal``.
-
-    Given a fresh read of the database, this catches the edits and deletes of other writers. It
-    sees only their net effect since the last call.
-    """
-    _log_and_apply(diff_versions(table.read(), current, ALERT_KEY), table, journal, "capture")

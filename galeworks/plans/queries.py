@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from galeworks.alerts.queries import DEFAULT_AS_OF
 from galeworks.changes.envelopes import number_messages, published_rows
 from galeworks.changes.journal import Journal
-from galeworks.changes.publishing import Changelog
+from galeworks.changes.outside import capture_outside_changes
+from galeworks.changes.publishing import LOG_HEADERS, Changelog
 from galeworks.functions.times import moment
 from galeworks.ingest.decoding import decode_alerts, decode_observations
 from galeworks.plans import maintenance
@@ -108,8 +109,8 @@ def polled_table_changelog_job(
     earlier, later = read_datasets(spark, data_dir, "alert_snapshot", "stored_alerts")
     table = ParquetTable(spark, out, ALERTS).create(earlier)
     journal = Journal(spark, f"{out}/journal")
-    topic = FolderTopic(spark, out, CHANGELOG_TOPIC)
+    topic = FolderTopic(spark, out, CHANGELOG_TOPIC, LOG_HEADERS)
     snapshot = journal.snapshot_of(table.read())
-    maintenance.capture_outside_changes(later, table, journal)
+    capture_outside_changes(later, table, journal)
     finish(publish_changelog(snapshot, journal.stream(), Changelog(topic), f"{out}/progress"))
     return published_rows(number_messages(topic.read()), "change_no")

@@ -13,15 +13,19 @@ from dataclasses import dataclass, field
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from galeworks.alerts.writes import Timekeeping
 from galeworks.changes.journal import Journal
-from galeworks.ingest.decoding import decode_alerts, decode_observations
+from galeworks.changes.outside import MirrorWatch
+from galeworks.changes.publishing import LOG_HEADERS, Changelog
 from galeworks.ingest.stations import STATION_MAP, save_station_map
 from galeworks.sources.database import ALERT_DELIVERY, AVERAGES_DELIVERY, DatabaseTable, Delivery
-from galeworks.sources.datasets import read_dataset, stream_dataset
+from galeworks.sources.datasets import DEFAULT_LIMIT, BatchLimit, read_dataset, stream_dataset
 from galeworks.sources.specs import ALERTS, AVERAGES, TableSpec
-from galeworks.sources.tables import ParquetTable
+from galeworks.sources.tables import Mirror, ParquetTable
 from galeworks.sources.topics import (
     ALERT_TOPIC,
     CHANGELOG_TOPIC,
@@ -31,11 +35,11 @@ from galeworks.sources.topics import (
     Topic,
 )
 from galeworks.streaming.alerts import store_alerts
-from galeworks.streaming.archives import archive_messages
+from galeworks.streaming.archives import Archive, archive_messages
 from galeworks.streaming.averages import average_messages, average_on_wall_clock
-from galeworks.streaming.changelog import Changelog, publish_changelog, publish_snapshot
+from galeworks.streaming.changelog import publish_changelog, publish_snapshot
 from galeworks.streaming.ingest import publish_alerts, publish_observations
-from galeworks.streaming.runner import finish
+from galeworks.streaming.runner import Job, finish, stop
 
 OUTPUTS = (OBSERVATION_TOPIC, ALERT_TOPIC, CHANGELOG_TOPIC, AVERAGES.name, ALERTS.name)
 
@@ -46,32 +50,52 @@ class Settings:
 
     Attributes:
         live: Keep running, rather than stop when the input is used up.
-        files_per_batch: Ingest a backlog of responses in batches of this many files.
+        batch_limit: How much of a backlog each job takes at once.
+        reorder_delay: For how many seconds of newer input a live job that needs order holds rows.
         window: The length of the averages' windows.
         wall_clock: Place observations by when they are processed, not by when they arrived.
+        alert_wall_clock: Judge alerts active by when they are processed, in the same way.
+        drop_offsets: Store the wall clocks of an alert's times instead of their instants.
+        capture_interval: Look for other writers' changes to the alert table every so many seconds.
         split_updates: Publish an update as a delete and an insert, not as one message.
         kafka_servers: Use Kafka topics on these brokers instead of folders.
+        kafka_client: Their client settings, such as acks, retries, group.id and authentication.
         database_url: Also deliver both tables to this JDBC database.
         database_properties: Its connection properties, such as user and password.
     """
 
     live: bool = False
-    files_per_batch: int | None = None
+    batch_limit: BatchLimit = DEFAULT_LIMIT
+    reorder_delay: int = 0
     window: str = "1 day"
     wall_clock: bool = False
+    alert_wall_clock: bool = False
+    drop_offsets: bool = False
+    capture_interval: float | None = None
     split_updates: bool = True
     kafka_servers: str | None = None
+    kafka_client: Mapping[str, str] = field(default_factory=dict, repr=False)
     database_url: str | None = field(default=None, repr=False)
     database_properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
 
 class Stack:
-    """The installation in the folder ``home``. Topics and tables are made on first use."""
+    """The installation in the folder ``home``. Topics and tables are made on first use.
 
-    def __init__(self, spark: SparkSession, home: str, settings: Settings | None = None) -> None:
+    ``shared_alerts`` is an alert table that others also write to, in place of the database's.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        home: str,
+        settings: Settings | None = None,
+        shared_alerts: Mirror | None = None,
+    ) -> None:
         self.spark = spark
         self.home = home
         self.settings = settings or Settings()
+        self._shared_alerts = shared_alerts
 
     @cached_property
     def observation_topic(self) -> Topic:
@@ -86,7 +110,7 @@ class Stack:
     @cached_property
     def changelog(self) -> Changelog:
         """The alert table's published changes."""
-        return Changelog(self._topic(CHANGELOG_TOPIC), self.settings.split_updates)
+        return Changelog(self._topic(CHANGELOG_TOPIC, LOG_HEADERS), self.settings.split_updates)
 
     @cached_property
     def station_map(self) -> ParquetTable:
@@ -101,7 +125,7 @@ class Stack:
     @cached_property
     def alerts(self) -> ParquetTable:
         """The serious alerts."""
-        return self._table(ALERTS, self.database(ALERTS, ALERT_DELIVERY))
+        return self._table(ALERTS, self._shared_alerts or self.database(ALERTS, ALERT_DELIVERY))
 
     @cached_property
     def journal(self) -> Journal:
@@ -140,56 +164,57 @@ class Stack:
         """Keep the averages table current from the observation topic."""
         job = average_on_wall_clock if self.settings.wall_clock else average_messages
         return job(
-            self.observation_topic.stream(),
+            self.observation_topic.stream(self.settings.batch_limit),
             self.averages,
             self._progress("averages"),
             self.settings.window,
             self.settings.live,
         )
 
-    def start_alerts(self, log_changes: bool = True) -> StreamingQuery:
+    def start_alerts(self, log_changes: bool = True) -> Job:
         """Keep the alert table current from the alert topic, logging its changes in the journal."""
+        settings, interval = self.settings, self.settings.capture_interval
+        clock = F.current_timestamp() if settings.alert_wall_clock else None
         return store_alerts(
-            self.alert_topic.stream(),
+            self.alert_topic.stream(settings.batch_limit),
             self.alerts,
             self._progress("alerts"),
             self.journal.record if log_changes else None,
-            self.settings.live,
+            settings.live,
+            Timekeeping(clock, settings.drop_offsets),
+            settings.reorder_delay,
+            None if interval is None else MirrorWatch(self.alerts, self.journal, interval),
         )
 
-    def start_changelog(self) -> StreamingQuery:
+    def start_changelog(self) -> Job:
         """Publish the alert table as it is on the first start, and then what the journal logs."""
         return publish_changelog(
             self._snapshot,
-            self.journal.stream(),
+            self.journal.stream(self.settings.batch_limit),
             self.changelog,
             self._progress("changelog"),
             self.settings.live,
         )
 
-    def start_observation_archive(self, data_dir: str) -> StreamingQuery:
+    def start_observation_archive(self, data_dir: str) -> Job:
         """Keep the observation topic as the ``observations`` of ``data_dir``."""
-        decoded = decode_observations(self.observation_topic.stream())
-        progress = self._progress("observation_archive")
-        return archive_messages(decoded, data_dir, "observations", progress, self.settings.live)
+        return self._start_archive(self.observation_topic, data_dir, "observations")
 
-    def start_alert_archive(self, data_dir: str) -> StreamingQuery:
+    def start_alert_archive(self, data_dir: str) -> Job:
         """Keep the alert topic as the ``alert_records`` of ``data_dir``."""
-        decoded = decode_alerts(self.alert_topic.stream())
-        progress = self._progress("alert_archive")
-        return archive_messages(decoded, data_dir, "alert_records", progress, self.settings.live)
+        return self._start_archive(self.alert_topic, data_dir, "alert_records")
 
     def run(self, locations: DataFrame, data_dir: str) -> None:
         """Run the five main jobs: for good if live, else each after those that feed it."""
-        started: list[StreamingQuery] = []
+        started: list[StreamingQuery | Job] = []
 
-        def track(query: StreamingQuery) -> StreamingQuery:
-            started.append(query)
-            return query
+        def track(job: StreamingQuery | Job) -> StreamingQuery | Job:
+            started.append(job)
+            return job
 
-        def catch_up(query: StreamingQuery) -> None:
+        def catch_up(job: StreamingQuery | Job) -> None:
             if not self.settings.live:
-                finish(query)
+                finish(job)
 
         try:
             observation_ingest = track(self.start_observation_ingest(locations, data_dir))
@@ -201,8 +226,7 @@ class Stack:
             track(self.start_changelog())
             finish(*started)
         finally:
-            for query in started:
-                query.stop()
+            stop(*started)
 
     def read_output(self, name: str) -> DataFrame:
         """What one of :data:`OUTPUTS` holds."""
@@ -232,17 +256,24 @@ class Stack:
         return self._journal.snapshot_of(self.alerts.read())
 
     def _landed(self, data_dir: str, dataset: str) -> DataFrame:
-        return stream_dataset(self.spark, data_dir, dataset, self.settings.files_per_batch)
+        return stream_dataset(self.spark, data_dir, dataset, self.settings.batch_limit)
+
+    def _start_archive(self, topic: Topic, data_dir: str, dataset: str) -> Job:
+        return archive_messages(
+            topic.stream(self.settings.batch_limit),
+            Archive(self.spark, data_dir, dataset),
+            self._progress(f"{dataset}_archive"),
+            self.settings.live,
+            self.settings.reorder_delay,
+        )
 
-    def _topic(self, name: str) -> Topic:
-        if self.settings.kafka_servers:
-            return KafkaTopic(self.spark, self.settings.kafka_servers, name)
-        return FolderTopic(self.spark, f"{self.home}/topics", name)
+    def _topic(self, name: str, headers: StructType | None = None) -> Topic:
+        if servers := self.settings.kafka_servers:
+            return KafkaTopic(self.spark, servers, name, self.settings.kafka_client, headers)
+        return FolderTopic(self.spark, f"{self.home}/topics", name, headers)
 
-    def _table(self, spec: TableSpec, mirror: DatabaseTable | None) -> ParquetTable:
-        """A new table starts with the rows that the database already holds."""
-        table = ParquetTable(self.spark, f"{self.home}/tables", spec, mirror)
-        return table.create(mirror.create().read() if mirror and table.version == 0 else None)
+    def _table(self, spec: TableSpec, mirror: Mirror | None) -> ParquetTable:
+        return ParquetTable(self.spark, f"{self.home}/tables", spec, mirror).create()
 
     def _progress(self, job: str) -> str:
         return f"{self.home}/progress/{job}"

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from galeworks.sources.datasets import read_parquet, stream_parquet
+from galeworks.sources.datasets import DEFAULT_LIMIT, BatchLimit, read_parquet, stream_parquet
 from galeworks.sources.files import Folder, staging_name
 
+_STARTS = "_starts.json"
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -19,6 +22,12 @@ class Batch:
     stream: str
     number: int
 
+    @classmethod
+    def parse(cls, label: str) -> Batch:
+        """The batch that has this label."""
+        stream, _, number = label.rpartition("-")
+        return cls(stream, int(number))
+
     @property
     def label(self) -> str:
         """The batch's name in an output."""
@@ -50,7 +59,8 @@ class BatchFolder:
     or nothing. There is one writer at a time.
 
     ``counter`` names a column of positions, such as offsets. Each batch brings its own from 0 up,
-    and they are moved past those of all earlier batches.
+    and they are moved past those of all earlier batches. With ``counted_per``, a column with few
+    values such as the partition, each value counts on from its own last position.
     """
 
     def __init__(
@@ -60,11 +70,13 @@ class BatchFolder:
         schema: StructType,
         counter: str | None = None,
         compression: str = "snappy",
+        counted_per: str | None = None,
     ) -> None:
         self.spark = spark
         self.schema = schema
         self._folder = Folder(spark, path)
         self._counter = counter
+        self._counted_per = counted_per
         self._compression = compression
         self._known: dict[str, _Entry] = {}
         self._folder.create()
@@ -74,9 +86,13 @@ class BatchFolder:
         name = "" if label is None else self._entries()[label].name
         return read_parquet(self.spark, self._folder / name, self.schema)
 
-    def stream(self) -> DataFrame:
+    def stream(self, limit: BatchLimit = DEFAULT_LIMIT) -> DataFrame:
         """All rows as a stream, including those of batches to come."""
-        return stream_parquet(self.spark, self._folder.path, self.schema)
+        return stream_parquet(self.spark, self._folder.path, self.schema, limit)
+
+    def last_label(self) -> str | None:
+        """The label of the newest batch, if there is one."""
+        return self._newest().label if self._entries() else None
 
     def next_position(self) -> int:
         """A value above every ``counter`` value so far."""
@@ -90,14 +106,34 @@ class BatchFolder:
         """Add ``rows``, unless a batch with this label is there already."""
         if label in self._entries():
             return
-        entry = _Entry(self._newest().number + 1, self.next_position(), label)
+        starts = self._next_positions() if self._counted_per else {}
+        start = 0 if self._counted_per else self.next_position()
         if self._counter:
-            rows = rows.withColumn(self._counter, F.col(self._counter) + entry.start)
-        staged = staging_name()
+            rows = rows.withColumn(self._counter, F.col(self._counter) + start)
+        if starts:
+            own = F.from_json(F.lit(json.dumps(starts)), "map<string, bigint>")
+            shift = F.coalesce(own[F.col(self._counted_per).cast("string")], F.lit(0))
+            rows = rows.withColumn(self._counter, F.col(self._counter) + shift)
+
+        entry, staged = _Entry(self._newest().number + 1, start, label), staging_name()
         rows.write.parquet(self._folder / staged, compression=self._compression)
+        if self._counter:
+            self._folder.date_in_order(staged)
+        if starts:
+            self._folder.put_json(f"{staged}/{_STARTS}", starts)
         self._folder.reveal(staged, entry.name)
         self._known[label] = entry
 
+    def _next_positions(self) -> dict[str, int]:
+        """Where each value of ``counted_per`` goes on, from the newest batch and its own starts."""
+        if not self._entries():
+            return {}
+        newest = self._newest()
+        saved = f"{newest.name}/{_STARTS}"
+        starts = self._folder.read_json(saved) if self._folder.holds(saved) else {}
+        lasts = self.read(newest.label).groupBy(self._counted_per).max(self._counter).collect()
+        return starts | {str(value): last + 1 for value, last in lasts}
+
     def _newest(self) -> _Entry:
         return next(reversed(self._known.values()), _Entry(0, 0, ""))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -31,6 +33,36 @@ _LOCATION_OPTIONS = {
 }
 LOCATION_FORMATS = tuple(_LOCATION_OPTIONS)
 
+# Spark would skip any file that is a week older than the newest, such as a restored backlog.
+_ANY_AGE = "36500d"
+
+
+@dataclass(frozen=True)
+class BatchLimit:
+    """How much of a backlog one micro-batch takes. The rest follows in further batches.
+
+    Folders are limited by ``files`` if that is given, else by ``size`` in bytes; a batch has at
+    least one file. Kafka topics are limited by ``messages``.
+    """
+
+    size: int | None = 16 << 30
+    files: int | None = None
+    messages: int | None = 50_000_000
+
+    def for_files(self) -> dict[str, int]:
+        """The options of a file stream."""
+        if self.files:
+            return {"maxFilesPerTrigger": self.files}
+        return {"maxBytesPerTrigger": self.size} if self.size else {}
+
+    def for_kafka(self) -> dict[str, int]:
+        """The options of a Kafka stream."""
+        return {"maxOffsetsPerTrigger": self.messages} if self.messages else {}
+
+
+DEFAULT_LIMIT = BatchLimit()
+NO_LIMIT = BatchLimit(size=None, messages=None)
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet file, or all those below a folder."""
@@ -38,7 +70,7 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType, limit: BatchLimit = DEFAULT_LIMIT
 ) -> DataFrame:
     """The same as a stream, from the oldest file on and including those that appear later."""
     parent, _, name = path.rstrip("/").rpartition("/")
@@ -47,9 +79,7 @@ def stream_parquet(
         # The file source takes a folder or a pattern, but not the path of one file.
         path = folder / f"{{{name}}}"
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.options(maxFileAge=_ANY_AGE, **limit.for_files()).parquet(path)
 
 
 def written(rows: DataFrame, path: str, *divided_by: str) -> DataFrame:
@@ -74,10 +104,10 @@ def read_datasets(spark: SparkSession, data_dir: str, *names: str) -> list[DataF
 
 
 def stream_dataset(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, limit: BatchLimit = DEFAULT_LIMIT
 ) -> DataFrame:
     """One of :data:`DATASETS` as a stream."""
-    return stream_parquet(spark, dataset_path(data_dir, name), DATASETS[name], files_per_batch)
+    return stream_parquet(spark, dataset_path(data_dir, name), DATASETS[name], limit)
 
 
 def read_locations(spark: SparkSession, path: str, file_format: str) -> DataFrame:

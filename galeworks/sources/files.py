@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import posixpath
+import time
 import uuid
 from collections.abc import Callable
 from typing import Any
@@ -51,6 +52,12 @@ class Folder:
         """The bytes in all files under ``name``."""
         return self._system.getContentSummary(self._new_path(self / name)).getLength()
 
+    def date_in_order(self, subfolder: str) -> None:
+        """Give a folder's files times that rise with their names; streams go by these times."""
+        names = self.names(subfolder)
+        for millis, name in enumerate(names, time.time_ns() // 1_000_000 - len(names)):
+            self._system.setTimes(self._new_path(self / f"{subfolder}/{name}"), millis, -1)
+
     def reveal(self, staged: str, name: str) -> None:
         """Give finished output its final name in one step; fail if the name is taken."""
         if self.holds(name):
@@ -66,14 +73,18 @@ class Folder:
         finally:
             stream.close()
 
-    def write_json(self, name: str, value: Any) -> None:
-        """Write a new, small JSON file that readers see whole or not at all."""
-        staged = posixpath.join(posixpath.dirname(name), staging_name())
-        stream = self._system.create(self._new_path(self / staged), False)
+    def put_json(self, name: str, value: Any) -> None:
+        """Write a new, small JSON file in a place that nobody reads yet."""
+        stream = self._system.create(self._new_path(self / name), False)
         try:
             stream.write(bytearray(json.dumps(value).encode()))
         finally:
             stream.close()
+
+    def write_json(self, name: str, value: Any) -> None:
+        """Write a new, small JSON file that readers see whole or not at all."""
+        staged = posixpath.join(posixpath.dirname(name), staging_name())
+        self.put_json(staged, value)
         self.reveal(staged, name)
 
     def remember(self, name: str, compute: Callable[[], Any]) -> Any:

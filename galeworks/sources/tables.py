@@ -3,21 +3,24 @@
 A write never touches existing files. It adds a layer, a folder with the rows that changed, and then
 a small commit file that lists the layers in force. So a write costs as much as its own rows, and
 one that fails leaves the table as it was. Readers take each key from its newest layer.
+
+A large layer is divided into buckets by a hash of the key, so that looking up a few keys reads a
+few buckets, however large the table is.
 """
 
 from __future__ import annotations
 
 import uuid
 from dataclasses import asdict, dataclass, field
+from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galeworks.functions.times import DAY, time_slot, utc_day
 from galeworks.operators.ranking import latest
 from galeworks.schemas import BOOLEAN, STRING, TIMESTAMP, record
 from galeworks.sources.batches import Batch, BatchFolder
-from galeworks.sources.database import DatabaseTable
 from galeworks.sources.files import Folder
 from galeworks.sources.specs import TableSpec
 
@@ -27,6 +30,25 @@ DELETED = "is_deleted"
 NOT_DELETED = f"{DELETED} IS NOT TRUE"
 
 MAX_LAYERS = 16
+BUCKET_BYTES = 32 << 20
+# Bounds the bucket numbers that a lookup collects.
+MAX_BUCKETS = 1 << 16
+
+
+class Mirror(Protocol):
+    """A copy of a table that others read, and may also write to."""
+
+    def create(self) -> Mirror:
+        """Make the copy unless it exists."""
+
+    def read(self) -> DataFrame:
+        """All its rows."""
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Replace or add rows."""
+
+    def delete(self, rows: DataFrame) -> None:
+        """Remove the rows that have these keys."""
 
 
 @dataclass(frozen=True)
@@ -40,6 +62,15 @@ def _commit_name(version: int) -> str:
     return f"commits/{version:010d}.json"
 
 
+def _buckets_for(size: int) -> int:
+    """The power of two that gives buckets of one to two times :data:`BUCKET_BYTES`."""
+    return min(1 << (size // (2 * BUCKET_BYTES)).bit_length(), MAX_BUCKETS)
+
+
+def _buckets_of(layer: str) -> int:
+    return int(layer.rpartition("-")[2])
+
+
 class ParquetTable:
     """The table ``spec`` in the folder ``parent``. It has one writer at a time.
 
@@ -55,11 +86,12 @@ class ParquetTable:
     ) -> None:
         self.spark = spark
         self.spec = spec
-        self._mirror = mirror
+        self.mirror = mirror
         self._folder = Folder(spark, f"{parent}/{spec.name}")
         self._stored = record(spec.schema, spec.bookkeeping, **{DELETED: BOOLEAN})
         self._known = _Commit()
         self._dated = bool(spec.arranged_by) and spec.schema[spec.arranged_by].dataType == TIMESTAMP
+        self._hashed = bool(spec.keys) and not spec.arranged_by
 
     @property
     def version(self) -> int:
@@ -74,19 +106,32 @@ class ParquetTable:
         """Whether any batch of that stream was committed."""
         return stream in self._current().last_batches
 
+    def has_batches(self) -> bool:
+        """Whether any job has committed a batch, so that rows may have bookkeeping."""
+        return bool(self._current().last_batches)
+
     def has_applied(self, batch: Batch) -> bool:
         """Whether ``batch`` was committed."""
         return self._current().last_batches.get(batch.stream, -1) >= batch.number
 
+    def next_run(self, job: str) -> Batch:
+        """Names a run of a batch ``job``, which only failed attempts at the same commit share."""
+        return Batch(job, self.version + 1)
+
     def create(self, rows: DataFrame | None = None) -> ParquetTable:
-        """Make the table, empty or with ``rows``. An existing table is left as it is."""
-        if self._mirror:
-            self._mirror.create()
+        """Make the table with ``rows``, else with those of its mirror, else empty.
+
+        An existing table is left as it is.
+        """
+        if self.mirror:
+            self.mirror.create()
         if self.version == 0:
-            if rows is None:
-                self._commit(_Commit(version=1))
-            else:
+            if rows is not None:
                 self.upsert(rows)
+            elif self.mirror:
+                self.upsert(self.mirror.read(), mirrored=False)
+            else:
+                self._commit(_Commit(version=1))
         return self
 
     def read(self) -> DataFrame:
@@ -108,31 +153,39 @@ class ParquetTable:
 
         ``keys`` has all or some of the key columns. Only the matches are reconciled.
         """
-        matches = self._around(keys).join(keys, keys.columns, "left_semi")
+        matches = self._candidates(keys).join(keys, keys.columns, "left_semi")
         return latest(matches, self.spec.keys, ["layer"]).selectExpr(*self._stored.names)
 
     def with_bookkeeping(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the bookkeeping stored under their keys, for a write that must keep it."""
-        if not self._current().last_batches:
+        if not self.has_batches():
             return rows
         keys = list(self.spec.keys)
         stored = self.matching(rows.select(*keys)).select(*keys, *self.spec.bookkeeping.names)
         return rows.join(stored, keys, "left")
 
-    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Replace, add or delete whole rows, at most one per key. A ``batch`` counts only once."""
+    def upsert(self, rows: DataFrame, batch: Batch | None = None, mirrored: bool = True) -> None:
+        """Replace, add or delete whole rows, at most one per key. A ``batch`` counts only once.
+
+        Rows that were read from the mirror must not be ``mirrored``: it may have moved on since.
+        """
         if batch and self.has_applied(batch):
             return
         current = self._current()
         layer = self._write_layer(rows, current.version + 1)
-        if self._mirror:
+        if self.mirror and mirrored:
             written = self._scan(list(layer))
-            self._mirror.upsert(written.where(NOT_DELETED))
+            self.mirror.upsert(written.where(NOT_DELETED).select(*self.spec.schema.names))
             if DELETED in rows.columns:
-                self._mirror.delete(written.where(DELETED))
+                self.mirror.delete(written.where(DELETED))
         batches = current.last_batches | ({batch.stream: batch.number} if batch else {})
         self._commit(_Commit(current.version + 1, self._compacted(current) | layer, batches))
 
+    def delete(self, rows: DataFrame) -> None:
+        """Remove the rows that have the keys of ``rows``."""
+        if not rows.isEmpty():
+            self.upsert(rows.select(*self.spec.keys).withColumn(DELETED, F.lit(True)))
+
     def reject(self, rows: DataFrame, label: str) -> None:
         """Keep rows that break the table's rules in its ``rejects`` folder, once per label."""
         rejects = BatchFolder(self.spark, self.rejects_path, rows.schema)
@@ -169,26 +222,47 @@ class ParquetTable:
         self._folder.write_json(_commit_name(commit.version), asdict(commit))
         self._known = commit
 
-    def _write_layer(self, rows: DataFrame, version: int) -> dict[str, int]:
-        name = f"layer=v{version:010d}-{uuid.uuid4().hex}"
+    def _bucket(self, buckets: int) -> Column:
+        """A key's bucket among so many. They count from that number, so each names one division."""
+        return F.pmod(F.xxhash64(self.spec.keys[0]), F.lit(buckets)).cast("int") + buckets
+
+    def _write_layer(self, rows: DataFrame, version: int, size: int = 0) -> dict[str, int]:
+        """Write a layer of the expected ``size``; again, in buckets, if it turns out large."""
+        buckets = _buckets_for(size) if self._hashed else 1
+        name = f"layer=v{version:010d}-{uuid.uuid4().hex}-{buckets}"
+        path = self._folder / f"data/{name}"
         rows = rows.selectExpr(*(column for column in self._stored.names if column in rows.columns))
         if self._dated:
-            dated = rows.withColumn("day", utc_day(self.spec.arranged_by)).hint("rebalance", "day")
-            dated.write.parquet(self._folder / f"data/{name}", partitionBy="day")
+            dated = rows.withColumn("day", utc_day(self.spec.arranged_by))
+            dated.hint("rebalance", "day").write.parquet(path, partitionBy="day")
+        elif buckets > 1:
+            divided = rows.withColumn("bucket", self._bucket(buckets))
+            divided.hint("rebalance", "bucket").write.parquet(path, partitionBy="bucket")
         else:
-            rows.write.parquet(self._folder / f"data/{name}")
-        return {name: self._folder.size(f"data/{name}")}
+            rows.write.parquet(f"{path}/bucket=1")
+        size = self._folder.size(f"data/{name}")
+        if self._hashed and buckets == 1 < _buckets_for(size):
+            return self._write_layer(self._scan([name]), version, size)
+        return {name: size}
 
     def _scan(self, layers: list[str]) -> DataFrame:
         schema = record(self._stored, layer=STRING)
-        if self._dated:
-            schema = schema.add("day", "date")
+        schema = schema.add("day", "date") if self._dated else schema.add("bucket", "integer")
         reader = self.spark.read.schema(schema)
         if not layers:
             return reader.parquet()
         paths = (self._folder / f"data/{name}" for name in layers)
         return reader.option("basePath", self._folder / "data").parquet(*paths)
 
+    def _candidates(self, keys: DataFrame) -> DataFrame:
+        """All that was written to the buckets, or within the range, in which ``keys`` lie."""
+        divisions = {_buckets_of(layer) for layer in self._current().layer_bytes}
+        if divisions <= {1} or self.spec.keys[0] not in keys.columns:
+            return self._around(keys)
+        finest = keys.select(self._bucket(max(divisions))).distinct().collect()
+        wanted = {1} | {count + bucket % count for (bucket,) in finest for count in divisions}
+        return self._around(keys).where(f"bucket IN ({', '.join(map(str, wanted))})")
+
     def _around(self, rows: DataFrame) -> DataFrame:
         layers = list(self._current().layer_bytes)
         written = self._scan(layers)
@@ -222,4 +296,5 @@ class ParquetTable:
         while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
             start -= 1
         rows = self._reconciled(names[start:]).hint("rebalance")
-        return dict(zip(names[:start], sizes)) | self._write_layer(rows, commit.version)
+        merged = self._write_layer(rows, commit.version, sum(sizes[start:]))
+        return dict(zip(names[:start], sizes)) | merged

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from galeworks.schemas import MESSAGE, record
 from galeworks.sources.batches import BatchFolder
+from galeworks.sources.datasets import DEFAULT_LIMIT, BatchLimit
 
 # The names by which consumers know the three topics.
 OBSERVATION_TOPIC = "weather-data"
@@ -29,7 +30,7 @@ class Topic(Protocol):
     def read(self) -> DataFrame:
         """All messages so far."""
 
-    def stream(self) -> DataFrame:
+    def stream(self, limit: BatchLimit = DEFAULT_LIMIT) -> DataFrame:
         """All messages as a stream, from the earliest on."""
 
     def arrange(self, rows: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
@@ -42,7 +43,7 @@ class Topic(Protocol):
 class FolderTopic:
     """A topic kept as Parquet files. Publishing a label a second time does nothing.
 
-    ``headers`` declares further columns that are stored beside each message.
+    ``headers`` declares further columns that are stored beside each message that has them.
     """
 
     def __init__(
@@ -55,15 +56,16 @@ class FolderTopic:
             record(MESSAGE, headers or record()),
             counter="msg_offset",
             compression=_COMPRESSION.get(name, "snappy"),
+            counted_per="msg_partition",
         )
 
     def read(self) -> DataFrame:
         """All messages so far."""
         return self._batches.read()
 
-    def stream(self) -> DataFrame:
+    def stream(self, limit: BatchLimit = DEFAULT_LIMIT) -> DataFrame:
         """All messages as a stream, from the earliest on."""
-        return self._batches.stream()
+        return self._batches.stream(limit)
 
     def arrange(self, rows: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
         """Sort by range, so that partition and offset follow ``order`` and a hot key can spread."""
@@ -78,37 +80,49 @@ class FolderTopic:
                 "msg_offset": F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION),
             }
         )
-        self._batches.append(placed.select(*self._batches.schema.names), label)
+        present = (name for name in self._batches.schema.names if name in placed.columns)
+        self._batches.append(placed.select(*present), label)
 
 
 class KafkaTopic:
     """A Kafka topic; needs Spark's Kafka connector on the class path.
 
-    Delivery is at least once: a batch that is run again after a stop is sent again. ``options``
-    go to the connector, for instance for authentication.
+    Delivery is at least once: a batch that is run again after a stop is sent again. ``client``
+    holds Kafka's own settings, such as ``acks``, ``retries``, ``group.id`` or ``sasl.mechanism``.
+    ``headers`` declares further columns that travel as record headers.
     """
 
     def __init__(
-        self, spark: SparkSession, servers: str, name: str, options: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        servers: str,
+        name: str,
+        client: Mapping[str, str] | None = None,
+        headers: StructType | None = None,
     ) -> None:
         self.name = name
         self._spark = spark
-        self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
+        self._headers = headers or record()
+        settings = {"bootstrap.servers": servers, **(client or {})}
+        self.options = {f"kafka.{setting}": value for setting, value in settings.items()}
         self._source = {
             "subscribe": name,
             "startingOffsets": "earliest",
             # Splits the offset ranges, so that a topic with few partitions is parsed on all cores.
             "minPartitions": str(spark.sparkContext.defaultParallelism),
-            **self._options,
+            "includeHeaders": str(bool(headers)).lower(),
+            **self.options,
         }
 
     def read(self) -> DataFrame:
         """All messages that the topic still holds."""
-        return from_kafka_records(self._spark.read.load(format="kafka", **self._source))
+        records = self._spark.read.load(format="kafka", **self._source)
+        return from_kafka_records(records, self._headers)
 
-    def stream(self) -> DataFrame:
+    def stream(self, limit: BatchLimit = DEFAULT_LIMIT) -> DataFrame:
         """All messages as a stream, from the earliest on."""
-        return from_kafka_records(self._spark.readStream.load(format="kafka", **self._source))
+        records = self._spark.readStream.load(format="kafka", **self._source, **limit.for_kafka())
+        return from_kafka_records(records, self._headers)
 
     def arrange(self, rows: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
         """Stream each key through one task, since Kafka orders only the records of one producer."""
@@ -116,13 +130,18 @@ class KafkaTopic:
 
     def publish(self, messages: DataFrame, label: str) -> None:
         """Send one batch, with its label as a header by which consumers can spot a repeat."""
-        options = {"kafka.compression.type": _COMPRESSION.get(self.name, "none"), **self._options}
-        records = to_kafka_records(messages, label)
+        options = {"kafka.compression.type": _COMPRESSION.get(self.name, "none"), **self.options}
+        records = to_kafka_records(messages, label, self._headers.names)
         records.write.save(format="kafka", mode="append", topic=self.name, **options)
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """The rows of Spark's Kafka source as messages."""
+def from_kafka_records(records: DataFrame, headers: StructType | None = None) -> DataFrame:
+    """The rows of Spark's Kafka source as messages, with the declared ``headers`` as columns."""
+    carried = (
+        f"try_cast(string(get(filter(headers, h -> h.key = '{field.name}'), 0).value) "
+        f"AS {field.dataType.simpleString()}) AS {field.name}"
+        for field in headers or ()
+    )
     return records.selectExpr(
         "CAST(key AS STRING) AS msg_key",
         "CAST(value AS STRING) AS msg_value",
@@ -130,14 +149,19 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         "CAST(partition AS BIGINT) AS msg_partition",
         "offset AS msg_offset",
         "timestamp AS arrival_ts",
+        *carried,
     )
 
 
-def to_kafka_records(messages: DataFrame, label: str) -> DataFrame:
+def to_kafka_records(messages: DataFrame, label: str, headers: Sequence[str] = ()) -> DataFrame:
     """Messages as rows for Spark's Kafka sink, which stamps their arrival time itself."""
-    header = F.struct(F.lit("batch").alias("key"), F.lit(label).cast("binary").alias("value"))
+    carried = {name: F.col(name).cast("string") for name in headers if name in messages.columns}
+    entries = (
+        F.struct(F.lit(name).alias("key"), value.cast("binary").alias("value"))
+        for name, value in {"batch": F.lit(label), **carried}.items()
+    )
     return messages.select(
         F.col("msg_key").alias("key"),
         F.col("msg_value").alias("value"),
-        F.array(header).alias("headers"),
+        F.array(*entries).alias("headers"),
     )

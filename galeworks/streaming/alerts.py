@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from galeworks.alerts.records import last_records
-from galeworks.alerts.writes import Capture, apply_writes, as_writes, validate_alerts
+from galeworks.alerts.writes import Capture, Timekeeping, apply_writes, as_writes, validate_alerts
+from galeworks.changes.outside import MirrorWatch
 from galeworks.functions.severity import LEAST_SERIOUS_LEVEL, is_serious, severity_level
 from galeworks.functions.times import instant
 from galeworks.ingest.decoding import ALERT_WATERMARK_DELAY, decode_alerts, with_event_time
@@ -18,7 +21,8 @@ from galeworks.session import cached
 from galeworks.sources.batches import Batch
 from galeworks.sources.specs import TableSpec
 from galeworks.sources.tables import DELETED, ParquetTable
-from galeworks.streaming.runner import start_stream
+from galeworks.streaming.reorder import start_ordered_stream
+from galeworks.streaming.runner import Job, start_stream
 from galeworks.streaming.state import upsert_newer, upsert_updates
 
 CITY_ALERTS = TableSpec(
@@ -48,22 +52,38 @@ def store_alerts(
     checkpoint: str,
     capture: Capture | None = None,
     live: bool = False,
-) -> StreamingQuery:
+    times: Timekeeping = Timekeeping(),
+    reorder_delay: int = 0,
+    watch: MirrorWatch | None = None,
+) -> Job:
     """The alert job: keep the last serious message of every alert, enriched, in ``table``.
 
     Alerts that the table cannot store are rejected. No alert is dropped for being late, and the
-    table does not depend on how the messages fall into batches. ``capture`` gets each row change.
+    table does not depend on how the messages fall into batches.
+
+    ``capture`` gets each row change. Messages are then put in order first, when live within
+    ``reorder_delay`` seconds. ``watch`` brings in the changes of other writers.
     """
 
     def apply(alerts: DataFrame, batch: Batch) -> None:
         if table.has_applied(batch):
             return
-        with cached(alerts):
+        # Alerts that were put in order are read from files, already decoded.
+        decoded_once = nullcontext() if capture else cached(alerts)
+        with watch.paused() if watch else nullcontext(), decoded_once:
             accepted, rejected = validate_alerts(alerts)
             table.reject(rejected, batch.label)
-            apply_writes(table, as_writes(accepted), batch, capture)
-
-    return start_stream(decode_alerts(messages).where(is_serious()), apply, checkpoint, live)
+            apply_writes(table, as_writes(accepted, times.drop_offsets), batch, capture)
+
+    clock = F.col("arrival_ts") if times.clock is None else times.clock
+    serious = decode_alerts(messages).where(is_serious()).withColumn("written_at", clock)
+    if watch:
+        watch.poll()
+    if capture:
+        job = start_ordered_stream(serious, "arrival_ts", apply, checkpoint, live, reorder_delay)
+    else:
+        job = Job(start_stream(serious, apply, checkpoint, live))
+    return replace(job, meanwhile=watch.poll) if watch and live else job
 
 
 def keep_city_alerts(

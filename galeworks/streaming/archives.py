@@ -1,29 +1,60 @@
-"""Keeping the two feeds as the typed archives that the reports and models read."""
+"""Keeping the two feeds, which their topics soon forget, as typed archives for the reports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from galeworks.schemas import ARRIVAL_ORDER
-from galeworks.session import cached
+from galeworks.ingest.decoding import decode_alerts, decode_observations, unreadable_messages
+from galeworks.schemas import ARRIVAL_ORDER, MESSAGE, STRING, only, record
 from galeworks.sources.batches import Batch, BatchFolder
 from galeworks.sources.datasets import DATASETS, dataset_path
-from galeworks.streaming.runner import start_stream
+from galeworks.streaming.reorder import start_ordered_stream
+from galeworks.streaming.runner import Job
+
+_DECODERS = {"observations": decode_observations, "alert_records": decode_alerts}
+_PLACE_IN_TOPIC = only(MESSAGE, ["msg_partition", "msg_offset"])
+
+
+class Archive(BatchFolder):
+    """The ``observations`` or ``alert_records`` of a data folder, with a ``quarantine`` beside it.
+
+    Rows that came from a topic also keep their partition and offset.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, dataset: str) -> None:
+        schema = record(DATASETS[dataset], _PLACE_IN_TOPIC)
+        super().__init__(spark, dataset_path(data_dir, dataset), schema, counter="seq")
+        self.dataset = dataset
+        self.quarantine = BatchFolder(
+            spark, f"{data_dir}/quarantine/{dataset}", record(MESSAGE, reason=STRING)
+        )
+
+    def create(self, rows: DataFrame) -> Archive:
+        """Start with the unchanged rows of an earlier archive, unless this one has begun."""
+        if self.last_label() is None:
+            self.append(rows, "inherited")
+        return self
 
 
 def archive_messages(
-    decoded: DataFrame, data_dir: str, dataset: str, checkpoint: str, live: bool = False
-) -> StreamingQuery:
-    """Add each decoded message to an archive once, with a ``seq`` that rises as they are read."""
-    path = dataset_path(data_dir, dataset)
-    archive = BatchFolder(decoded.sparkSession, path, DATASETS[dataset], counter="seq")
-
-    def apply(messages: DataFrame, batch: Batch) -> None:
-        with cached(messages):
-            in_order = messages.orderBy(*ARRIVAL_ORDER)
-            numbered = in_order.withColumn("seq", F.monotonically_increasing_id())
-            archive.append(numbered.select(*archive.schema.names), batch.label)
-
-    return start_stream(decoded, apply, checkpoint, live)
+    messages: DataFrame,
+    archive: Archive,
+    checkpoint: str,
+    live: bool = False,
+    reorder_delay: int = 0,
+) -> Job:
+    """Add each message once to the archive, or to its quarantine if it is not a JSON object.
+
+    A new ``seq`` is above all earlier ones and rises with the order of arrival, except for a
+    message that comes after later ones were archived: over ``reorder_delay`` seconds, when live.
+    """
+
+    def apply(arrived: DataFrame, batch: Batch) -> None:
+        archive.quarantine.append(unreadable_messages(arrived), batch.label)
+        in_order = arrived.orderBy(*ARRIVAL_ORDER)
+        numbered = in_order.withColumn("seq", F.monotonically_increasing_id())
+        decoded = _DECODERS[archive.dataset](numbered)
+        archive.append(decoded.select(*archive.schema.names), batch.label)
+
+    return start_ordered_stream(messages, "arrival_ts", apply, checkpoint, live, reorder_delay)

@@ -16,8 +16,9 @@ from galeworks.changes.log import (
     snapshot_cut,
     snapshot_inserts,
 )
-from galeworks.changes.publishing import Changelog
+from galeworks.changes.publishing import LOG_HEADERS, Changelog
 from galeworks.operators.ranking import latest
+from galeworks.operators.skew import salted_join
 from galeworks.schemas import (
     ALERT_KEY,
     ARRIVAL_ORDER,
@@ -34,18 +35,19 @@ from galeworks.sources.files import Folder
 from galeworks.sources.specs import TableSpec
 from galeworks.sources.tables import DELETED, ParquetTable
 from galeworks.streaming.alerts import store_alerts
-from galeworks.streaming.runner import start_stream
+from galeworks.streaming.reorder import start_ordered_stream
+from galeworks.streaming.runner import Job, start_stream
 from galeworks.streaming.state import upsert_newer
 
-REPLICA = TableSpec(
-    "alert_replica", STORED_ALERT, ALERT_KEY, bookkeeping=only(MESSAGE, ARRIVAL_ORDER)
-)
+_MESSAGE_ORDER = record(only(LOG_HEADERS, ["log_pos", "step"]), only(MESSAGE, ARRIVAL_ORDER))
+REPLICA = TableSpec("alert_replica", STORED_ALERT, ALERT_KEY, bookkeeping=_MESSAGE_ORDER)
 SEVERITY_TOTALS = TableSpec(
     name="severity_totals",
     schema=record(city=STRING, severity=STRING, alert_count=LONG, active_count=LONG),
     keys=("city", "severity"),
 )
-_PUBLISHED = TableSpec("published_positions", record(log_pos=LONG), arranged_by="log_pos")
+PUBLISHED = TableSpec("published", record(log_pos=LONG, alert_id=STRING), arranged_by="log_pos")
+_END_OF_LOG = 2**63 - 1
 _COUNTED_AS = ("city", "severity", "is_active")
 _COUNTED = TableSpec(
     "counted_alerts", record(only(STORED_ALERT, ALERT_KEY + _COUNTED_AS), log_pos=LONG), ALERT_KEY
@@ -71,9 +73,18 @@ def _cut_of_first_start(
 
 def publish_snapshot(snapshot: DataFrame, changelog: Changelog, checkpoint: str) -> int | None:
     """Publish every row of the dump as an insert, unless that is done, and return the cut."""
-    return _cut_of_first_start(
-        snapshot, checkpoint, lambda inserts: changelog.publish(inserts, "snapshot")
-    )
+
+    def load(inserts: DataFrame) -> None:
+        changelog.publish(inserts.withColumn("origin", F.lit("snapshot")), "snapshot")
+
+    return _cut_of_first_start(snapshot, checkpoint, load)
+
+
+def _overtaken(entries: DataFrame, published: DataFrame) -> DataFrame:
+    """The ``entries`` of which a later one for the same alert was published."""
+    reached = published.groupBy(*ALERT_KEY).agg(F.max("log_pos").alias("published_pos"))
+    late = salted_join(entries, reached, ALERT_KEY, "log_pos").where("log_pos < published_pos")
+    return late.withColumn("reasons", F.lit(["overtaken"]))
 
 
 def publish_changelog(
@@ -82,20 +93,31 @@ def publish_changelog(
     changelog: Changelog,
     checkpoint: str,
     live: bool = False,
-) -> StreamingQuery:
-    """The changelog job: publish the dump, then each later entry of the log stream once."""
+    reorder_delay: int = 0,
+) -> Job:
+    """The changelog job: publish the dump, then each later entry of the log stream once.
+
+    Entries are put in order first, when live within ``reorder_delay`` seconds. One that still comes
+    after a later entry of its alert is published too, with the ``log_pos`` that shows it to be
+    stale, and is listed in the rejects of the table :data:`PUBLISHED` beside the saved progress.
+    """
     cut = publish_snapshot(snapshot, changelog, checkpoint)
-    published = ParquetTable(snapshot.sparkSession, checkpoint, _PUBLISHED).create()
+    published = ParquetTable(snapshot.sparkSession, checkpoint, PUBLISHED).create()
 
     def apply(arrived: DataFrame, batch: Batch) -> None:
         if published.has_applied(batch):
             return
-        with cached(arrived.dropDuplicates(["log_pos"])) as distinct:
-            new = distinct.join(published.around(distinct), "log_pos", "left_anti")
+        with cached(arrived.dropDuplicates(["log_pos"])) as new:
+            if not published.is_blank():
+                onward = F.explode(F.array("log_pos", F.lit(_END_OF_LOG))).alias("log_pos")
+                since = published.around(new.select(onward))
+                new = new.join(since, "log_pos", "left_anti")
+                published.reject(_overtaken(new, since), batch.label)
             changelog.publish(new, batch.label, LOG_ORDER)
             published.upsert(new, batch)
 
-    return start_stream(entries_after(entries, cut), apply, checkpoint, live)
+    later = entries_after(entries, cut)
+    return start_ordered_stream(later, "committed_at", apply, checkpoint, live, reorder_delay)
 
 
 def store_and_publish(
@@ -104,26 +126,32 @@ def store_and_publish(
     changelog: Changelog,
     checkpoint: str,
     live: bool = False,
-) -> StreamingQuery:
+    reorder_delay: int = 0,
+) -> Job:
     """The alert job and the changelog job as one stream, with no log between them."""
     # Without a log, any position will do for the dump.
     snapshot = table.read().withColumn("snapshot_pos", F.lit(0))
     publish_snapshot(snapshot, changelog, checkpoint)
-    return store_alerts(messages, table, checkpoint, changelog.publish, live)
+    return store_alerts(
+        messages, table, checkpoint, changelog.publish, live, reorder_delay=reorder_delay
+    )
 
 
 def keep_replica(
     messages: DataFrame, table: ParquetTable, checkpoint: str, live: bool = False
 ) -> StreamingQuery:
-    """Keep a copy of the alert table from its changelog. Each alert's last message decides."""
+    """Keep a copy of the alert table from its changelog. Each alert's last message decides.
+
+    Where messages carry their place in the log, that counts before their arrival.
+    """
+    order = [name for name in _MESSAGE_ORDER.names if name in messages.columns]
 
     def apply(changes: DataFrame, batch: Batch) -> None:
-        rows = latest(changes, ALERT_KEY, ARRIVAL_ORDER).selectExpr(
-            *ROW_AFTER, *ARRIVAL_ORDER, f"op = 'd' AS {DELETED}"
-        )
-        upsert_newer(table, rows, ARRIVAL_ORDER, batch)
+        last = latest(changes, ALERT_KEY, order)
+        rows = last.selectExpr(*ROW_AFTER, *order, f"op = 'd' AS {DELETED}")
+        upsert_newer(table, rows, order, batch)
 
-    usable = usable_changes(messages).select(*ALERT_KEY, *ARRIVAL_ORDER, "op", "row_after")
+    usable = usable_changes(messages).select(*ALERT_KEY, *order, "op", "row_after")
     return start_stream(usable, apply, checkpoint, live)
 
 

@@ -2,23 +2,30 @@
 
 Outputs and progress go to ``out``, by default a new folder. Given the same ``out`` again, a job
 resumes from its saved progress. Each function returns what was written.
+
+A backlog is worked off in bounded batches. The minute counts and escalations take it as one, since
+they need their records in order and the files of a dataset are in none.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from galeworks.alerts.writes import Timekeeping
 from galeworks.changes.envelopes import number_messages, published_rows
 from galeworks.changes.publishing import LOG_HEADERS, Changelog
+from galeworks.functions.times import moment, utc_clock
 from galeworks.ingest.stations import resolve_stations
 from galeworks.observations.averages import of_known_cities
 from galeworks.session import checkpointed, workspace
 from galeworks.sources.batches import BatchFolder
-from galeworks.sources.datasets import read_dataset, read_datasets, stream_dataset
+from galeworks.sources.datasets import NO_LIMIT, read_dataset, read_datasets, stream_dataset
 from galeworks.sources.specs import ALERTS, AVERAGES
 from galeworks.sources.tables import ParquetTable
 from galeworks.sources.topics import CHANGELOG_TOPIC, FolderTopic
 from galeworks.streaming import alerts, averages, changelog, episodes, escalations, ingest, readings
+from galeworks.streaming.archives import Archive, archive_messages
 from galeworks.streaming.runner import finish
 
 
@@ -72,6 +79,42 @@ def alerts_job(spark: SparkSession, data_dir: str, out: str | None = None) -> Da
     return table.read()
 
 
+def alerts_takeover_job(
+    spark: SparkSession, data_dir: str, out: str | None = None, now: str = "2024-01-25T00:00:00Z"
+) -> DataFrame:
+    """Continue an alert table of wall-clock times, judging a backlog as of when it is processed."""
+    out = out or workspace(spark, "alerts-takeover")
+    table = ParquetTable(spark, out, ALERTS).create(read_dataset(spark, data_dir, "stored_alerts"))
+    messages = stream_dataset(spark, data_dir, "alert_messages")
+    times = Timekeeping(clock=moment(now), drop_offsets=True)
+    finish(alerts.store_alerts(messages, table, f"{out}/progress", times=times))
+    clocks = {name: utc_clock(name) for name in ("sent", "effective", "expires")}
+    return table.read().withColumns(clocks)
+
+
+def topic_archive_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Continue both typed archives with the messages of their topics, and list what was added."""
+    out = out or workspace(spark, "archives")
+    jobs, feeds = [], []
+    for topic, dataset, *described in (
+        ("observation_messages", "observations", "location.city", "station_id AS subject_id"),
+        ("alert_messages", "alert_records", "city", "id AS subject_id"),
+    ):
+        archive = Archive(spark, out, dataset).create(read_dataset(spark, data_dir, dataset))
+        feeds.append((archive, described))
+        messages = stream_dataset(spark, data_dir, topic)
+        jobs.append(archive_messages(messages, archive, f"{out}/progress/{dataset}"))
+    finish(*jobs)
+    observations, records = (
+        archive.read()
+        .where("msg_offset IS NOT NULL")
+        .selectExpr("msg_partition", "msg_offset", "seq", "arrival_ts", *described, "fetched_at")
+        .select(F.lit(archive.dataset).alias("archive_name"), "*")
+        for archive, described in feeds
+    )
+    return observations.union(records)
+
+
 def changelog_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish the alert table's dump and then every later row change, without gap or overlap."""
     out = out or workspace(spark, "changelog")
@@ -132,7 +175,7 @@ def stream_alert_minute_counts(
     """Count alert traffic per minute of event time and level under the ten-second watermark."""
     out = out or workspace(spark, "minute-counts")
     table = ParquetTable(spark, out, alerts.MINUTE_COUNTS).create()
-    records = stream_dataset(spark, data_dir, "alert_records")
+    records = stream_dataset(spark, data_dir, "alert_records", NO_LIMIT)
     finish(alerts.count_per_minute(records, table, f"{out}/progress"))
     return table.read()
 
@@ -152,7 +195,7 @@ def stream_alert_escalations(
     """Notify a city once when a serious alert reaches it, and again only when it gets worse."""
     out = out or workspace(spark, "escalations")
     notifications = BatchFolder(spark, f"{out}/notifications", escalations.NOTIFICATION)
-    records = stream_dataset(spark, data_dir, "alert_records")
+    records = stream_dataset(spark, data_dir, "alert_records", NO_LIMIT)
     finish(escalations.notify_escalations(records, notifications, f"{out}/progress"))
     return notifications.read()
 

@@ -13,7 +13,7 @@ from galeworks.observations.readings import with_observed_at
 from galeworks.operators.intervals import band_join
 from galeworks.operators.rows import with_required_columns
 from galeworks.schemas import MEASURES, OBSERVATION, STRING, TIMESTAMP, only, record
-from galeworks.session import cached
+from galeworks.session import cached, checkpointed
 from galeworks.sources.batches import Batch, BatchFolder
 from galeworks.sources.specs import TableSpec
 from galeworks.sources.tables import ParquetTable
@@ -54,9 +54,8 @@ def keep_unique_readings(
 
 def _events(alert_messages: DataFrame, observation_messages: DataFrame) -> DataFrame:
     """Notices of severe alerts, and readings, as one stream of :data:`_SEEN_EVENTS`."""
-    severe = decode_alerts(alert_messages, ["id", "city", "severity", "sent"]).where(
-        "severity IN ('Severe', 'Extreme') AND id IS NOT NULL"
-    )
+    alerts = decode_alerts(alert_messages, ["id", "city", "severity", "sent"], any_as_text=False)
+    severe = alerts.where("severity IN ('Severe', 'Extreme') AND id IS NOT NULL")
     notices = with_required_columns(severe, at=instant("sent"))
     decoded = decode_observations(
         observation_messages, ["location", "observation_time", *_MATCHED.names]
@@ -100,10 +99,14 @@ def match_alerts_to_readings(
         if seen.has_applied(batch):
             return
         with cached(arrived.distinct()) as events:
-            new = unseen(events, seen)
-            reach = F.explode(F.array(shifted("at", -seconds), shifted("at", seconds)))
-            old = seen.around(events.select(reach.alias("at")))
-            pairs = _matches(new, new.unionByName(old), seconds).union(_matches(old, new, seconds))
+            if seen.is_blank():
+                new, pairs = events, _matches(events, events, seconds)
+            else:
+                new = checkpointed(unseen(events, seen))
+                reach = F.explode(F.array(shifted("at", -seconds), shifted("at", seconds)))
+                old = seen.around(new.select(reach.alias("at")))
+                pairs = _matches(new, new.unionByName(old), seconds)
+                pairs = pairs.union(_matches(old, new, seconds))
             matches.append(pairs, batch.label)
             seen.upsert(new, batch)
 

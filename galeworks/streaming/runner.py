@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -18,10 +19,21 @@ from galeworks.sources.files import Folder
 
 PROGRESS_INTERVAL = "10 seconds"
 
+Apply = Callable[[DataFrame, Batch], None]
+
+
+@dataclass(frozen=True)
+class Job:
+    """A running stream with work that :func:`finish` does ``meanwhile`` and ``at_end``."""
+
+    query: StreamingQuery
+    meanwhile: Callable[[], None] = lambda: None
+    at_end: Callable[[], None] = lambda: None
+
 
 def start_stream(
     rows: DataFrame,
-    apply: Callable[[DataFrame, Batch], None],
+    apply: Apply,
     checkpoint: str,
     live: bool = False,
     output_mode: str = "append",
@@ -42,12 +54,22 @@ def start_stream(
     )
 
 
-def finish(*queries: StreamingQuery) -> None:
-    """Wait until all ``queries`` have ended. If one fails, stop the others and raise its error."""
+def finish(*started: StreamingQuery | Job) -> None:
+    """See all jobs through to their end. If one fails, stop the others and raise its error."""
+    running = [job if isinstance(job, Job) else Job(job) for job in started]
     try:
-        running = list(queries)
         while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+            for job in list(running):
+                if job.query.awaitTermination(1):
+                    running.remove(job)
+                    job.at_end()
+                else:
+                    job.meanwhile()
     finally:
-        for query in queries:
-            query.stop()
+        stop(*started)
+
+
+def stop(*started: StreamingQuery | Job) -> None:
+    """Stop the jobs that are still running."""
+    for job in started:
+        (job.query if isinstance(job, Job) else job).stop()

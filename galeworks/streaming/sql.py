@@ -1,6 +1,6 @@
 """What the streaming jobs leave once their input is used up, in DuckDB SQL."""
 
-from galeworks.alerts.sql import STORABLE, enriched
+from galeworks.alerts.sql import STORABLE, WALL_CLOCK, enriched
 from galeworks.changes.sql import (
     ALERT_ROW,
     CUT,
@@ -18,8 +18,10 @@ from galeworks.functions.sql import (
     fetch_instant,
     instant,
     json_number,
+    json_string,
     json_text,
     last_per,
+    objects,
     utc,
 )
 from galeworks.ingest.sql import (
@@ -92,6 +94,17 @@ _STREAMED_STATES = alert_states(f"({DECODED_ALERTS})", "arrival_ts, msg_partitio
 ALERT_TABLE = final_alerts(_STREAMED_STATES)
 ALERT_TABLE_CHANGES = published_changes(_STREAMED_STATES)
 
+_TAKEOVER = "TIMESTAMP '2024-01-25 00:00:00'"
+WALL_CLOCK_ALERT_TABLE = f"""
+WITH written AS (
+    SELECT {enriched(_TAKEOVER, WALL_CLOCK)} FROM ({DECODED_ALERTS}) r WHERE {STORABLE}
+    {last_per("id", LAST_ARRIVAL_FIRST)}
+)
+SELECT written.*, IF(s.alert_id IS NULL, {_TAKEOVER}, {utc("s.insert_time")}) AS insert_time
+FROM written LEFT JOIN stored_alerts s ON s.alert_id = written.alert_id
+UNION ALL SELECT {alert_columns()} FROM stored_alerts ANTI JOIN written USING (alert_id)
+"""
+
 PUBLISHED_LOG = f"""
 SELECT {CUT} AS log_pos, 0 AS step, alert_id AS msg_key, 'c' AS op, {alert_columns()}
 FROM alert_snapshot
@@ -120,8 +133,10 @@ FROM ({DECODED_OBSERVATIONS}) WHERE station_id IS NOT NULL AND observed_at IS NO
 
 ALERT_READING_PAIRS = f"""
 WITH notices AS (
-    SELECT DISTINCT id AS alert_id, city, {instant("sent")} AS sent FROM ({DECODED_ALERTS})
-    WHERE severity IN ('Severe', 'Extreme') AND id IS NOT NULL
+    SELECT DISTINCT {json_string("id")} AS alert_id, {json_string("city")} AS city,
+           {instant(json_string("sent"))} AS sent
+    FROM {objects("alert_messages", "msg_value")}
+    WHERE {json_string("severity")} IN ('Severe', 'Extreme') AND alert_id IS NOT NULL
 ), readings AS (
     SELECT DISTINCT replace(lower(city), ' ', '_') AS city,
            {instant("observation_time")} AS observed_at, temperature_c, wind_speed_kmh,

@@ -81,3 +81,25 @@ def test_queries_are_listed_and_take_options(spark, small_data, tmp_path, capsys
     assert spark.read.parquet(result).count() == 3
     with pytest.raises(SystemExit):
         cli.main([*preview, "--set", "unknown=3"])
+
+
+def test_run_options_reach_the_installation(small_data, tmp_path, monkeypatch):
+    stacks = []
+    monkeypatch.setattr(Stack, "start_alerts", lambda stack: stack)
+    monkeypatch.setattr(cli, "finish", stacks.append)
+    # A credential that is made up for the test.
+    monkeypatch.setenv("GALEWORKS_KAFKA_JAAS", "made up")
+    options = """--kafka host:1 --kafka-setting acks=all --kafka-setting group.id=a=b
+        --database-url jdbc:derby:unused --capture-interval 30 --reorder-delay 5
+        --messages-per-batch 9 --alert-wall-clock --drop-offsets"""
+    cli.main(["run", "alerts", "--data", small_data, "--home", str(tmp_path), *options.split()])
+    settings = stacks[0].settings
+    assert (settings.capture_interval, settings.reorder_delay) == (30, 5)
+    assert settings.alert_wall_clock and settings.drop_offsets and not settings.wall_clock
+    assert settings.batch_limit.for_kafka() == {"maxOffsetsPerTrigger": 9}
+    assert stacks[0].alert_topic.options == {
+        "kafka.bootstrap.servers": "host:1",
+        "kafka.acks": "all",
+        "kafka.group.id": "a=b",
+        "kafka.sasl.jaas.config": "made up",
+    }

@@ -27,6 +27,7 @@ JOBS = {
     streaming.stream_minute_averages: {"observations": ANY_ORDER},
     streaming.stream_sliding_averages: {"observations": ANY_ORDER},
     streaming.alerts_job: {"alert_messages": ANY_ORDER},
+    streaming.alerts_takeover_job: {"alert_messages": ANY_ORDER},
     streaming.changelog_job: {"alert_binlog": ANY_ORDER},
     streaming.alerts_to_changelog_job: {"alert_messages": ARRIVAL_ORDER},
     streaming.stream_current_conditions: {"station_responses": ANY_ORDER},
@@ -41,6 +42,7 @@ JOBS = {
     streaming.stream_alert_replica: {"changelog_messages": ANY_ORDER},
     streaming.stream_severity_totals: {"alert_binlog": ANY_ORDER},
     plans.responses_to_averages_job: {"station_responses": ANY_ORDER},
+    plans.responses_to_alerts_job: {"alert_responses": BY_FETCH},
     plans.full_stack_job: {"alert_responses": BY_FETCH},
 }
 
@@ -78,10 +80,10 @@ def results(request, spark, rough_data, tmp_path_factory):
         for name, table in later.items():
             add_file(data, name, table)
         failing.add(out)
-        for stops in range(10):
+        for stops in range(20):
             try:
                 return job(spark, data, out).toArrow(), stops
-            except StreamingQueryException as error:
+            except (StreamingQueryException, RuntimeError) as error:
                 assert "a made-up stop" in str(error)
         raise AssertionError("the job writes again on every start")
 

@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from galeworks.changes.publishing import LOG_HEADERS
 from galeworks.schemas import ARRIVAL_ORDER, INT, LONG, MESSAGE, STRING, TIMESTAMP, record
 from galeworks.sources import tables
 from galeworks.sources.batches import Batch, BatchFolder
@@ -141,3 +142,31 @@ def test_messages_map_to_and_from_kafka_records(spark):
         {"key": "île", "value": str(n), "headers": [{"key": "batch", "value": b"b-1"}]}
         for n in range(3)
     ]
+
+
+def test_a_lookup_of_a_few_keys_reads_a_small_part_of_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BUCKET_BYTES", 1_000)
+    large = spark.range(30_000).selectExpr("concat('n', id) AS name", "'0' AS note")
+    table = ParquetTable(spark, str(tmp_path), NOTES).create(large)
+    table.upsert(large.where("name LIKE '%15'").withColumn("note", F.lit("1")).coalesce(1))
+    keys = spark.range(10, 20).selectExpr("concat('n', id) AS name")
+    found = values(table.matching(keys), "name", "note")
+    assert found == [(f"n{n}", str(int(n == 15))) for n in range(10, 20)]
+    assert table._candidates(keys).count() < 30_000 / 6
+    assert table.read().count() == 30_000
+
+
+def test_offsets_of_a_folder_topic_have_no_gaps(spark, tmp_path):
+    for label, (count, partitions) in enumerate([(7, 3), (9, 1), (0, 1), (6, 3)]):
+        rows = spark.range(0, count, 1, partitions).selectExpr("string(id) AS msg_value")
+        FolderTopic(spark, str(tmp_path), "topic").publish(rows, str(label))
+    found = values(FolderTopic(spark, str(tmp_path), "topic").read(), "msg_partition", "msg_offset")
+    assert found == [(part, n) for part, count in enumerate((13, 4, 5)) for n in range(count)]
+
+
+def test_log_positions_travel_as_kafka_headers(spark):
+    sent = spark.range(7, 8).selectExpr("'k' AS msg_key", "'v' AS msg_value", "id AS log_pos")
+    stamped = to_kafka_records(sent, "b-1", LOG_HEADERS.names).selectExpr(
+        "*", "'t' AS topic", "0 AS partition", "0L AS offset", "now() AS timestamp"
+    )
+    assert values(from_kafka_records(stamped, LOG_HEADERS), *LOG_HEADERS.names) == [(7, None, None)]
