@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galeworks.ingest.decoding import unreadable_messages
-from galeworks.monitoring import feeds, stations
+from galeworks.monitoring import feeds, screening, stations
 from galeworks.session import workspace
 from galeworks.sources.datasets import read_dataset, read_datasets, written
 
@@ -66,3 +66,32 @@ def station_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the thermometers that reported the very same value for a day or more."""
     return stations.stuck_thermometers(read_dataset(spark, data_dir, "observations"))
+
+
+def temperature_screening_job(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    lowest_c: float = -90.0,
+    highest_c: float = 60.0,
+    max_km: float = 100.0,
+    min_neighbours: int = 3,
+    max_neighbours: int = 5,
+    max_difference_c: float = 5.0,
+) -> DataFrame:
+    """Screen every archived temperature, and write the usable and the suspect readings apart."""
+    out = out or workspace(spark, "screening")
+    rules = screening.Screening(
+        lowest_c, highest_c, max_km, min_neighbours, max_neighbours, max_difference_c
+    )
+    observations = read_dataset(spark, data_dir, "observations")
+    screened = screening.screen_temperatures(observations, rules).selectExpr(
+        "*", f"IF({screening.USABLE}, NULL, verdict) AS reason"
+    )
+    rows = screened.unionByName(screening.unidentified_rows(observations), allowMissingColumns=True)
+    divided = rows.selectExpr("*", "IF(reason IS NULL, 'usable', 'rejected') AS outcome")
+    return (
+        written(divided, out, "outcome")
+        .where("verdict IS NOT NULL")
+        .select(*screening.FINDINGS)
+    )

@@ -1,6 +1,6 @@
 """What the health queries return, in DuckDB SQL."""
 
-from galeworks.functions.sql import each, instant, json_object, last_per, utc
+from galeworks.functions.sql import each, great_circle_km, instant, json_object, last_per, utc
 from galeworks.ingest.sql import DECODED_ALERTS
 from galeworks.observations.sql import STATION_READINGS, STATION_TEMPERATURES
 from galeworks.schemas import MEASURES
@@ -89,3 +89,33 @@ FROM (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY observed_at)
 GROUP BY station_id, temperature_c, run
 HAVING reading_count >= 4 AND run_end >= run_start + INTERVAL 24 HOUR
 """
+
+SCREENED_TEMPERATURES = f"""
+WITH checked AS (
+    SELECT station_id, observed_at, temperature_c, date_trunc('hour', observed_at) AS hour,
+           location.latitude AS lat, location.longitude AS lon,
+           CASE WHEN temperature_c IS NULL THEN 'missing'
+                WHEN temperature_c NOT BETWEEN -90 AND 60 THEN 'implausible'
+                WHEN EXISTS (FROM ({STUCK_THERMOMETERS}) run WHERE run.station_id = r.station_id
+                             AND r.observed_at BETWEEN run_start AND run_end) THEN 'stuck'
+           END AS fault
+    FROM {STATION_READINGS} r
+), candidates AS (
+    FROM checked WHERE fault IS NULL AND lat IS NOT NULL AND lon IS NOT NULL
+), neighbours AS (
+    SELECT c.station_id, c.observed_at, n.temperature_c AS nearby,
+           round({great_circle_km("c", "n")}, 6) AS km
+    FROM candidates c
+    JOIN (FROM candidates {last_per("station_id, hour", "observed_at DESC")}) n USING (hour)
+    WHERE n.station_id <> c.station_id AND km <= 100
+    QUALIFY row_number()
+        OVER (PARTITION BY c.station_id, c.observed_at ORDER BY km, n.station_id) <= 5
+)
+SELECT station_id, observed_at, temperature_c,
+       coalesce(fault, CASE WHEN count(nearby) < 3 THEN 'unchecked'
+                            WHEN abs(temperature_c - median(nearby)) > 5 THEN 'contradicted'
+                            ELSE 'confirmed' END) AS verdict,
+       count(nearby)::INT AS neighbour_count, median(nearby) AS neighbour_median_c
+FROM checked LEFT JOIN neighbours USING (station_id, observed_at)
+GROUP BY station_id, observed_at, temperature_c, fault
+"""

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from galeworks.observations import averages, climate, readings, series, sketches
+from galeworks.observations import averages, climate, gaps, readings, series, sketches
 from galeworks.operators.ranking import preview
-from galeworks.sources.datasets import read_dataset
+from galeworks.session import workspace
+from galeworks.sources.datasets import read_dataset, read_datasets, written
 from galeworks.sources.specs import AVERAGES
 
 
@@ -85,3 +86,16 @@ def approx_hot_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_preview(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Show the first rows of the averages table in key order."""
     return preview(read_dataset(spark, data_dir, "stored_averages"), AVERAGES.keys, count)
+
+
+def averages_gap_fill_job(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    donors: int = 5,
+    max_km: float = 100.0,
+) -> DataFrame:
+    """Write a complete table of daily averages, estimating the missing ones from nearby cities."""
+    locations, stored = read_datasets(spark, data_dir, "locations", "stored_averages")
+    completed = gaps.fill_gaps(locations, stored, donors, max_km)
+    return written(completed, out or workspace(spark, "completed-averages"))

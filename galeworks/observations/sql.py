@@ -1,7 +1,8 @@
 """What the observation queries return, in DuckDB SQL."""
 
-from galeworks.functions.sql import FOUR_MEANS, instant, last_per, utc
-from galeworks.schemas import MEASURES
+from galeworks.functions.sql import FOUR_MEANS, great_circle_km, instant, last_per, utc
+from galeworks.ingest.sql import display_name_sql
+from galeworks.schemas import MEANS, MEASURES
 
 
 def readings(owner: str, name: str) -> str:
@@ -137,3 +138,26 @@ FIRST_AVERAGES = f"""
 SELECT row_number() OVER (ORDER BY window_start, city)::INT AS row_no, *
 FROM {STORED_AVERAGES} QUALIFY row_no <= 10
 """
+
+COMPLETED_AVERAGES = f"""
+WITH own AS (
+    FROM (
+        FROM (SELECT *, {display_name_sql("city_key")} AS city FROM locations)
+        CROSS JOIN (SELECT DISTINCT window_start FROM {STORED_AVERAGES})
+        LEFT JOIN {STORED_AVERAGES} USING (window_start, city)
+    ) UNPIVOT INCLUDE NULLS (value FOR measure IN ({", ".join(MEANS.names)}))
+), donors AS (
+    SELECT window_start, measure, gap.city_key, donor.value AS given,
+           {great_circle_km("gap", "donor")} AS km, pow(greatest(round(km, 6), 1), -2) AS weight
+    FROM own gap JOIN own donor USING (window_start, measure)
+    WHERE gap.value IS NULL AND donor.value IS NOT NULL AND round(km, 6) <= 100
+    QUALIFY row_number() OVER (PARTITION BY window_start, measure, gap.city_key
+                               ORDER BY round(km, 6), donor.city_key) <= 5
+)
+SELECT window_start, city_key, measure,
+       coalesce(value, sum(weight * given) / sum(weight)) AS filled_value,
+       IF(value IS NOT NULL, 'stored', IF(count(given) > 0, 'estimated', 'missing')) AS origin,
+       count(given)::INT AS donor_count
+FROM own LEFT JOIN donors USING (window_start, measure, city_key)
+GROUP BY window_start, city_key, measure, value
+"""

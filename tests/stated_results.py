@@ -54,7 +54,9 @@ STATED_RESULTS = {
     monitoring.station_outages: monitoring_sql.OUTAGES,
     monitoring.station_quality: monitoring_sql.STATION_QUALITY,
     monitoring.stuck_sensors: monitoring_sql.STUCK_THERMOMETERS,
+    monitoring.temperature_screening_job: monitoring_sql.SCREENED_TEMPERATURES,
     monitoring.topic_health: monitoring_sql.PARTITION_HEALTH,
+    observations.averages_gap_fill_job: observations_sql.COMPLETED_AVERAGES,
     observations.city_averages: observations_sql.CITY_MEANS,
     observations.daily_averages_by_reading_time: observations_sql.DAILY_READING_MEANS,
     observations.daily_city_extremes: observations_sql.DAILY_EXTREMES,
@@ -77,6 +79,7 @@ STATED_RESULTS = {
     plans.responses_to_alerts_job: plans_sql.FRESH_ALERT_TABLE,
     plans.responses_to_averages_job: plans_sql.FRESH_AVERAGES_TABLE,
     streaming.alerts_job: streaming_sql.ALERT_TABLE,
+    streaming.alerts_takeover_job: streaming_sql.WALL_CLOCK_ALERT_TABLE,
     streaming.alerts_to_changelog_job: streaming_sql.ALERT_TABLE_CHANGES,
     streaming.changelog_job: streaming_sql.PUBLISHED_LOG,
     streaming.daily_averages_job: streaming_sql.AVERAGES_TABLE,
