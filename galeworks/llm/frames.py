@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from galeworks.operators.ordered import SUM, KeyOrder, so_far
 from galeworks.operators.rows import free_name
 from galeworks.operators.skew import salted_join
 from galeworks.session import workspace
@@ -21,6 +24,13 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return written(rows, workspace(rows.sparkSession, purpose))
 
 
+def with_running_total(rows: DataFrame, order: Sequence[str], value: Column) -> DataFrame:
+    """Add ``total``, the sum of ``value`` up to each row in ``order``, range by range in parallel."""
+    ranged = rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
+    in_order = KeyOrder([], order, F.col("range"))
+    return in_order.scan(stored(ranged, "ranges"), total=so_far(SUM, value)).drop("range")
+
+
 def _with_match(rows: DataFrame, key: Column, table: DataFrame, how: str) -> tuple[DataFrame, str]:
     """``rows`` with the matching row of ``table`` as one more column, and that column's name."""
     spark = rows.sparkSession

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from galeworks.llm.batches import arrays_of, group_starts, list_array, looked_up, mixed, runs
 from galeworks.llm.columns import whole_text
-from galeworks.llm.frames import attach, stored, without
+from galeworks.llm.frames import attach, stored, with_running_total, without
 from galeworks.llm.linking import LABELS, contract, smallest_linked
 from galeworks.llm.segments import BlockIndex, Partitioning, overlaps, shingle_sets
 from galeworks.operators.skew import fan_out_join, salted_join
@@ -217,22 +217,14 @@ def _links_to_leaders(sets: DataFrame, leaders: DataFrame, join: JaccardJoin) ->
 def _blocks(sets: DataFrame, leaders: DataFrame, labels: DataFrame, join: JaccardJoin) -> DataFrame:
     """The sets with their group's ``label`` so far, in bounded blocks that keep kin together."""
     families = leaders.groupBy("node").agg(F.max_by("leader", "length").alias("family"))
-    known = sets.select("node", "size").join(families, "node", "left").join(labels, "node", "left")
+    sizes = sets.groupBy("node").agg(F.sum("size").alias("size"))
+    known = sizes.join(families, "node", "left").join(labels, "node", "left")
     known = known.withColumn("label", F.coalesce("label", "node"))
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, room, seats = None, 0, 0
-        for batch in batches:
-            names = []
-            for node, size in zip(batch["node"].to_pylist(), batch["size"].to_pylist()):
-                if size > room or not seats:
-                    block, room, seats = node, join.shingles_per_block, join.sets_per_block
-                room, seats = room - size, seats - 1
-                names.append(block)
-            yield batch.select(["node", "label"]).append_column("block", pa.array(names, pa.int64()))
-
-    ordered = known.orderBy("family", "label", "node")
-    placed = ordered.mapInArrow(pack, f"{LABELS}, block bigint")
+    # Cutting one running total fills every block, however many partitions the sets lie in.
+    weight = F.greatest("size", F.lit(join.shingles_per_block // join.sets_per_block))
+    block = F.floor((F.col("total") - weight) / join.shingles_per_block).alias("block")
+    ordered = with_running_total(known, ["family", "label", "node"], weight)
+    placed = ordered.select("node", "label", block)
     return attach(sets.select("node", "shingles"), F.col("node"), placed, "inner")
 
 

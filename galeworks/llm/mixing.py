@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galeworks.llm.columns import digest, whole_text, words
-from galeworks.llm.frames import attach, stored
-from galeworks.operators.ordered import KeyOrder, row_number
+from galeworks.llm.frames import attach, stored, with_running_total
 
 _IDENTITY = ("doc_id", "source", "text")
 
@@ -26,10 +25,8 @@ _IDENTITY = ("doc_id", "source", "text")
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``source`` and ``weight``: the sources by code point, null last, take ``cycle`` in turn."""
     sources = docs.select(F.isnull("source").alias("unnamed"), "source").distinct()
-    ranged = sources.repartitionByRange("unnamed", "source")
-    sliced = stored(ranged.withColumn("slice", F.spark_partition_id()), "sources")
-    numbered = KeyOrder([], ["unnamed", "source"], F.col("slice")).scan(sliced, place=row_number())
-    turn = ((F.col("place") - 1) % len(cycle)).cast("int")
+    numbered = with_running_total(sources, ["unnamed", "source"], F.lit(1))
+    turn = ((F.col("total") - 1) % len(cycle)).cast("int")
     return numbered.select("source", F.lit([*map(float, cycle)])[turn].alias("weight"))
 
 
