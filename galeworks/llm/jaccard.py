@@ -114,6 +114,15 @@ def _is_shared(marks: np.ndarray, owners: np.ndarray) -> np.ndarray:
     return shared
 
 
+def _by_shard(hashes: np.ndarray, shards: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per ``shard``, with lists of the values whose hash falls into it."""
+    shard = (((hashes >> 32) * shards) >> 32).astype(np.min_scalar_type(shards))
+    order = np.argsort(shard, kind="stable")
+    bounds = np.append(group_starts(shard[order]), len(order))
+    lists = {name: list_array(values[order], bounds) for name, values in columns.items()}
+    return pa.record_batch({"shard": shard[order[bounds[:-1]]].astype(np.int32), **lists})
+
+
 def _deal_subsets(subsets: dict[int, np.ndarray], shards: int) -> pa.RecordBatch:
     """One row per shard with 32-bit marks of its subsets; a false match only costs work.
 
@@ -128,16 +137,7 @@ def _deal_subsets(subsets: dict[int, np.ndarray], shards: int) -> pa.RecordBatch
     owners = np.concatenate([owners, np.full(len(common), _SEVERAL)])
     marks = hashes.astype(np.uint32).view(np.int32) | 1
     marks[shared.nonzero()[0]] = _KNOWN_SHARED
-    shard = (((hashes >> 32) * shards) >> 32).astype(np.min_scalar_type(shards))
-    order = np.argsort(shard, kind="stable")
-    bounds = np.append(group_starts(shard[order]), len(order))
-    return pa.record_batch(
-        {
-            "shard": shard[order[bounds[:-1]]].astype(np.int32),
-            "marks": list_array(marks[order], bounds),
-            "owners": list_array(owners[order], bounds),
-        }
-    )
+    return _by_shard(hashes, shards, marks=marks, owners=owners)
 
 
 def _shared_subsets(texts: DataFrame, join: JaccardJoin, shards: int) -> DataFrame:
@@ -162,11 +162,19 @@ def _shared_subsets(texts: DataFrame, join: JaccardJoin, shards: int) -> DataFra
     def tally(shard: pa.Table) -> pa.Table:
         marks, owners = (pc.list_flatten(shard[name]).to_numpy() for name in ("marks", "owners"))
         counted = (_is_shared(marks, owners) | (marks == _KNOWN_SHARED)) & (owners != _SEVERAL)
-        return pa.table(np.unique(owners[counted], return_counts=True), ["owner", "shared"])
+        owners, counts = np.unique(owners[counted], return_counts=True)
+        hashes = mixed(owners.view(np.uint64))
+        return pa.table(_by_shard(hashes, shards, owners=owners, counts=counts))
+
+    def add_up(shard: pa.Table) -> pa.Table:
+        owners, counts = (pc.list_flatten(shard[name]).to_numpy() for name in ("owners", "counts"))
+        distinct, which = np.unique(owners, return_inverse=True)
+        return pa.table({"owner": distinct, "shared": np.bincount(which, counts).astype(np.int64)})
 
     dealt = texts.mapInArrow(deal, "shard int, marks array<int>, owners array<bigint>")
-    tallies = dealt.groupBy("shard").applyInArrow(tally, "owner bigint, shared bigint")
-    return tallies.groupBy("owner").agg(F.sum("shared").alias("shared"))
+    fields = "shard int, owners array<bigint>, counts array<bigint>"
+    tallies = dealt.groupBy("shard").applyInArrow(tally, fields)
+    return tallies.groupBy("shard").applyInArrow(add_up, "owner bigint, shared bigint")
 
 
 def _unsettled_sets(texts: DataFrame, nodes: DataFrame, shards: int, join: JaccardJoin) -> DataFrame:
