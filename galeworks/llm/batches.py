@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 
 # Working arrays take some tens of bytes for each byte of text.
 RUN_BYTES = 1 << 20
+WHITE_SPACE = b" \t\n\x0b\x0c\r"
 # 2**64 over the golden ratio, and the two multipliers of the SplitMix64 finaliser.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -66,7 +67,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def word_hashes(texts: pa.Array, separators: bytes) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, separators: bytes = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word of all texts in order, and the bounds of each text's words.
 
     Words are the runs of bytes between ``separators``, which must include the space.

@@ -27,7 +27,7 @@ from galeworks.llm.tallies import Keys, count_keys, most_frequent, sum_over_keys
 # predicted; the second is predicted after the last byte.
 START, END = b"\xfe", b"\xff"
 SYMBOLS = 255
-_BYTES_AT_ONCE = 3 << 20
+_BYTES_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -42,16 +42,16 @@ class PpmModel:
 def _grams(order: int, fold_case: bool) -> Keys:
     """Every byte of a text, and its end, together with the ``order`` bytes before it."""
 
-    def of(texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    def of(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         data, ends = joined(pc.ascii_lower(texts) if fold_case else texts, START * 7, END)
         windows = np.ndarray(len(data) - 7, ">i8", data, strides=1)
         for start in range(0, len(windows), _BYTES_AT_ONCE):
             grams = _last_bytes(windows[start : start + _BYTES_AT_ONCE], order + 1)
-            predicted = np.frombuffer(data, np.uint8, len(grams), start + 7) != START[0]
-            lengths = np.diff(np.clip(ends - 7 - start, 0, len(grams)), prepend=0)
-            yield np.repeat(np.arange(len(ends)), lengths)[predicted], pa.array(grams[predicted])
+            is_filler = np.frombuffer(data, np.uint8, len(grams), start + 7) == START[0]
+            bounds = np.clip(np.append(0, ends) - 7 - start, 0, len(grams))
+            yield bounds - np.searchsorted(is_filler.nonzero()[0], bounds), grams[~is_filler]
 
-    return Keys("bigint", of)
+    return of
 
 
 def _last_bytes(grams: np.ndarray, count: int) -> np.ndarray:

@@ -19,15 +19,13 @@ import pyarrow.compute as pc
 
 from galeworks.llm.batches import GOLDEN, group_starts, mixed, word_hashes
 
-_WHITE_SPACE = b" \t\n\x0b\x0c\r"
-
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """The sorted, distinct 64-bit hashes of each text's runs of ``width`` words, A-Z as a-z.
 
     A shorter text is one shingle, and one without words has none.
     """
-    words, bounds = word_hashes(pc.ascii_lower(texts), _WHITE_SPACE)
+    words, bounds = word_hashes(pc.ascii_lower(texts))
     # Zeros after each text complete the one shingle of a short text.
     padded = np.insert(words, np.repeat(bounds[1:], width - 1), 0)
     shingles = np.zeros(len(padded) - width + 1, np.uint64)

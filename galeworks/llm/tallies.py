@@ -7,39 +7,30 @@ and only the rare ones are joined, which removes both the bulk and the skew of t
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from galeworks.llm.batches import runs
+from galeworks.llm.batches import group_starts, list_array, runs
 from galeworks.llm.columns import whole_text
 from galeworks.llm.frames import stored
 from galeworks.operators.skew import salted_join
 
-_RUN_BYTES = 2 << 20
-_KEYS_HELD = 1 << 20
-
-
-@dataclass(frozen=True)
-class Keys:
-    """How texts are cut into keys of one SQL type.
+# Yields the 64-bit keys of some texts piece by piece: the bounds of each text's keys, and the keys.
+Keys = Callable[[pa.Array], Iterator[tuple[np.ndarray, np.ndarray]]]
 
-    ``of`` yields the keys of some texts piece by piece: the ascending number of each key's text,
-    and the keys.
-    """
-
-    sql_type: str
-    of: Callable[[pa.Array], Iterator[tuple[np.ndarray, pa.Array]]]
+_KEYS_HELD = 1 << 20
 
 
-def _merged(counts: list[pa.Table]) -> pa.Table:
-    summed = pa.concat_tables(counts).group_by("key", use_threads=False).aggregate([("n", "sum")])
-    return pa.table({"key": summed["key"], "n": summed["n_sum"]})
+def _merged(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = map(np.concatenate, zip(*counted))
+    order = np.argsort(keys, kind="stable")
+    starts = group_starts(keys[order])
+    return keys[order[starts]], np.add.reduceat(counts[order], starts)
 
 
 def count_keys(docs: DataFrame, keys: Keys) -> DataFrame:
@@ -47,18 +38,17 @@ def count_keys(docs: DataFrame, keys: Keys) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
-        for run in runs(batches, _RUN_BYTES):
-            for _, found in keys.of(run["text"]):
-                held.append(pa.table(pc.value_counts(found).flatten(), ["key", "n"]))
-                if sum(map(len, held)) > _KEYS_HELD:
+        for run in runs(batches):
+            for _, found in keys(run["text"]):
+                held.append(np.unique(found, return_counts=True))
+                if sum(len(counts) for _, counts in held) > _KEYS_HELD:
                     held = [_merged(held)]
-                    if len(held[0]) > _KEYS_HELD // 2:
-                        yield from held.pop().to_batches()
+                    if len(held[0][0]) > _KEYS_HELD // 2:
+                        yield pa.record_batch([*held.pop()], ["key", "n"])
         if held:
-            yield from _merged(held).to_batches()
+            yield pa.record_batch([*_merged(held)], ["key", "n"])
 
-    texts = docs.select(whole_text().alias("text"))
-    partial = texts.mapInArrow(count, f"key {keys.sql_type}, n bigint")
+    partial = docs.select(whole_text().alias("text")).mapInArrow(count, "key bigint, n bigint")
     return stored(partial.groupBy("key").agg(F.sum("n").alias("n")), "key-counts")
 
 
@@ -76,25 +66,24 @@ def sum_over_keys(
     shipped = docs.sparkSession.sparkContext.broadcast(head)
 
     def sum_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shipped.value
-        values = [np.append(known[name].to_numpy(), 0.0) for name in names]
-        for run in runs(batches, _RUN_BYTES):
-            numbers = np.arange(len(run) + 1)
-            bounds, rare_bounds = np.zeros((2, len(numbers)), np.int64)
+        known = pd.Index(shipped.value["key"].to_numpy())
+        values = [np.append(shipped.value[name].to_numpy(), 0.0) for name in names]
+        for run in runs(batches):
+            lengths, rare_bounds = np.zeros(len(run), np.int64), np.zeros(len(run) + 1, np.int64)
             sums, rare = np.zeros((len(names), len(run))), []
-            for text, found in keys.of(run["text"]):
-                places = pc.index_in(found, known["key"]).fill_null(-1).to_numpy()
+            for bounds, found in keys(run["text"]):
+                places = known.get_indexer(found)
+                present = np.diff(bounds) > 0
                 for total, value in zip(sums, values):
-                    total += np.bincount(text, value[places], len(run))
+                    total[present] += np.add.reduceat(value[places], bounds[:-1][present])
                 missed = (places < 0).nonzero()[0]
-                bounds += np.searchsorted(text, numbers)
-                rare_bounds += np.searchsorted(text[missed], numbers)
-                rare.append(found.take(missed))
-            lists = pa.ListArray.from_arrays(rare_bounds.astype(np.int32), pa.concat_arrays(rare))
-            columns = [run["doc_id"], np.diff(bounds), lists, *sums]
+                lengths += np.diff(bounds)
+                rare_bounds += np.searchsorted(missed, bounds)
+                rare.append(found[missed])
+            columns = [run["doc_id"], lengths, list_array(np.concatenate(rare), rare_bounds), *sums]
             yield pa.record_batch(columns, ["doc_id", "n_keys", "rare", *names])
 
-    added = ["n_keys bigint", f"rare array<{keys.sql_type}>", *(f"{name} double" for name in names)]
+    added = ["n_keys bigint", "rare array<bigint>", *(f"{name} double" for name in names)]
     texts = docs.select("doc_id", whole_text().alias("text"))
     schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(", ".join(added))])
     partial = texts.mapInArrow(sum_frequent, schema)

@@ -11,14 +11,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from galeworks.llm.tallies import Keys, count_keys, most_frequent, sum_over_keys
+from galeworks.llm.batches import word_hashes
+from galeworks.llm.tallies import count_keys, most_frequent, sum_over_keys
 
 
-def _words(texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    found = split.flatten()
-    is_word = pc.not_equal(found, "")
-    yield pc.list_parent_indices(split).filter(is_word).to_numpy(), found.filter(is_word)
+def _words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    hashes, bounds = word_hashes(pc.ascii_lower(texts))
+    yield bounds, hashes.view(np.int64)
 
 
 def unigram_scores(
@@ -28,10 +27,10 @@ def unigram_scores(
 
     A text's tokens are its words with A-Z in lower case, and one end token; a null or empty text
     has only that. A token seen c times among N, of which V are distinct, has the probability
-    (c + smoothing) / (N + smoothing * (V + 1)). Without training rows every score is 0.
+    (c + smoothing) / (N + smoothing * (V + 1)). Without training rows every score is 0. Words are
+    told apart by 64-bit hashes.
     """
-    keys = Keys("string", _words)
-    counts = count_keys(training, keys)
+    counts = count_keys(training, _words)
     ends = training.count()
     words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens, kinds = words + ends, distinct + (ends > 0)
@@ -40,7 +39,7 @@ def unigram_scores(
     unseen = math.log10(smoothing / (tokens + smoothing * (kinds + 1)))
     gain = F.log10(F.col("n") / smoothing + 1)
     gains = counts.select("key", F.lit(1.0).alias("known"), gain.alias("gain"))
-    sums = sum_over_keys(docs, keys, most_frequent(counts, broadcast_words), lambda _: gains)
+    sums = sum_over_keys(docs, _words, most_frequent(counts, broadcast_words), lambda _: gains)
 
     n_tokens = F.col("n_keys") + 1
     return sums.select(
