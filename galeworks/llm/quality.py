@@ -1,8 +1,8 @@
 """Judging text quality by rules and a likelihood ratio, in built-in functions only.
 
-Tokens and token pairs are hashed into a fixed number of buckets. The bucket counts of trusted
-texts and of the raw corpus give two multinomials, and a text's score is its mean log-likelihood
-ratio between them (Xie et al. 2023, "Data selection via importance resampling").
+Words, pairs of words and runs of punctuation are hashed into a fixed number of buckets. The bucket
+counts of trusted texts and of the raw corpus give two multinomials, and a text's score is its mean
+log-likelihood ratio between them (Xie et al. 2023, "Data selection via importance resampling").
 """
 
 from __future__ import annotations
@@ -14,15 +14,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from galeworks.llm.columns import WORD, bigram_hashes, let, whole_text, words
-from galeworks.operators.rows import free_name
+from galeworks.llm.columns import WORD, let, whole_text, words
+from galeworks.operators.rows import free_name, with_costly_columns
 
 # The model becomes part of the plan, so its size is limited.
 MAX_BUCKETS = 1 << 18
 # Ratios are whole multiples of this, so their sums are exact and never depend on order.
 _UNIT = 1e-4
-# Runs of ASCII punctuation are tokens of their own: they say much about spam and markup.
-_TOKEN = r"[^\x00-/:-@\[-`{-~]+|\p{Punct}+"
+# Runs of ASCII punctuation say much about spam and markup, whatever words they stick to.
+_PUNCTUATION = r"\p{Punct}+"
 _SYMBOL = "[#*$%&|<>]"
 
 
@@ -32,18 +32,22 @@ class QualityModel:
 
     ratios: tuple[int, ...]
 
-    def score(self, text: Column) -> Column:
-        """The mean log-likelihood ratio of the text's n-grams in nats; 0 if it has none."""
+    def score(self, text: Column, tokens: Column) -> Column:
+        """The mean log-likelihood ratio, in nats, of a text with these words; 0 without any."""
         ratios = F.from_json(F.lit(json.dumps(self.ratios, separators=",:")), "array<bigint>")
 
-        def add(total: Column, gram: Column) -> Column:
-            return total + ratios[_bucket(gram, len(self.ratios))]
+        def summed(grams: Column, *parts: str) -> Column:
+            def add(total: Column, gram: Column) -> Column:
+                values = [gram[part] for part in parts] or [gram]
+                return total + ratios[_bucket(len(self.ratios), *values)]
 
-        def mean(grams: Column) -> Column:
-            total = F.aggregate(grams, F.lit(0).cast("long"), add)
-            return total * _UNIT / F.greatest(F.size(grams), F.lit(1))
+            return F.aggregate(grams, F.lit(0).cast("long"), add)
 
-        return let(_grams(text), mean)
+        def mean(marks: Column) -> Column:
+            total = summed(tokens) + summed(_pairs(tokens), "word", "next") + summed(marks)
+            return total * _UNIT / F.greatest(2 * F.size(tokens) - 1 + F.size(marks), F.lit(1))
+
+        return let(_punctuation(text), mean)
 
 
 @dataclass(frozen=True)
@@ -63,14 +67,18 @@ class QualityRules:
         return (n_words < self.min_words) | (100 * n_repeat_words > self.max_repeat_percent * n_words)
 
 
-def _grams(text: Column) -> Column:
-    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-    unigrams = F.transform(tokens, lambda token: F.xxhash64(token))
-    return let(unigrams, lambda hashes: F.concat(hashes, bigram_hashes(hashes)))
+def _punctuation(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_PUNCTUATION), 0)
+
+
+def _pairs(tokens: Column) -> Column:
+    count = F.greatest(F.size(tokens) - 1, F.lit(0))
+    word, following = (F.slice(tokens, start, count) for start in (1, 2))
+    return F.arrays_zip(word.alias("word"), following.alias("next"))
 
 
-def _bucket(gram: Column, buckets: int) -> Column:
-    return F.pmod(gram, F.lit(buckets)).cast("int")
+def _bucket(buckets: int, *parts: Column | str) -> Column:
+    return F.pmod(F.hash(*parts), F.lit(buckets))
 
 
 def fit_quality_model(
@@ -85,8 +93,15 @@ def fit_quality_model(
         raise ValueError(f"there must be from 1 to {MAX_BUCKETS} buckets")
 
     def histogram(docs: DataFrame) -> list[int]:
-        grams = docs.select(F.explode(_grams(whole_text())).alias("gram"))
-        counts = dict(grams.groupBy(_bucket(F.col("gram"), buckets)).count().collect())
+        text = whole_text()
+        split = docs.select(words(text).alias("words"), _punctuation(text).alias("marks"))
+        # One row per place keeps the hashing in generated code. Shorter lists are padded with nulls.
+        following = F.slice("words", 2, F.size("words")).alias("next")
+        places = split.select(F.inline(F.arrays_zip("words", following, "marks")))
+        grams = (["words"], ["words", "next"], ["marks"])
+        found = (F.when(F.isnotnull(parts[-1]), _bucket(buckets, *parts)) for parts in grams)
+        rows = places.select(F.stack(F.lit(len(grams)), *found).alias("bucket")).dropna()
+        counts = dict(rows.groupBy("bucket").count().collect())
         return [counts.get(bucket, 0) for bucket in range(buckets)]
 
     in_raw, in_trusted = histogram(raw), histogram(trusted)
@@ -104,23 +119,30 @@ def fit_quality_model(
 def _repeat_words(tokens: Column) -> Column:
     """How many words lie in a three-word window that occurs more than once.
 
-    Windows are compared by a 64-bit hash, and sorting brings equal ones together.
+    Each window is one number, its hash above its start, so sorting brings equal windows together.
+    Neighbours with equal hashes are then compared word by word.
     """
 
-    def covered(ordered: Column) -> Column:
+    def with_start_bits(mask: Column) -> Column:
+        def window(start: Column) -> Column:
+            content = F.xxhash64(*(tokens[start + step] for step in range(3)))
+            return content.bitwiseOR(mask) - start
+
         def places(one: Column, other: Column) -> Column:
-            both = [window["start"] + step for window in (one, other) for step in range(3)]
-            return F.when(one["hash"] == other["hash"], F.array(*both))
+            starts = [(mask - key.bitwiseAND(mask)).cast("int") for key in (one, other)]
+            same = F.slice(tokens, starts[0] + 1, 3) == F.slice(tokens, starts[1] + 1, 3)
+            both = F.array(*(start + step for start in starts for step in range(3)))
+            return F.when((one.bitwiseOR(mask) >= other) & same, both)
 
-        neighbours = F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), places)
-        return F.size(F.array_distinct(F.flatten(F.array_compact(neighbours))))
+        def covered(ordered: Column) -> Column:
+            neighbours = F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), places)
+            return F.size(F.array_distinct(F.flatten(F.array_compact(neighbours))))
 
-    def window(start: Column) -> Column:
-        content = F.xxhash64(*(tokens[start + step] for step in range(3)))
-        return F.struct(content.alias("hash"), start.alias("start"))
+        windows = F.transform(F.sequence(F.lit(0), F.size(tokens) - 3), window)
+        return let(F.sort_array(windows), covered)
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(tokens) - 3), window)
-    return F.when(F.size(tokens) > 3, let(F.sort_array(windows), covered)).otherwise(0).cast("long")
+    mask = F.pow(2, F.ceil(F.log2(F.size(tokens)))).cast("long") - 1
+    return F.when(F.size(tokens) > 3, let(mask, with_start_bits)).otherwise(0).cast("long")
 
 
 def _statistics(text: Column, tokens: Column) -> dict[str, Column]:
@@ -146,10 +168,11 @@ def judge_quality(
     ``rules.min_score`` is kept. Each row is judged alone, with no shuffle.
     """
     name = free_name(docs, "_words")
-    measured = docs.withColumn(name, words(whole_text()))
-    measured = measured.withColumns(_statistics(whole_text(), F.col(name))).drop(name)
+    measured = with_costly_columns(docs, **{name: words(whole_text())})
+    measured = measured.withColumns(_statistics(whole_text(), F.col(name)))
     failed = rules.fails_base(F.col("n_words"), F.col("n_repeat_words"))
-    scored = measured.withColumns({"base_failed": failed, "score": model.score(whole_text())})
+    score = model.score(whole_text(), F.col(name))
+    scored = measured.withColumns({"base_failed": failed, "score": score}).drop(name)
     return scored.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= rules.min_score))
 
 
@@ -157,9 +180,10 @@ def drop_low_quality(
     docs: DataFrame, model: QualityModel, rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """The rows that :func:`judge_quality` keeps, unchanged."""
+    text = whole_text()
 
-    def fails(tokens: Column) -> Column:
-        return rules.fails_base(F.size(tokens).cast("long"), _repeat_words(tokens))
+    def passes(tokens: Column) -> Column:
+        failed = rules.fails_base(F.size(tokens).cast("long"), _repeat_words(tokens))
+        return (model.score(text, tokens) >= rules.min_score) & ~failed
 
-    text = whole_text()
-    return docs.where(~let(words(text), fails) & (model.score(text) >= rules.min_score))
+    return docs.where(let(words(text), passes))
