@@ -16,7 +16,7 @@ def url_host(url: Column | str) -> Column:
 
 
 def _lines(pages: DataFrame, host: Column) -> DataFrame:
-    """The lines that hold a word, with their ``place`` and digests of ``site``, ``page``, ``line``."""
+    """The lines with a word: their ``place``, and digests of ``site``, ``page`` and ``line``."""
     keyed = pages.select(digest(host).alias("site"), digest(host, "text").alias("page"), "text")
     split = keyed.select("site", "page", F.posexplode(F.split("text", "\n")).alias("place", "line"))
     return split.where(F.col("line").rlike(WORD)).withColumn("line", digest("site", "line"))

@@ -31,9 +31,9 @@ def assemble_captures(records: DataFrame, records_per_row: int = 1_000) -> DataF
     """One row per capture: ``capture_id``, ``part``, ``response``, ``requests`` and ``metadata``.
 
     ``records`` need ``record_id``, ``record_type`` and ``concurrent_to``. All their columns are
-    nested, so drop those that are not wanted first. A request or metadata record joins the response,
-    revisit or resource that it names or that names it, directly or else through one other record;
-    among several, that with the smallest id. One that reaches none is a capture without a response.
+    nested, so first drop those that are not wanted. A request or metadata record joins the
+    response, revisit or resource that it names or that names it, directly or else through one other
+    record; among several, that with the smallest id. One that reaches none is a capture of its own.
 
     Records of other types or without an id are left out, and a repeated row counts once. A capture
     of over ``records_per_row`` records continues in further rows, numbered in ``part``.

@@ -25,7 +25,7 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def with_running_total(rows: DataFrame, order: Sequence[str], value: Column) -> DataFrame:
-    """Add ``total``, the sum of ``value`` up to each row in ``order``, range by range in parallel."""
+    """Add ``total``, the sum of ``value`` up to each row in ``order``, with a task per range."""
     ranged = rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
     in_order = KeyOrder([], order, F.col("range"))
     return in_order.scan(stored(ranged, "ranges"), total=so_far(SUM, value)).drop("range")
@@ -44,7 +44,8 @@ def _with_match(rows: DataFrame, key: Column, table: DataFrame, how: str) -> tup
     if Folder(spark, path).size("") <= BROADCAST_BYTES:
         joined = keyed.join(F.broadcast(lookup), on, how)
     else:
-        joined = salted_join(keyed.withColumn(task, F.spark_partition_id()), lookup, [on], task, how)
+        dealt = keyed.withColumn(task, F.spark_partition_id())
+        joined = salted_join(dealt, lookup, [on], task, how)
     return joined.drop(on, task), match
 
 

@@ -100,8 +100,9 @@ def _profiles(texts: DataFrame, join: JaccardJoin) -> DataFrame:
             rows = map(profile, run["doc_id"].to_pylist(), sets)
             yield pa.record_batch(list(zip(*rows)), schema=schema)
 
-    fields = "n_shingles bigint, fingerprint binary, bands array<struct<owner bigint, spare bigint>>"
-    return texts.mapInArrow(describe, f"doc_id bigint, {fields}")
+    bands = "bands array<struct<owner bigint, spare bigint>>"
+    fields = f"doc_id bigint, n_shingles bigint, fingerprint binary, {bands}"
+    return texts.mapInArrow(describe, fields)
 
 
 def _is_shared(marks: np.ndarray, owners: np.ndarray) -> np.ndarray:
@@ -177,7 +178,9 @@ def _shared_subsets(texts: DataFrame, join: JaccardJoin, shards: int) -> DataFra
     return tallies.groupBy("shard").applyInArrow(add_up, "owner bigint, shared bigint")
 
 
-def _unsettled_sets(texts: DataFrame, nodes: DataFrame, shards: int, join: JaccardJoin) -> DataFrame:
+def _unsettled_sets(
+    texts: DataFrame, nodes: DataFrame, shards: int, join: JaccardJoin
+) -> DataFrame:
     """The sets that may have a partner: ``node``, ``rank``, ``size``, ``shingles``, ``pivots``.
 
     The more a set shares, the lower its rank, and the likelier it is the centre of its group.
@@ -189,7 +192,8 @@ def _unsettled_sets(texts: DataFrame, nodes: DataFrame, shards: int, join: Jacca
     chosen = attach(texts, F.col("doc_id"), ranks.where("rank < 0"), "inner").distinct()
 
     def pivots(shingles: np.ndarray) -> np.ndarray:
-        filled = (partitioning.filled_subsets(shingles, b) for b in partitioning.bands(len(shingles)))
+        own_bands = partitioning.bands(len(shingles))
+        filled = (partitioning.filled_subsets(shingles, band) for band in own_bands)
         return np.concatenate([signatures[:_PIVOTS_PER_BAND] for signatures in filled])
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,7 +207,7 @@ def _unsettled_sets(texts: DataFrame, nodes: DataFrame, shards: int, join: Jacca
 
 
 def _leaders(sets: DataFrame) -> DataFrame:
-    """Each ``node`` with the ``leader`` of each of its pivots' lists, and that list's ``length``."""
+    """Each ``node`` with the ``leader`` and ``length`` of the list of each of its pivots."""
     entries = sets.select("node", "rank", F.explode("pivots").alias("pivot"))
     lists = entries.groupBy("pivot").agg(
         F.min(F.struct("rank", "node"))["node"].alias("leader"), F.count("*").alias("length")
@@ -317,8 +321,8 @@ def _candidates(postings: DataFrame) -> DataFrame:
     tiles = met.groupBy(F.struct("probe_block", "block").alias("tile")).agg(
         *(F.array_distinct(F.flatten(F.collect_set(n))).alias(n) for n in ("probe_nodes", "nodes"))
     )
-    sides = tiles.selectExpr("tile", "stack(2, true, probe_nodes, false, nodes) AS (is_probe, nodes)")
-    return sides.select("tile", "is_probe", F.explode("nodes").alias("node"))
+    sides = tiles.selectExpr("tile", "stack(2, true, probe_nodes, false, nodes) AS (is_probe, ids)")
+    return sides.select("tile", "is_probe", F.explode("ids").alias("node"))
 
 
 def _verified(candidates: DataFrame, blocks: DataFrame, join: JaccardJoin) -> DataFrame:

@@ -81,7 +81,9 @@ def _gram_counts(text: str, settings: LanguageSettings) -> tuple[np.ndarray, np.
     return features[bounds[:-1]].astype(np.intp), bounds[1:] - bounds[:-1]
 
 
-def _tf_idf(text: str, settings: LanguageSettings, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _tf_idf(
+    text: str, settings: LanguageSettings, idf: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The features of a text and their values, scaled to length 1."""
     features, counts = _gram_counts(text, settings)
     values = (1 + np.log(counts.astype(np.float32))) * idf[features]
@@ -118,7 +120,7 @@ def _idf(labelled: DataFrame, total: int, settings: LanguageSettings) -> np.ndar
 def _examples(
     labelled: DataFrame, sizes: dict[str, int], idf: np.ndarray, settings: LanguageSettings
 ) -> DataFrame:
-    """The vectors of the chosen texts. Each language has so many slots, which hold one text each."""
+    """The vectors of the chosen texts. A language has a fixed number of slots for one text."""
     slots = settings.examples_per_language
     label = (F.array_position(F.lit([*sizes]), F.col("lang")) - 1).cast("int")
     drawn = labelled.select("text", label.alias("label"), F.xxhash64("text").alias("draw"))

@@ -96,7 +96,8 @@ def _log_probabilities(grams: np.ndarray, levels: list[_Level]) -> np.ndarray:
         paid = escape > 0
         weight = np.where(count > 0, count, escape)[paid]
         result[pending[paid]] += np.log10(weight / (total - excluded_total + escape)[paid])
-        pending, excluded_total, excluded_kinds = (a[count == 0] for a in (pending, excluded, kinds))
+        unseen = count == 0
+        pending, excluded_total, excluded_kinds = pending[unseen], excluded[unseen], kinds[unseen]
     result[pending] -= np.log10(SYMBOLS - excluded_kinds)
     return result
 

@@ -64,7 +64,8 @@ class QualityRules:
 
     def fails_base(self, n_words: Column, n_repeat_words: Column) -> Column:
         """Whether a text is too short or too repetitive, whatever its score."""
-        return (n_words < self.min_words) | (100 * n_repeat_words > self.max_repeat_percent * n_words)
+        repetitive = 100 * n_repeat_words > self.max_repeat_percent * n_words
+        return (n_words < self.min_words) | repetitive
 
 
 def _punctuation(text: Column) -> Column:
@@ -95,7 +96,7 @@ def fit_quality_model(
     def histogram(docs: DataFrame) -> list[int]:
         text = whole_text()
         split = docs.select(words(text).alias("words"), _punctuation(text).alias("marks"))
-        # One row per place keeps the hashing in generated code. Shorter lists are padded with nulls.
+        # One row per place keeps the hashing in generated code. Shorter lists end in nulls.
         following = F.slice("words", 2, F.size("words")).alias("next")
         places = split.select(F.inline(F.arrays_zip("words", following, "marks")))
         grams = (["words"], ["words", "next"], ["marks"])

@@ -40,7 +40,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_corpus(spark, data_dir), _in_fold(0, 10)
     training = docs.where(~held_out)
     # The two scores are matched on a key that also serves rows whose id is null or repeated.
-    keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text")).alias("doc_id"), "text")
+    keyed = docs.withColumn("doc_id", F.struct("doc_id", F.xxhash64("text").alias("text")))
     model = ppm_scores(keyed, train_ppm(training, fold_case=True)).dropDuplicates(["doc_id"])
     scores = unigram_scores(keyed, training).join(model, "doc_id")
     scores = scores.withColumn("doc_id", F.col("doc_id.doc_id"))

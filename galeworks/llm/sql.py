@@ -65,8 +65,8 @@ judged AS (
     FROM lines
 )
 SELECT doc_id, source,
-       IF(is_null, NULL, coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), ''))
-           AS text,
+       IF(is_null, NULL,
+          coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS text,
        count(*) FILTER (dropped) AS n_dropped_lines
 FROM judged GROUP BY doc_id, source, is_null
 """

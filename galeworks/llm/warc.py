@@ -46,12 +46,13 @@ def payload_digest(payload: Column) -> Column:
 def _record_id(capture: Column, role: str) -> Column:
     """A name-based UUID, so that a repeated task writes the same records."""
     digits = F.md5(F.concat(F.lit(role), capture.cast("string")))
-    return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(digits, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def _fields(values: dict[str, Column | str]) -> Column:
     """A ``name: value`` line for each value that is not null."""
-    lines = (F.concat(F.lit(f"{name}: "), F.lit(value), F.lit(_CRLF)) for name, value in values.items())
+    lines = (F.concat(F.lit(f"{name}: "), F.lit(values[name]), F.lit(_CRLF)) for name in values)
     return F.concat_ws("", *lines)
 
 
