@@ -85,7 +85,8 @@ def stream_parquet(
 def written(rows: DataFrame, path: str, *divided_by: str) -> DataFrame:
     """Write ``rows`` as Parquet to a path that does not exist yet, and return them from there."""
     rows.write.parquet(path, partitionBy=list(divided_by))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    read = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return read.select(*rows.columns) if divided_by else read
 
 
 def dataset_path(data_dir: str, name: str) -> str:
