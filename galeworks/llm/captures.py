@@ -17,7 +17,7 @@ def _owners(records: DataFrame) -> DataFrame:
     is_response = F.col("record_type").isin(*_RESPONSES)
     named = records.select("record_id", F.explode("concurrent_to").alias("other"))
     links = named.selectExpr("stack(2, record_id, other, other, record_id) AS (via, record_id)")
-    responses = records.where(is_response).select(F.col("record_id").alias("via")).distinct()
+    responses = records.where(is_response).select(F.col("record_id").alias("via"))
 
     def neighbours(placed: DataFrame) -> DataFrame:
         reached = salted_join(links, placed.toDF("via", "capture_id"), ["via"], "record_id")
@@ -35,18 +35,18 @@ def assemble_captures(records: DataFrame, records_per_row: int = 1_000) -> DataF
     response, revisit or resource that it names or that names it, directly or else through one other
     record; among several, that with the smallest id. One that reaches none is a capture of its own.
 
-    Records of other types or without an id are left out, and a repeated row counts once. A capture
+    Records of other types or without an id are left out, and a repeated id counts once. A capture
     of over ``records_per_row`` records continues in further rows, numbered in ``part``.
     """
     usable = F.isnotnull("record_id") & F.col("record_type").isin(*_RESPONSES, *_COMPANIONS)
-    records = stored(records.where(usable), "warc-records")
+    records = stored(records.where(usable).dropDuplicates(["record_id"]), "warc-records")
     packed = records.select("record_id", "record_type", F.struct("*").alias("record"))
     is_response = F.col("record_type").isin(*_RESPONSES)
     capture_id = F.coalesce(F.when(~is_response, F.col("capture_id")), "record_id")
     placed = attach(packed, F.col("record_id"), _owners(records))
     placed = placed.withColumn("capture_id", capture_id)
 
-    parts = F.ceil(F.count_distinct("record_id") / records_per_row).alias("parts")
+    parts = F.ceil(F.count("*") / records_per_row).alias("parts")
     oversized = placed.groupBy("capture_id").agg(parts).where("parts > 1")
     part = F.when(~is_response, F.pmod(F.xxhash64("record_id"), F.col("parts")))
     rows = attach(placed, F.col("capture_id"), oversized).groupBy(
@@ -54,7 +54,7 @@ def assemble_captures(records: DataFrame, records_per_row: int = 1_000) -> DataF
     )
 
     def listed(wanted: Column) -> Column:
-        return F.sort_array(F.collect_set(F.when(wanted, F.col("record"))))
+        return F.sort_array(F.collect_list(F.when(wanted, F.col("record"))))
 
     return rows.agg(
         F.get(listed(is_response), 0).alias("response"),

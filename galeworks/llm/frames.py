@@ -50,7 +50,7 @@ def _with_match(rows: DataFrame, key: Column, table: DataFrame, how: str) -> tup
 
 
 def attach(rows: DataFrame, key: Column, table: DataFrame, how: str = "left") -> DataFrame:
-    """Add to ``rows`` the other columns of the row of ``table`` whose first column equals ``key``.
+    """Add to ``rows`` the other columns of each row of ``table`` whose first one equals ``key``.
 
     ``table`` is computed at once and measured. A small one is broadcast, so ``rows`` stay where
     they are. A large one is joined by a shuffle in which the hot keys of ``rows`` are salted.

@@ -209,7 +209,7 @@ def _read_record(stream: BinaryIO) -> dict | None:
 def _records(archive: str, content: bytes) -> Iterator[dict]:
     stream = io.BytesIO(content)
     if content.startswith(b"\x1f\x8b"):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
+        stream = gzip.GzipFile(fileobj=stream)
     place = {"archive": archive, "record_no": 0}
     try:
         while record := _read_record(stream):
