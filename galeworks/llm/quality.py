@@ -34,20 +34,21 @@ class QualityModel:
 
     def score(self, text: Column, tokens: Column) -> Column:
         """The mean log-likelihood ratio, in nats, of a text with these words; 0 without any."""
-        ratios = F.from_json(F.lit(json.dumps(self.ratios, separators=",:")), "array<bigint>")
+        table = F.from_json(F.lit(json.dumps(self.ratios, separators=",:")), "array<bigint>")
 
-        def summed(grams: Column, *parts: str) -> Column:
-            def add(total: Column, gram: Column) -> Column:
-                values = [gram[part] for part in parts] or [gram]
-                return total + ratios[_bucket(len(self.ratios), *values)]
+        def mean(ratios: Column, marks: Column) -> Column:
+            def summed(grams: Column, *parts: str) -> Column:
+                def add(total: Column, gram: Column) -> Column:
+                    values = [gram[part] for part in parts] or [gram]
+                    return total + ratios[_bucket(len(self.ratios), *values)]
 
-            return F.aggregate(grams, F.lit(0).cast("long"), add)
+                return F.aggregate(grams, F.lit(0).cast("long"), add)
 
-        def mean(marks: Column) -> Column:
             total = summed(tokens) + summed(_pairs(tokens), "word", "next") + summed(marks)
             return total * _UNIT / F.greatest(2 * F.size(tokens) - 1 + F.size(marks), F.lit(1))
 
-        return let(_punctuation(text), mean)
+        # Rows held in memory are evaluated before constants are folded, so the table is bound.
+        return let(table, lambda ratios: let(_punctuation(text), lambda marks: mean(ratios, marks)))
 
 
 @dataclass(frozen=True)
@@ -131,9 +132,9 @@ def _repeat_words(tokens: Column) -> Column:
 
         def places(one: Column, other: Column) -> Column:
             starts = [(mask - key.bitwiseAND(mask)).cast("int") for key in (one, other)]
-            same = F.slice(tokens, starts[0] + 1, 3) == F.slice(tokens, starts[1] + 1, 3)
+            own, theirs = (F.array(*(tokens[at + step] for step in range(3))) for at in starts)
             both = F.array(*(start + step for start in starts for step in range(3)))
-            return F.when((one.bitwiseOR(mask) >= other) & same, both)
+            return F.when((one.bitwiseOR(mask) >= other) & (own == theirs), both)
 
         def covered(ordered: Column) -> Column:
             neighbours = F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), places)

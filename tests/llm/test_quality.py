@@ -47,7 +47,7 @@ def test_statistics_equal_plain_counts(spark):
     texts = [
         *ODD_TEXTS,
         *("".join(draw.choices(parts, k=draw.randint(1, 90))) for _ in range(200)),
-        *("a " * count for count in range(1, 6)),
+        *("a " * count for count in (1, 2, 3, 4, 5, 200_000)),
         " ".join(half_repeated),
         " ".join([*half_repeated, "w15"]),
         " ".join(prose(0, 100_000)),

@@ -53,7 +53,7 @@ def test_every_job_copes_with_tables_that_hold_nothing(spark, small_data, tmp_pa
 
 
 def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
-    clean, item = [" ".join(prose(n, 120)) for n in range(40)], " ".join(prose(-1, 20))
+    clean, item = [" ".join(prose(n, 120)) for n in range(40)], " ".join(prose(60, 20))
     texts = [f"Our menu\n{text}" if n % 2 else text for n, text in enumerate(clean)]
     # Made up for the test: a copy, a near copy, a leaked item and junk.
     texts += [clean[0], f"{clean[3]} more", f"{' '.join(prose(50, 90))} {item}"]
