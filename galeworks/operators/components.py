@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galeworks.operators.ranking import earliest
-from galeworks.session import checkpointed, workspace
+from galeworks.session import checkpointed, scratch, workspace
 from galeworks.sources.datasets import written
 
 
@@ -47,14 +47,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shrinks the graph by a constant factor in expectation, so even a long chain takes a logarithmic
     number of ever smaller passes. The joins at a hub are split by adaptive execution.
     """
-    edges = _simple(edges.toDF("a", "b"))
     passes = []
-    while not edges.isEmpty():
-        leaders = checkpointed(_leaders(edges, len(passes)))
-        passes.append(leaders)
-        edges = _simple(_renamed(_renamed(edges, "a", leaders), "b", leaders))
-
-    components = passes.pop() if passes else edges
+    with scratch(edges.sparkSession):
+        remaining = _simple(edges.toDF("a", "b"))
+        while not remaining.isEmpty():
+            leaders = checkpointed(_leaders(remaining, len(passes)))
+            passes.append(leaders)
+            remaining = _simple(_renamed(_renamed(remaining, "a", leaders), "b", leaders))
+
+    components = passes.pop() if passes else edges.limit(0)
     for leaders in reversed(passes):
         components = leaders.join(components.toDF("leader", "final"), "leader", "left").selectExpr(
             "node", "coalesce(final, leader)"

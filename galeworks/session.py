@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ SQL_DEFAULTS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+# The folder of the innermost ``scratch`` block that this thread is in.
+_SCRATCH: ContextVar[str | None] = ContextVar("scratch", default=None)
 
 
 def build_session(
@@ -55,7 +58,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 def workspace(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_SCRATCH.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Make a new folder for each :func:`workspace` taken in the block, and remove it afterwards.
+
+    Whatever is used after the block must be checkpointed, or lie in a workspace taken before it.
+    """
+    context, path = spark.sparkContext, workspace(spark, "scratch")
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    system = folder.getFileSystem(context._jsc.hadoopConfiguration())
+    if system.exists(folder) or not system.mkdirs(folder):
+        raise OSError(f"could not make {path}")
+    token = _SCRATCH.set(path)
+    try:
+        yield
+    finally:
+        _SCRATCH.reset(token)
+        system.delete(folder, True)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
