@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galeworks.operators.ordered import SUM, KeyOrder, so_far
 from galeworks.operators.rows import free_name
 from galeworks.operators.skew import salted_join
-from galeworks.session import workspace
+from galeworks.session import scratch, workspace
 from galeworks.sources.datasets import written
 from galeworks.sources.files import Folder
 
@@ -24,6 +24,13 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return written(rows, workspace(rows.sparkSession, purpose))
 
 
+def settled(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Store what ``compute`` returns, and remove the intermediate tables that it stored."""
+    path = workspace(spark, purpose)
+    with scratch(spark):
+        return written(compute(), path)
+
+
 def with_running_total(rows: DataFrame, order: Sequence[str], value: Column) -> DataFrame:
     """Add ``total``, the sum of ``value`` up to each row in ``order``, with a task per range."""
     ranged = rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id())

@@ -1,5 +1,7 @@
 """Joining results back to wide rows, and the array helpers."""
 
+from pathlib import Path
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from galeworks.llm import frames
 from galeworks.llm.batches import runs, word_hashes
 from galeworks.llm.columns import digest
+from galeworks.session import shared_folder
 from tests.llm.support import with_clashing_columns
 from tests.support import records, values
 
@@ -30,6 +33,14 @@ def test_both_plans_attach_the_same_and_keep_other_columns(
     assert records(rest, "id") == records(rows.where("id = 0 OR id >= 80"), "id")
 
 
+def test_a_settled_result_outlives_its_intermediate_tables(spark):
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    result = frames.settled(spark, lambda: frames.stored(spark.range(3), "step"), "result")
+    assert [path.name.split("-")[0] for path in set(folder.iterdir()) - before] == ["result"]
+    assert values(result, "id") == [(0,), (1,), (2,)]
+
+
 def test_running_totals_cross_partitions(spark):
     totals = frames.with_running_total(spark.range(50).repartition(3), ["id"], F.col("id"))
     assert values(totals, "id", "total") == [(n, n * (n + 1) // 2) for n in range(50)]
