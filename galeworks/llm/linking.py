@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from galeworks.llm.frames import attach, stored
 from galeworks.operators.components import connected_components
 
-# A graph of at most so many links is contracted by one task, and a larger one by repeated joins.
+# A task contracts about this many links at once. A larger graph is finished by repeated joins.
 LINKS_PER_TASK = 1_000_000
 LABELS = "node bigint, label bigint"
 
@@ -33,9 +33,21 @@ def contract(ones: np.ndarray, others: np.ndarray) -> pa.Table:
 
 
 def _contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if held := list(batches):
-        ends = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
-        yield from contract(*ends).to_batches()
+    """Replace each bounded run of links by stars that connect the same nodes."""
+
+    def stars(links: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        ends = (column.to_numpy() for column in pa.Table.from_batches(links).columns)
+        return contract(*ends).to_batches()
+
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += len(batch)
+        if count > LINKS_PER_TASK:
+            yield from stars(held)
+            held, count = [], 0
+    if held:
+        yield from stars(held)
 
 
 def smallest_linked(links: DataFrame) -> DataFrame:
@@ -43,7 +55,8 @@ def smallest_linked(links: DataFrame) -> DataFrame:
     links = stored(links, "links")
     if links.count() <= LINKS_PER_TASK:
         return stored(links.coalesce(1).mapInArrow(_contract_partition, LABELS), "labels")
-    members = stored(connected_components(links), "components")
+    stars = links.mapInArrow(_contract_partition, LABELS)
+    members = stored(connected_components(stars), "components")
     smallest = members.groupBy("component").agg(F.min("node").alias("label"))
     labelled = attach(members, F.col("component"), smallest, "inner")
     return stored(labelled.where("node <> label").select("node", "label"), "labels")
