@@ -11,6 +11,7 @@ The filter is the pigeonhole of :mod:`galeworks.llm.segments`. The job applies i
 4. The candidates are verified block against block, and only links that join two groups are kept.
 
 Lists are reduced to an entry per task or block before any shuffle, and no step lists pairs.
+Where the pairs themselves are wanted, :func:`similar_texts` leaves out step 2 and keeps every link.
 """
 
 from __future__ import annotations
@@ -24,12 +25,12 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from galeworks.llm.batches import arrays_of, group_starts, list_array, looked_up, mixed, runs
 from galeworks.llm.columns import whole_text
-from galeworks.llm.frames import attach, stored, with_running_total, without
+from galeworks.llm.frames import attach, settled, stored, with_running_total, without
 from galeworks.llm.linking import LABELS, contract, smallest_linked
 from galeworks.llm.segments import BlockIndex, Partitioning, overlaps, shingle_sets
 from galeworks.operators.skew import fan_out_join, salted_join
@@ -40,6 +41,7 @@ _SUBSETS_PER_BATCH = 1 << 20
 _KNOWN_SHARED = 0
 # In place of an owner. Real ones end in their band, which is never 0.
 _SEVERAL = 0
+_LINKABLE = "doc_id IS NOT NULL AND n_shingles > 0"
 
 
 @dataclass(frozen=True)
@@ -325,33 +327,33 @@ def _candidates(postings: DataFrame) -> DataFrame:
     return sides.select("tile", "is_probe", F.explode("ids").alias("node"))
 
 
-def _verified(candidates: DataFrame, blocks: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Links between labels: for each tile, just enough to connect all that is similar in it."""
-    partitioning = join.partitioning
+def _tiles(blocks: DataFrame, join: JaccardJoin) -> GroupedData:
+    """Index and probe ``blocks``: for each pair of them, the sets that may link across it."""
+    postings = stored(_postings(blocks, _contested_lists(blocks, join), join), "postings")
+    candidates = stored(_candidates(postings), "candidates")
+    return salted_join(candidates, blocks.drop("block"), ["node"], "tile").groupBy("tile")
 
-    def verify(tile: pa.Table) -> pa.Table:
-        sides = [tile.filter(pc.equal(tile["is_probe"], side)) for side in (True, False)]
-        overlap = overlaps(*(arrays_of(side["shingles"]) for side in sides))
-        sizes, others = (pc.list_value_length(side["shingles"]).to_numpy() for side in sides)
-        linked = partitioning.links(overlap, sizes[:, None], others).nonzero()
-        return contract(*(side["label"].to_numpy()[ends] for side, ends in zip(sides, linked)))
 
-    seated = salted_join(candidates, blocks.drop("block"), ["node"], "tile")
-    return seated.groupBy("tile").applyInArrow(verify, LABELS)
+def _verified(tile: pa.Table, join: JaccardJoin) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The labels at the two ends of each link across a tile, and its exact similarity."""
+    sides = [tile.filter(pc.equal(tile["is_probe"], side)) for side in (True, False)]
+    overlap = overlaps(*(arrays_of(side["shingles"]) for side in sides))
+    sizes, others = (pc.list_value_length(side["shingles"]).to_numpy() for side in sides)
+    rows, columns = join.partitioning.links(overlap, sizes[:, None], others).nonzero()
+    probing, probed = (side["label"].to_numpy() for side in sides)
+    shared = overlap[rows, columns]
+    return probing[rows], probed[columns], shared / (sizes[rows] + others[columns] - shared)
 
 
-def near_duplicate_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
-    """Each row's integer ``doc_id``, ``n_shingles`` and ``component_id``.
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
-    The component is the smallest id that links lead to, the row's own included. Words lie between
-    ASCII white space, with A-Z in lower case, and shingles are compared by 64-bit hashes. A text
-    with too few words is one shingle; a null text or one without words has none and links with
-    nothing. A similarity exactly at the threshold links. Rows with one id are in one component,
-    and a row without an id is in none.
-    """
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    profiles = stored(_profiles(texts, join), "shingle-profiles")
-    linkable = profiles.where("doc_id IS NOT NULL AND n_shingles > 0")
+
+def _distinct_sets(
+    texts: DataFrame, profiles: DataFrame, join: JaccardJoin
+) -> tuple[DataFrame, DataFrame]:
+    """The sets that may have a partner, and the ``node`` of each ``doc_id`` whose set recurs."""
+    linkable = profiles.where(_LINKABLE)
     nodes = linkable.groupBy("fingerprint", "bands").agg(
         F.min("doc_id").alias("node"), F.max("doc_id").alias("last_copy")
     )
@@ -361,20 +363,92 @@ def near_duplicate_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
 
     shingles = profiles.agg(F.sum("n_shingles")).first()[0] or 1
     shards = math.ceil(shingles / join.shingles_per_shard)
-    sets = stored(_unsettled_sets(texts, nodes, shards, join), "unsettled-sets")
+    return stored(_unsettled_sets(texts, nodes, shards, join), "unsettled-sets"), copies
+
+
+def _labels(texts: DataFrame, profiles: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The ``label`` of each id (``node``) that links lead from to a smaller one."""
 
+    def spanning_links(tile: pa.Table) -> pa.Table:
+        ones, others, _ = _verified(tile, join)
+        return contract(ones, others)
+
+    sets, copies = _distinct_sets(texts, profiles, join)
     leaders = stored(_leaders(sets), "leaders")
     early = smallest_linked(_links_to_leaders(sets, leaders, join))
-    blocks = _blocks(sets, leaders, early, join)
-    postings = stored(_postings(blocks, _contested_lists(blocks, join), join), "postings")
-    late = _verified(stored(_candidates(postings), "candidates"), blocks, join)
+    late = _tiles(_blocks(sets, leaders, early, join), join).applyInArrow(spanning_links, LABELS)
+    return smallest_linked(early.union(late).union(copies))
 
-    labels = smallest_linked(early.union(late).union(copies))
+
+def near_duplicate_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
+    """Each row's integer ``doc_id``, ``n_shingles`` and ``component_id``.
+
+    The component is the smallest id that links lead to, the row's own included. Words lie between
+    ASCII white space, with A-Z in lower case, and shingles are compared by 64-bit hashes. A text
+    with too few words is one shingle; a null text or one without words has none and links with
+    nothing. A similarity exactly at the threshold links. Rows with one id are in one component,
+    and a row without an id is in none.
+    """
+    texts = _texts(docs)
+    profiles = stored(_profiles(texts, join), "shingle-profiles")
+    labels = settled(docs.sparkSession, lambda: _labels(texts, profiles, join), "groups")
     return attach(profiles, F.col("doc_id"), labels).select(
         "doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("component_id")
     )
 
 
+@dataclass(frozen=True)
+class SimilarTexts:
+    """The whole result of a join, in which texts with equal sets form a class.
+
+    Attributes:
+        members: Each distinct ``doc_id`` and ``class_id``, the smallest id with the same set.
+        pairs: Each link once: ``class_id``, a greater ``other_id`` and their ``jaccard``.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+    def link_counts(self) -> DataFrame:
+        """``members`` with ``n_links``: the other members of the class and of all linked ones."""
+        sizes = self.members.groupBy("class_id").agg(F.count("*").alias("size"))
+        ends = self.pairs.selectExpr("stack(2, class_id, other_id, other_id, class_id)")
+        linked = attach(ends.toDF("class_id", "other_id"), F.col("other_id"), sizes, "inner")
+        reached = linked.select("class_id", "size").union(sizes).groupBy("class_id")
+        counts = reached.agg((F.sum("size") - 1).alias("n_links"))
+        return attach(self.members, F.col("class_id"), counts, "inner")
+
+
+def similar_texts(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> SimilarTexts:
+    """Every link between different shingle sets, with its similarity, and who has which set.
+
+    Sets and links are those of :func:`near_duplicate_groups`, which is the cheaper call if only
+    the groups matter: exact copies add no pairs here, but near copies add a square number. Rows
+    without an id or without words are left out, and repeated rows count once. An id with several
+    texts is a member of the class of each; if it names several, their closest link is given.
+    """
+
+    def all_links(tile: pa.Table) -> pa.Table:
+        ones, others, similarity = _verified(tile, join)
+        ends = {"class_id": np.minimum(ones, others), "other_id": np.maximum(ones, others)}
+        return pa.table({**ends, "jaccard": similarity}).filter(ones != others)
+
+    def pairs() -> DataFrame:
+        sets, _ = _distinct_sets(texts, profiles, join)
+        ungrouped = spark.createDataFrame([], LABELS)
+        blocks = _blocks(sets, stored(_leaders(sets), "leaders"), ungrouped, join)
+        fields = "class_id bigint, other_id bigint, jaccard double"
+        links = _tiles(blocks, join).applyInArrow(all_links, fields)
+        return links.groupBy("class_id", "other_id").agg(F.max("jaccard").alias("jaccard"))
+
+    spark, texts = docs.sparkSession, _texts(docs)
+    profiles = stored(_profiles(texts, join), "shingle-profiles")
+    linkable = profiles.where(_LINKABLE).select("doc_id", "fingerprint")
+    classes = linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("class_id"))
+    members = attach(linkable, F.col("fingerprint"), classes, "inner").drop("fingerprint")
+    return SimilarTexts(members.distinct(), settled(spark, pairs, "similar-pairs"))
+
+
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """One unchanged row of each group of :func:`near_duplicate_groups`: that with the smallest id.
 

@@ -10,17 +10,25 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from galeworks.llm import frames, jaccard, linking
-from galeworks.llm.jaccard import JaccardJoin, drop_near_duplicates, near_duplicate_groups
+from galeworks.llm.jaccard import (
+    JaccardJoin,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    similar_texts,
+)
 from galeworks.llm.segments import BlockIndex, Partitioning, allocate
 from tests.llm.support import ODD_TEXTS, documents, folded, prose, with_clashing_columns, words_of
 from tests.support import values
 
 
+def shingles_of(text, width):
+    words = words_of(folded(text))
+    starts = range(max(len(words) - width + 1, bool(words)))
+    return {tuple(words[start : start + width]) for start in starts}
+
+
 def all_pairs(texts, join):
-    width, sets = join.shingle_words, []
-    for words in (words_of(folded(text)) for text in texts):
-        starts = range(max(len(words) - width + 1, bool(words)))
-        sets.append({tuple(words[start : start + width]) for start in starts})
+    sets = [shingles_of(text, join.shingle_words) for text in texts]
     label = list(range(len(sets)))
     for (a, one), (b, other) in combinations(enumerate(sets), 2):
         if one and Fraction(len(one & other), len(one | other)) >= Fraction(str(join.threshold)):
@@ -61,6 +69,32 @@ def test_the_index_alone_finds_every_link(spark, monkeypatch, width, threshold):
     assert values(found, "*") == all_pairs(texts, join)
 
 
+def test_pairs_classes_and_link_counts_equal_those_of_all_pairs(spark):
+    texts = [*families(3), *families(3)[:20], *ODD_TEXTS * 2]
+    sets = {n: own for n, text in enumerate(texts) if (own := shingles_of(text, 5))}
+    class_of = {n: min(m for m in sets if sets[m] == own) for n, own in sets.items()}
+    links = [
+        (a, b, len(one & other) / len(one | other))
+        for (a, one), (b, other) in combinations(sets.items(), 2)
+        if 4 * len(one & other) >= 3 * len(one | other)
+    ]
+    again = [{"doc_id": doc_id, "text": texts[0]} for doc_id in (0, None)]
+    docs = with_clashing_columns(documents(spark, *texts, *again), "class_id").repartition(3)
+
+    found = similar_texts(docs, JaccardJoin(shingles_per_block=2_000, sets_per_block=20))
+    assert values(found.pairs, "*") == [
+        (a, b, similarity) for a, b, similarity in links if (class_of[a], class_of[b]) == (a, b)
+    ]
+    assert values(found.link_counts(), "doc_id", "class_id", "n_links") == [
+        (n, class_of[n], sum(n in link[:2] for link in links)) for n in sets
+    ]
+
+
+def test_no_documents_have_no_links(spark):
+    found = similar_texts(documents(spark))
+    assert found.pairs.count() == found.link_counts().count() == 0
+
+
 def test_one_row_of_each_group_stays_unchanged(spark):
     three, four, five = (" ".join(prose(0, 4 + shingles)) for shingles in (3, 4, 6))
     rows = [(7, three), (3, four), (3, four), (9, five), (None, four), (1, None), (2, None)]
