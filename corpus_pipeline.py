@@ -7,13 +7,15 @@ no documents.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galeworks.llm.boilerplate import drop_boilerplate
 from galeworks.llm.corpus import labelled_quality_model, read_corpus, standard_mix
 from galeworks.llm.decontamination import drop_contaminated
-from galeworks.llm.frames import stored
+from galeworks.llm.frames import settled
 from galeworks.llm.jaccard import drop_near_duplicates
 from galeworks.llm.mixing import apply_mix
 from galeworks.llm.quality import drop_low_quality
@@ -69,8 +71,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, writing each result to the shared folder as Parquet."""
+    """Apply all stages to ``documents``, writing each result to the shared folder as Parquet.
+
+    A stage's intermediate tables are removed as soon as its result is written.
+    """
     docs = read_corpus(spark, sf_dir)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = settled(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
