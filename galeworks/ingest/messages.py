@@ -18,7 +18,7 @@ from galeworks.ingest.responses import (
 )
 from galeworks.ingest.stations import HAS_STATION, POINT
 from galeworks.operators.rows import decode_objects
-from galeworks.operators.skew import fan_out_join
+from galeworks.operators.skew import HotKeys, fan_out_join
 from galeworks.schemas import ALERT_PAYLOAD, OBSERVATION, STRING, record
 
 # The order in which alert messages are published, which decides the last write of each alert.
@@ -49,9 +49,15 @@ def flatten_observations(responses: DataFrame, zero_is_null: bool = True) -> Dat
 
 
 def observation_messages(
-    responses: DataFrame, station_map: DataFrame, zero_is_null: bool = True
+    responses: DataFrame,
+    station_map: DataFrame,
+    zero_is_null: bool = True,
+    crowded: HotKeys | None = None,
 ) -> DataFrame:
-    """One message per good observation response and city that its station serves."""
+    """One message per good observation response and city that its station serves.
+
+    ``crowded`` gives the stations that serve very many cities, if they are already known.
+    """
     polled = responses.where("endpoint = 'observation'").where(HAS_STATION)
     cities = station_map.where(HAS_STATION).selectExpr(
         "station_id",
@@ -62,7 +68,7 @@ def observation_messages(
         "fetched_at", "arrival_ts"
     )
     return (
-        fan_out_join(readings, cities, ["station_id"], ("response_id", "msg_key"), polled)
+        fan_out_join(readings, cities, ["station_id"], ("response_id", "msg_key"), polled, crowded)
         .withColumn("fetched_at", F.concat(fetch_text("arrival_ts"), F.lit("Z")))
         .withColumn("msg_value", object_text(F.struct(*OBSERVATION.names)))
         .select("msg_key", "msg_value", "arrival_ts")
@@ -79,12 +85,17 @@ def explode_alerts(responses: DataFrame) -> DataFrame:
     return alerts.where("properties IS NOT NULL").select(*asked, "position", "id", "properties.*")
 
 
-def alert_messages(responses: DataFrame, locations: DataFrame) -> DataFrame:
-    """One message per alert of a good response and city at exactly the polled point."""
+def alert_messages(
+    responses: DataFrame, locations: DataFrame, crowded: HotKeys | None = None
+) -> DataFrame:
+    """One message per alert of a good response and city at exactly the polled point.
+
+    ``crowded`` gives the points that very many cities share, if they are already known.
+    """
     alerts = explode_alerts(responses).withColumnRenamed("fetched_at", "arrival_ts")
     cities = locations.selectExpr(*POINT, "city_key AS msg_key", "city_key AS city")
     return (
-        fan_out_join(alerts, cities, POINT, ("response_id", "msg_key"), responses)
+        fan_out_join(alerts, cities, POINT, ("response_id", "msg_key"), responses, crowded)
         .withColumn("fetched_at", fetch_text("arrival_ts"))
         .withColumn("msg_value", object_text(F.struct(*ALERT_PAYLOAD.names)))
         .select("msg_value", *ALERT_MESSAGE_ORDER)

@@ -105,14 +105,16 @@ def fan_out_join(
     keys: Sequence[str],
     spread_by: tuple[str, str],
     measure_left: DataFrame | None = None,
+    hot_right: HotKeys | None = None,
 ) -> DataFrame:
     """A many-to-many inner equi-join in which a key may be hot on either side, or on both.
 
     ``spread_by`` names a column of each side with many values per key. ``measure_left`` is an
-    earlier, cheaper form of ``left`` in which to find its hot keys.
+    earlier, cheaper form of ``left`` in which to find its hot keys, and ``hot_right`` saves
+    measuring a side that is joined again and again.
     """
     hot_left = HotKeys.of(left if measure_left is None else measure_left, keys)
-    hot_right = HotKeys.of(right, keys)
+    hot_right = hot_right or HotKeys.of(right, keys)
     salts = []
     if hot_left.row_count:
         salts.append("_left_salt")

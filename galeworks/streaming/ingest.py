@@ -11,9 +11,10 @@ from galeworks.ingest.messages import (
     flatten_observations,
     observation_messages,
 )
-from galeworks.ingest.stations import HAS_STATION, served_cities
+from galeworks.ingest.stations import HAS_STATION, POINT, served_cities
 from galeworks.observations.readings import with_observed_at
 from galeworks.operators.ranking import latest
+from galeworks.operators.skew import HotKeys
 from galeworks.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
 from galeworks.session import cached
 from galeworks.sources.batches import Batch
@@ -50,9 +51,10 @@ def publish_observations(
     Does not start, but raises ``NoStationError``, if no city has a station.
     """
     cities = served_cities(station_map)
+    crowded = HotKeys.of(cities, ["station_id"])
 
     def apply(landed: DataFrame, batch: Batch) -> None:
-        topic.publish(observation_messages(landed, cities, zero_is_null), batch.label)
+        topic.publish(observation_messages(landed, cities, zero_is_null, crowded), batch.label)
 
     return start_stream(responses, apply, checkpoint, live)
 
@@ -61,9 +63,10 @@ def publish_alerts(
     responses: DataFrame, locations: DataFrame, topic: Topic, checkpoint: str, live: bool = False
 ) -> StreamingQuery:
     """Publish each alert of each landed poll once for every city at the polled point."""
+    crowded = HotKeys.of(locations, POINT)
 
     def apply(landed: DataFrame, batch: Batch) -> None:
-        with cached(alert_messages(landed, locations)) as messages:
+        with cached(alert_messages(landed, locations, crowded)) as messages:
             topic.publish(topic.arrange(messages, "msg_key", ALERT_MESSAGE_ORDER), batch.label)
 
     return start_stream(responses, apply, checkpoint, live)
