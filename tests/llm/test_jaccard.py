@@ -109,15 +109,16 @@ def test_a_large_group_of_near_copies_makes_no_candidates(spark, monkeypatch):
     made, candidates = [], jaccard._candidates
 
     def recorded(postings):
-        made.append(candidates(postings))
-        return made[-1]
+        found = candidates(postings)
+        made.append(found.count())
+        return found
 
     monkeypatch.setattr(jaccard, "_candidates", recorded)
     base = prose(0, 200)
     texts = (" ".join([*base[: n % 200], f"v{n}", *base[n % 200 + 1 :]]) for n in range(1_500))
     groups = near_duplicate_groups(documents(spark, *texts))
     assert set(values(groups, "component_id")) == {(0,)}
-    assert made[0].count() == 0
+    assert made == [0]
 
 
 @settings(deadline=None, database=None, max_examples=300)
