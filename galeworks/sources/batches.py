@@ -13,6 +13,8 @@ from galeworks.sources.datasets import DEFAULT_LIMIT, BatchLimit, read_parquet,
 from galeworks.sources.files import Folder, staging_name
 
 _STARTS = "_starts.json"
+# A writer notes each batch's number here first, so that others see it without listing all batches.
+_CLAIMS = "_claims"
 
 
 @dataclass(frozen=True)
@@ -121,6 +123,7 @@ class BatchFolder:
             self._folder.date_in_order(staged)
         if starts:
             self._folder.put_json(f"{staged}/{_STARTS}", starts)
+        self._folder.create(f"{_CLAIMS}/{entry.number}")
         self._folder.reveal(staged, entry.name)
         self._known[label] = entry
 
@@ -139,6 +142,6 @@ class BatchFolder:
 
     def _entries(self) -> dict[str, _Entry]:
         """The batches by label, oldest first; listed again only if another writer has added one."""
-        if not self._known or self._folder.holds_match(f"{self._newest().number + 1:010d}_*"):
+        if not self._known or self._folder.holds(f"{_CLAIMS}/{self._newest().number + 1}"):
             self._known = {entry.label: entry for entry in map(_Entry.parse, self._folder.names())}
         return self._known

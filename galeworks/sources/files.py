@@ -24,9 +24,9 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}" if name else self.path
 
-    def create(self) -> None:
-        """Make the folder and its parents if they are absent."""
-        self._system.mkdirs(self._new_path(self.path))
+    def create(self, subfolder: str = "") -> None:
+        """Make the folder, or one inside it, and its parents if they are absent."""
+        self._system.mkdirs(self._new_path(self / subfolder))
 
     def holds(self, name: str) -> bool:
         """Whether a file or folder of that name exists."""
@@ -36,10 +36,6 @@ class Folder:
         """Whether a plain file of that name exists."""
         return self._system.isFile(self._new_path(self / name))
 
-    def holds_match(self, pattern: str) -> bool:
-        """Whether any name matches a pattern with wildcards."""
-        return len(self._system.globStatus(self._new_path(self / pattern))) > 0
-
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names in a folder, without those that Spark treats as hidden."""
         if not self.holds(subfolder):
