@@ -8,7 +8,7 @@ import pytest
 
 import corpus_pipeline
 from galeworks.catalog import queries_of
-from galeworks.llm import queries, sql
+from galeworks.llm import frames, queries, sql
 from galeworks.llm.corpus import read_corpus
 from galeworks.llm.frames import stored
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -52,7 +52,11 @@ def test_every_job_copes_with_tables_that_hold_nothing(spark, small_data, tmp_pa
     assert counts == [fewer.get(job, rows) for job in JOBS]
 
 
-def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
+@pytest.mark.parametrize("limit", [0, frames.BROADCAST_BYTES], ids=["salted", "broadcast"])
+def test_each_stage_removes_what_it_should_and_nothing_else(
+    spark, tmp_path, monkeypatch, small_keys_are_hot, limit
+):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", limit)
     clean, item = [" ".join(prose(n, 120)) for n in range(40)], " ".join(prose(60, 20))
     texts = [f"Our menu\n{text}" if n % 2 else text for n, text in enumerate(clean)]
     # Made up for the test: a copy, a near copy, a leaked item and junk.
