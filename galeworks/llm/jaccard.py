@@ -5,8 +5,9 @@ The filter is the pigeonhole of :mod:`galeworks.llm.segments`. The job applies i
 1. Equal sets become one node, and the subsets of all sets are counted. A set with enough subsets
    that no other has can meet its allotment at no cost, so it has no partner and is finished.
 2. The other sets are verified against one leader from each of their first few subsets' lists. This
-   links most of a large group in linear time, and lists within one group need not be read again.
-3. Those sets are packed into blocks and indexed with their one-deletion neighbourhoods. Each
+   links most of a large group in linear time. The test of step 1 is then repeated between groups,
+   and finishes each set that can have no partner outside its own.
+3. The rest are packed into blocks and indexed with their one-deletion neighbourhoods. Each
    allots its segments by the lengths of the lists that still span several groups, and probes them.
 4. The candidates are verified block against block, and only links that join two groups are kept.
 
@@ -18,7 +19,8 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -43,6 +45,9 @@ _KNOWN_SHARED = 0
 _SEVERAL = 0
 _LINKABLE = "doc_id IS NOT NULL AND n_shingles > 0"
 
+# Yields the shingle sets in some batches, each after a 64-bit name. Sets of one name count as one.
+_NamedSets = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[int, np.ndarray]]]
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -71,9 +76,13 @@ def _fingerprint(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles, digest_size=16).digest()
 
 
-def _owner(fingerprint: bytes, band: int) -> int:
-    """A name for a set in one band. Should two collide, both only look more shared."""
-    return int.from_bytes(fingerprint[:8], signed=True) & ~63 | band
+def _name(fingerprint: bytes) -> int:
+    return int.from_bytes(fingerprint[:8], signed=True)
+
+
+def _owner(name: int, band: int) -> int:
+    """The 64-bit name of a set or group, with one of its bands in place of the last six bits."""
+    return name & ~63 | band
 
 
 def _profiles(texts: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -92,8 +101,7 @@ def _profiles(texts: DataFrame, join: JaccardJoin) -> DataFrame:
         size, fingerprint, bands = len(shingles), _fingerprint(shingles), []
         for band in partitioning.bands(size):
             filled = len(partitioning.filled_subsets(shingles, band))
-            needed = partitioning.max_distance_in(band, size) + 1
-            bands.append((_owner(fingerprint, band), filled - needed))
+            bands.append((_owner(_name(fingerprint), band), partitioning.spare(band, size, filled)))
         return doc_id, size, fingerprint, bands
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,14 +134,15 @@ def _by_shard(hashes: np.ndarray, shards: int, **columns: np.ndarray) -> pa.Reco
     return pa.record_batch({"shard": shard[order[bounds[:-1]]].astype(np.int32), **lists})
 
 
-def _deal_subsets(subsets: dict[int, np.ndarray], shards: int) -> pa.RecordBatch:
+def _deal_subsets(held: dict[int, list[np.ndarray]], shards: int) -> pa.RecordBatch:
     """One row per shard with 32-bit marks of its subsets; a false match only costs work.
 
-    A subset that several of these sets have is sent once, and a note for each of them goes to some
-    other shard, so that a common line does not flood one task.
+    A subset that several of these owners have is sent once, and a note for each of them goes to
+    some other shard, so that neither a common line nor a large group floods one task.
     """
-    owners = np.repeat([*subsets], [len(signatures) for signatures in subsets.values()])
-    signatures = np.concatenate([*subsets.values()])
+    subsets = [np.unique(np.concatenate(own)) if own[1:] else own[0] for own in held.values()]
+    owners = np.repeat([*held], [*map(len, subsets)])
+    signatures = np.concatenate(subsets)
     shared = _is_shared(signatures, owners)
     common = np.unique(signatures[shared])
     hashes = mixed(np.concatenate([signatures + owners * shared, common]).view(np.uint64))
@@ -143,22 +152,27 @@ def _deal_subsets(subsets: dict[int, np.ndarray], shards: int) -> pa.RecordBatch
     return _by_shard(hashes, shards, marks=marks, owners=owners)
 
 
-def _shared_subsets(texts: DataFrame, join: JaccardJoin, shards: int) -> DataFrame:
-    """For each ``owner``, no fewer than the number of its subsets that are ``shared``."""
+def _shards(sizes: DataFrame, join: JaccardJoin) -> int:
+    """Into how many shards the subsets of sets with these sizes are dealt."""
+    return math.ceil((sizes.agg(F.sum(sizes[0])).first()[0] or 1) / join.shingles_per_shard)
+
+
+def _shared_subsets(
+    rows: DataFrame, named_sets: _NamedSets, join: JaccardJoin, shards: int
+) -> DataFrame:
+    """For each ``owner``, no fewer than the number of its subsets ``shared`` with other owners."""
     partitioning = join.partitioning
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, count = {}, 0
-        for run in runs(batches):
-            for shingles in filter(len, shingle_sets(run["text"], join.shingle_words)):
-                fingerprint = _fingerprint(shingles)
-                for band in partitioning.bands(len(shingles)):
-                    signatures = partitioning.filled_subsets(shingles, band)
-                    held[_owner(fingerprint, band)] = signatures
-                    count += len(signatures)
+        held, count = defaultdict(list), 0
+        for name, shingles in named_sets(batches):
+            for band in partitioning.bands(len(shingles)):
+                signatures = partitioning.filled_subsets(shingles, band)
+                held[_owner(name, band)].append(signatures)
+                count += len(signatures)
             if count >= _SUBSETS_PER_BATCH:
                 yield _deal_subsets(held, shards)
-                held, count = {}, 0
+                held, count = defaultdict(list), 0
         if held:
             yield _deal_subsets(held, shards)
 
@@ -174,7 +188,7 @@ def _shared_subsets(texts: DataFrame, join: JaccardJoin, shards: int) -> DataFra
         distinct, which = np.unique(owners, return_inverse=True)
         return pa.table({"owner": distinct, "shared": np.bincount(which, counts).astype(np.int64)})
 
-    dealt = texts.mapInArrow(deal, "shard int, marks array<int>, owners array<bigint>")
+    dealt = rows.mapInArrow(deal, "shard int, marks array<int>, owners array<bigint>")
     fields = "shard int, owners array<bigint>, counts array<bigint>"
     tallies = dealt.groupBy("shard").applyInArrow(tally, fields)
     return tallies.groupBy("shard").applyInArrow(add_up, "owner bigint, shared bigint")
@@ -186,26 +200,36 @@ def _unsettled_sets(
     """The sets that may have a partner: ``node``, ``rank``, ``size``, ``shingles``, ``pivots``.
 
     The more a set shares, the lower its rank, and the likelier it is the centre of its group.
+    ``spares`` has the subsets that it can spare in each band, from its ``own_band`` up.
     """
     partitioning = join.partitioning
+
+    def by_fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        for run in runs(batches):
+            for shingles in filter(len, shingle_sets(run["text"], join.shingle_words)):
+                yield _name(_fingerprint(shingles)), shingles
+
     bands = nodes.select("node", F.inline("bands"))
-    counted = bands.join(_shared_subsets(texts, join, shards), "owner", "left")
+    counted = bands.join(_shared_subsets(texts, by_fingerprint, join, shards), "owner", "left")
     ranks = counted.groupBy("node").agg(F.expr("min(spare - coalesce(shared, 0)) AS rank"))
     chosen = attach(texts, F.col("doc_id"), ranks.where("rank < 0"), "inner").distinct()
 
-    def pivots(shingles: np.ndarray) -> np.ndarray:
-        own_bands = partitioning.bands(len(shingles))
-        filled = (partitioning.filled_subsets(shingles, band) for band in own_bands)
-        return np.concatenate([signatures[:_PIVOTS_PER_BAND] for signatures in filled])
+    def described(shingles: np.ndarray) -> tuple:
+        size, pivots, spares = len(shingles), [], []
+        for band in partitioning.bands(size):
+            filled = partitioning.filled_subsets(shingles, band)
+            pivots.append(filled[:_PIVOTS_PER_BAND])
+            spares.append(partitioning.spare(band, size, len(filled)))
+        return size, size.bit_length(), shingles, np.concatenate(pivots), spares
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in runs(batches):
-            sets = list(shingle_sets(run["text"], join.shingle_words))
-            columns = [run["doc_id"], run["rank"], [*map(len, sets)], sets, [*map(pivots, sets)]]
-            yield pa.record_batch(columns, ["node", "rank", "size", "shingles", "pivots"])
+            rows = map(described, shingle_sets(run["text"], join.shingle_words))
+            yield pa.record_batch([run["doc_id"], run["rank"], *zip(*rows)], [*numbers, *lists])
 
-    fields = "node bigint, rank bigint, size bigint, shingles array<bigint>, pivots array<bigint>"
-    return chosen.mapInArrow(expand, fields).where("size > 0")
+    numbers, lists = ("node", "rank", "size", "own_band"), ("shingles", "pivots", "spares")
+    fields = [f"{name} bigint" for name in numbers] + [f"{name} array<bigint>" for name in lists]
+    return chosen.mapInArrow(expand, ", ".join(fields)).where("size > 0")
 
 
 def _leaders(sets: DataFrame) -> DataFrame:
@@ -228,6 +252,26 @@ def _links_to_leaders(sets: DataFrame, leaders: DataFrame, join: JaccardJoin) ->
     return pairs.where(linked).select("node", "leader")
 
 
+def _open_sets(sets: DataFrame, labels: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The ``sets`` that may have a partner outside the group that ``labels`` put them in.
+
+    A set shares no more subsets with other groups than its whole group does.
+    """
+
+    def by_group(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        for batch in batches:
+            yield from zip(batch["name"].to_pylist(), arrays_of(batch["shingles"]))
+
+    labelled = attach(sets, F.col("node"), labels)
+    named = labelled.withColumn("name", F.xxhash64(F.coalesce("label", "node")))
+    shards = _shards(sets.select("size"), join)
+    shared = _shared_subsets(named.select("name", "shingles"), by_group, join, shards)
+    bands = named.select("node", "name", "own_band", F.posexplode("spares").alias("up", "spare"))
+    counted = attach(bands, F.expr("(name & ~63) | (own_band + up)"), shared)
+    nodes = counted.where("spare < coalesce(shared, 0)").select("node").distinct()
+    return stored(attach(sets, F.col("node"), nodes, "inner"), "open-sets")
+
+
 def _blocks(sets: DataFrame, leaders: DataFrame, labels: DataFrame, join: JaccardJoin) -> DataFrame:
     """The sets with their group's ``label`` so far, in bounded blocks that keep kin together."""
     families = leaders.groupBy("node").agg(F.max_by("leader", "length").alias("family"))
@@ -361,8 +405,7 @@ def _distinct_sets(
     copied = nodes.where("node < last_copy").select("fingerprint", "node")
     copies = attach(linkable, F.col("fingerprint"), copied, "inner").select("doc_id", "node")
 
-    shingles = profiles.agg(F.sum("n_shingles")).first()[0] or 1
-    shards = math.ceil(shingles / join.shingles_per_shard)
+    shards = _shards(profiles.select("n_shingles"), join)
     return stored(_unsettled_sets(texts, nodes, shards, join), "unsettled-sets"), copies
 
 
@@ -376,7 +419,8 @@ def _labels(texts: DataFrame, profiles: DataFrame, join: JaccardJoin) -> DataFra
     sets, copies = _distinct_sets(texts, profiles, join)
     leaders = stored(_leaders(sets), "leaders")
     early = smallest_linked(_links_to_leaders(sets, leaders, join))
-    late = _tiles(_blocks(sets, leaders, early, join), join).applyInArrow(spanning_links, LABELS)
+    blocks = _blocks(_open_sets(sets, early, join), leaders, early, join)
+    late = _tiles(blocks, join).applyInArrow(spanning_links, LABELS)
     return smallest_linked(early.union(late).union(copies))
 
 

@@ -61,6 +61,10 @@ class Partitioning:
         """The same for a set and the largest partner that it can have in ``band``."""
         return self.max_distance(size, min(size * self.whole // self.shared, (1 << band) - 1))
 
+    def spare(self, band: int, size: int, filled: int) -> int:
+        """How many of a set's ``filled`` subsets another may have too without being its partner."""
+        return filled - self.max_distance_in(band, size) - 1
+
     def links(self, overlap, size, other):
         """Whether sets of these sizes and overlap reach the threshold, for arrays or columns."""
         return overlap * self.whole >= (size + other - overlap) * self.shared

@@ -121,6 +121,17 @@ def test_a_large_group_of_near_copies_makes_no_candidates(spark, monkeypatch):
     assert made == [0]
 
 
+def test_only_sets_that_may_link_across_groups_stay_open(spark):
+    texts = [" ".join(prose(family, 300 + extra)) for family in range(3) for extra in range(3)]
+    join, rows = JaccardJoin(shingles_per_shard=500), jaccard._texts(documents(spark, *texts))
+    sets, _ = jaccard._distinct_sets(rows, jaccard._profiles(rows, join), join)
+    assert sets.count() == 9
+    # The first family is one group so far, the second two and the third three.
+    labels = spark.createDataFrame([(1, 0), (2, 0), (4, 3)], linking.LABELS)
+    still_open = jaccard._open_sets(sets.repartition(3), labels, join)
+    assert values(still_open, "node") == [(n,) for n in range(3, 9)]
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.integers(1, 90), st.integers(0, 30), st.integers(0, 2**32), st.booleans())
 def test_any_allocation_reaches_a_partner_at_the_threshold(shared, own, seed, crowded):
