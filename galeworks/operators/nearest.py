@@ -1,26 +1,37 @@
 """Exact nearest neighbours on the globe, at any distance and with no cross join.
 
-Places become unit vectors, so poles and the date line need no care. Sites are summarised in nested
-cubes. Every place starts at the largest cubes and descends only into those that could hold a site
-nearer than the best ones seen so far, until they are small enough to search. The places of a
-crowded cube are dealt out over several tasks.
+Places become unit vectors, so poles and the date line need no care. Nested cubes are cut until
+each holds few enough sites for one task; such a cube is a tile. Every place is first searched in
+its own tile, so the sites that it is compared with are never shuffled along with it. Only a place
+that may have a nearer site beyond the tile's faces then descends from the largest cubes into all
+tiles within its reach. The places of a crowded tile are dealt out over several tasks.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType
 
+from galeworks.operators import skew
+from galeworks.operators.rows import with_costly_columns
 from galeworks.operators.skew import salted_join
-from galeworks.session import checkpointed
+from galeworks.operators.tile_search import searcher
+from galeworks.schemas import record
+from galeworks.session import workspace
+from galeworks.sources.datasets import written
 
 EARTH_RADIUS_KM = 6371
 # Distances that agree in this many decimals of a kilometre are a tie.
 TIE_DECIMALS = 6
+# A cube with at most this many sites is searched rather than cut further.
+TILE_SITES = 1 << 17
 
 _AXES = ("x", "y", "z")
 # The first level has 8 cubes per axis and each further one cuts them into 4. The cubes of the last
@@ -28,19 +39,26 @@ _AXES = ("x", "y", "z")
 _FIRST_SPLIT = 8
 _SPLIT = 4
 _LAST_LEVEL = 13
-# A cube with at most this many sites is searched rather than cut further.
-_LEAF_SITES = 64
-# Keeps every cube that could hold a tie.
+# The edge of the cube around the globe.
+_SPAN = "2.001D"
+# Keeps every cube and site that could be part of a tie.
 _SLACK = 2 * 10**-TIE_DECIMALS / EARTH_RADIUS_KM
 
+Summary = Callable[[Column], Mapping[str, Column]]
 
-def great_circle_km(lat: str, lon: str, other_lat: str, other_lon: str) -> Column:
+
+def great_circle_km(
+    lat: Column | str, lon: Column | str, other_lat: Column | str, other_lon: Column | str
+) -> Column:
     """The haversine distance between two places given in degrees."""
-    haversine = (
-        f"pow(sin(radians({other_lat} - {lat}) / 2), 2) + cos(radians({lat})) "
-        f"* cos(radians({other_lat})) * pow(sin(radians({other_lon} - {lon}) / 2), 2)"
+    lat, lon, other_lat, other_lon = (
+        F.expr(degrees) if isinstance(degrees, str) else degrees
+        for degrees in (lat, lon, other_lat, other_lon)
     )
-    return F.expr(f"2 * {EARTH_RADIUS_KM} * asin(sqrt(greatest(0D, least(1D, {haversine}))))")
+    along, across = (F.sin(F.radians(gap) / 2) ** 2 for gap in (other_lat - lat, other_lon - lon))
+    haversine = along + F.cos(F.radians(lat)) * F.cos(F.radians(other_lat)) * across
+    bounded = F.greatest(F.lit(0.0), F.least(F.lit(1.0), haversine))
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(bounded))
 
 
 def _with_unit_vector(places: DataFrame) -> DataFrame:
@@ -52,61 +70,171 @@ def _with_unit_vector(places: DataFrame) -> DataFrame:
     )
 
 
+def _per_axis(level: int) -> int:
+    return _FIRST_SPLIT * _SPLIT ** (level - 1) if level else 1
+
+
 def _cube(level: int) -> Column:
     """The cube of that level around a unit vector. Level 0 is one cube around the globe."""
-    per_axis = _FIRST_SPLIT * _SPLIT ** (level - 1) if level else 1
-    places = (f"floor(({axis} + 1) / 2.001D * {per_axis}) AS {axis}" for axis in _AXES)
+    index = f"floor(({{}} + 1) / {_SPAN} * {_per_axis(level)})" if level else "0L"
+    places = (f"{index.format(axis)} AS {axis}" for axis in _AXES)
     return F.expr(f"struct({level} AS level, {', '.join(places)})")
 
 
+def _clearance(level: int) -> Column:
+    """How far a unit vector is from the nearest other cube of that level."""
+    if not level:
+        return F.lit(math.inf)
+    steps = (f"({axis} + 1) / {_SPAN} * {_per_axis(level)}" for axis in _AXES)
+    to_faces = ", ".join(f"abs({step} - rint({step}))" for step in steps)
+    return F.expr(f"least({to_faces}) * {_SPAN} / {_per_axis(level)}")
+
+
+def _stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Parquet takes a fraction of a checkpoint's space and tells the planner its true size."""
+    return written(rows, workspace(rows.sparkSession, f"nearest-{purpose}"))
+
+
 def _first(rows: DataFrame, count: int, group: Sequence[str], *order: Column | str) -> DataFrame:
     """The first ``count`` rows of each group, to which every task reduces before the shuffle."""
     rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
 
 
-def _summaries(sites: DataFrame, level: int, within: Sequence[str]) -> DataFrame:
-    """For each occupied cube: its number of sites, their bounding box and one of them."""
-    return sites.groupBy(*within, _cube(level - 1).alias("parent"), _cube(level).alias("cube")).agg(
-        F.count("*").alias("site_count"),
-        *(F.expr(f"{edge}({axis}) AS {edge}_{axis}") for axis in _AXES for edge in ("min", "max")),
-        F.min(F.struct(*_AXES)).alias("witness"),
-    )
+def _summaries(places: DataFrame, sites: DataFrame, within: Sequence[str]) -> list[DataFrame]:
+    """Per level, down to the tiles: each cube's numbers of places and sites, and their box."""
+    asking = places.select(*within, "lat", "lon", F.lit(False).alias("is_site"))
+    points = _with_unit_vector(asking.union(sites.select(*within, "lat", "lon", F.lit(True))))
+    box = [
+        F.expr(f"{edge}({axis}) FILTER (WHERE is_site) AS {edge}_{axis}")
+        for axis in _AXES
+        for edge in ("min", "max")
+    ]
+    levels: list[DataFrame] = []
+    for level in range(_LAST_LEVEL + 1):
+        inside = points.withColumns({"parent": _cube(max(level - 1, 0)), "cube": _cube(level)})
+        if levels:
+            cut = levels[-1].where("NOT is_tile").select(*within, F.col("cube").alias("parent"))
+            if cut.isEmpty():
+                break
+            inside = inside.join(_stored(cut, "cut-cubes"), [*within, "parent"], "semi")
+        cubes = inside.groupBy(*within, "parent", "cube").agg(
+            F.expr("count_if(NOT is_site) AS place_count"),
+            F.expr("count_if(is_site) AS site_count"),
+            *box,
+        )
+        is_tile = f"site_count <= {TILE_SITES} OR {level == _LAST_LEVEL} AS is_tile"
+        levels.append(_stored(cubes.selectExpr("*", is_tile), "cubes"))
+    return levels
 
 
-def _descend(
-    frontier: DataFrame, sites: DataFrame, level: int, count: int, within: Sequence[str]
-) -> DataFrame:
-    """Replace each place's cubes by those of their parts that may hold one of its nearest sites."""
-
-    def chord(along_axis: str) -> str:
-        return f"sqrt({' + '.join(f'pow({along_axis.format(a=axis)}, 2)' for axis in _AXES)})"
-
-    frontier, cubes = frontier.withColumnRenamed("cube", "parent"), _summaries(sites, level, within)
-    if level == 1 and not within:
-        # At most 8 * 8 * 8 cubes, whatever the data.
-        met = frontier.join(F.broadcast(cubes), "parent")
-    else:
-        met = salted_join(frontier, cubes, [*within, "parent"], "x")
-
-    # Enough sites lie within the far corner of a full cube, and within the count-th witness.
-    far_corner = chord("greatest(max_{a} - {a}, {a} - min_{a})")
-    within_reach = f"at_least <= reach + {_SLACK!r}D"
-    parts = met.selectExpr(
-        *within,
-        "lat",
-        "lon",
-        *_AXES,
-        "cube",
-        f"site_count <= {_LEAF_SITES} OR {level == _LAST_LEVEL} AS is_leaf",
-        f"{chord('greatest(min_{a} - {a}, {a} - max_{a}, 0D)')} AS at_least",
-        f"{chord('{a} - witness.{a}')} AS to_witness",
-        f"least(reach, IF(site_count >= {count}, {far_corner}, NULL)) AS reach",
-    ).where(within_reach)
-    place = Window.partitionBy(*within, "lat", "lon").orderBy("to_witness")
-    place = place.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    best = F.least(F.min("reach").over(place), F.nth_value("to_witness", count).over(place))
-    return parts.withColumn("reach", best).where(within_reach).drop("at_least", "to_witness")
+@dataclass(frozen=True)
+class _Search:
+    """The ``sites`` with the summaries of their cubes, and what is asked of them."""
+
+    sites: DataFrame
+    levels: Sequence[DataFrame]
+    within: Sequence[str]
+    count: int
+    max_km: float
+
+    @property
+    def limit(self) -> float:
+        """The longest chord that counts: it is never longer than its arc or than the diameter."""
+        return min(self.max_km / EARTH_RADIUS_KM, 2.0)
+
+    def in_cubes(self, rows: DataFrame) -> DataFrame:
+        """Each row with its ``cube`` of every level, one of which is its tile."""
+        cubes = F.explode(F.array(*map(_cube, range(len(self.levels)))))
+        return _with_unit_vector(rows).select(*rows.columns, cubes.alias("cube"))
+
+    def in_tiles(self, places: DataFrame, tiles: DataFrame) -> DataFrame:
+        """The places whose ``cube`` is in ``tiles``, with its ``_level`` and sites ``_found``."""
+        key, own = [*self.within, "cube"], places.drop("cube").columns
+        # Every piece gets all sites of its tile, so their copies add at most half the places.
+        piece_rows = f"greatest(2 * site_count, {skew.MIN_HOT_ROWS})"
+        pieces = F.expr(f"ceil(place_count / {piece_rows}) AS _pieces")
+        numbered = tiles.select(*key, pieces, F.monotonically_increasing_id().alias("_tile"))
+        numbered = _stored(numbered.where("_pieces > 0"), "tiles")
+        dealt = salted_join(places, numbered, key, "lat").select(
+            "_tile",
+            F.pmod(F.xxhash64(*own), "_pieces").alias("_piece"),
+            F.col("cube.level").alias("_level"),
+            *own,
+        )
+        members = self.in_cubes(self.sites).join(numbered, key).selectExpr(
+            "_tile AS _tile", "explode(sequence(0L, _pieces - 1)) AS _piece", "lat", "lon", "site"
+        )
+        site = members.select(F.struct("lat", "lon", "site")).schema[0].dataType
+        schema = record(dealt.drop("_tile", "_piece").schema, _found=ArrayType(site)).toNullable()
+        met = dealt.groupBy("_tile", "_piece").cogroup(members.groupBy("_tile", "_piece"))
+        search = searcher(to_arrow_schema(schema), self.count, self.limit, _SLACK)
+        return met.applyInArrow(search, schema)
+
+    def ranked(self, places: DataFrame) -> DataFrame:
+        """Add ``_nearest``: the best of the sites ``_found``, in order, with ``distance_km``."""
+        described = self.sites.schema["site"].dataType.names
+
+        def measured(one: Column) -> Column:
+            distance = great_circle_km("lat", "lon", one["lat"], one["lon"]).alias("distance_km")
+            return F.struct(*(one["site"][name].alias(name) for name in described), distance)
+
+        def sortable(site: Column) -> Column:
+            rounded = F.round(site["distance_km"], TIE_DECIMALS)
+            return F.struct(rounded.alias("km"), site.alias("site"))
+
+        # A site's first field is its id, which therefore breaks ties.
+        found = F.transform(F.transform("_found", measured), sortable)
+        near = F.filter(found, lambda one: one["km"] <= self.max_km)
+        best = F.slice(F.sort_array(near), 1, self.count)["site"]
+        return with_costly_columns(places, _nearest=best)
+
+    def descend(self, frontier: DataFrame, level: int) -> DataFrame:
+        """Replace each place's cubes by those of their parts that may hold a nearest site."""
+
+        def chord(along_axis: str) -> str:
+            return f"sqrt({' + '.join(f'pow({along_axis.format(a=axis)}, 2)' for axis in _AXES)})"
+
+        frontier = frontier.withColumnRenamed("cube", "parent")
+        cubes = self.levels[level].where("site_count > 0")
+        if level == 1 and not self.within:
+            # At most 8 * 8 * 8 cubes, whatever the data.
+            met = frontier.join(F.broadcast(cubes), "parent")
+        else:
+            met = salted_join(frontier, cubes, [*self.within, "parent"], "lat")
+
+        # Enough sites lie within the far corner of a full cube.
+        far_corner = chord("greatest(max_{a} - {a}, {a} - min_{a})")
+        within_reach = f"at_least <= _reach + {_SLACK!r}D"
+        parts = _with_unit_vector(met).selectExpr(
+            *self.within,
+            "lat",
+            "lon",
+            "cube",
+            "is_tile",
+            "site_count",
+            f"{chord('greatest(min_{a} - {a}, {a} - max_{a}, 0D)')} AS at_least",
+            f"least(_reach, IF(site_count >= {self.count}, {far_corner}, NULL)) AS _reach",
+        )
+        best = F.min("_reach").over(Window.partitionBy(*self.within, "lat", "lon"))
+        tightened = parts.where(within_reach).withColumn("_reach", best)
+        return tightened.where(within_reach).drop("at_least")
+
+    def across_tiles(self, places: DataFrame) -> DataFrame:
+        """For each distinct place: the sites ``_found`` in all tiles within its ``_reach``."""
+        place = [*self.within, "lat", "lon"]
+        frontier = places.groupBy(*place).agg(F.min("_reach").alias("_reach"))
+        frontier, visits = frontier.withColumn("cube", _cube(0)), []
+        for level in range(1, len(self.levels)):
+            parts = _stored(self.descend(frontier, level), "descent")
+            visits.append(parts.where("is_tile").select(*place, "cube", "site_count"))
+            frontier = parts.where("NOT is_tile").select(*place, "cube", "_reach")
+        visiting = reduce(DataFrame.union, visits)
+        tiles = visiting.groupBy(*self.within, "cube", "site_count").agg(
+            F.count("*").alias("place_count")
+        )
+        found = self.in_tiles(visiting.drop("site_count"), tiles)
+        return found.groupBy(*place).agg(F.flatten(F.collect_list("_found")).alias("_found"))
 
 
 def nearest_sites(
@@ -116,33 +244,51 @@ def nearest_sites(
     count: int = 1,
     max_km: float = math.inf,
     within: Sequence[str] = (),
+    summary: Summary | None = None,
 ) -> DataFrame:
     """For each distinct ``lat`` and ``lon`` of ``places``: its ``count`` nearest sites.
 
     A row has the place, the site's other columns and ``distance_km``. Only sites at most ``max_km``
     away that equal the place in the columns ``within`` count, so a place may have fewer rows or
     none. Ties go to the smallest ``site_id``.
+
+    A ``summary`` saves grouping these rows and joining them back. It is given the list of a place's
+    sites, nearest first and possibly empty, and returns columns by name. The result is then every
+    row of ``places``, which is read several times, with those columns added.
     """
     place = [*within, "lat", "lon"]
     described = [name for name in sites.columns if name not in place]
-    spots = checkpointed(_with_unit_vector(_first(sites, count, place, site_id)))
-    # A chord is never longer than its arc or than the diameter.
-    frontier = _with_unit_vector(places.select(*place).distinct()).withColumns(
-        {"cube": _cube(0), "reach": F.lit(min(max_km / EARTH_RADIUS_KM, 2.0))}
-    )
-    leaves = []
-    for level in range(1, _LAST_LEVEL + 1):
-        candidates = checkpointed(_descend(frontier, spots, level, count, within))
-        leaves.append(candidates.where("is_leaf").select(*place, "x", "cube"))
-        frontier = candidates.where("NOT is_leaf").drop("is_leaf")
-        if frontier.isEmpty():
-            break
-
-    cubes = F.explode(F.array(*(_cube(level + 1) for level in range(len(leaves))))).alias("cube")
-    members = spots.select(*place, *described, cubes)
-    members = members.withColumnsRenamed({"lat": "site_lat", "lon": "site_lon"})
-    met = salted_join(reduce(DataFrame.union, leaves), members, [*within, "cube"], "x")
-    distance = great_circle_km("lat", "lon", "site_lat", "site_lon")
-    pairs = met.select(*place, *described, distance.alias("distance_km"))
-    rounded = F.round("distance_km", TIE_DECIMALS)
-    return _first(pairs.where(rounded <= max_km), count, place, rounded, site_id)
+    if summary is None:
+        asked = _stored(places.select(*place).distinct(), "places")
+        listed = nearest_sites(
+            asked, sites, site_id, count, max_km, within, lambda nearest: {"_sites": nearest}
+        )
+        return listed.select(*place, F.inline("_sites")).select(*place, *described, "distance_km")
+
+    site = F.struct(site_id, *(name for name in described if name != site_id)).alias("site")
+    is_located = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in place))
+    is_located &= F.abs("lat") + F.abs("lon") < math.inf
+    spots = _first(sites.where(is_located), count, place, site_id).select(*place, site)
+    spots, located = _stored(spots, "sites"), places.where(is_located)
+    search = _Search(spots, _summaries(located, spots, within), within, count, max_km)
+    tiles = reduce(DataFrame.union, search.levels).where("is_tile")
+    at_home = search.ranked(search.in_tiles(search.in_cubes(located), tiles))
+
+    def summarised(ranked: DataFrame, *extra: Column) -> DataFrame:
+        added = (column.alias(name) for name, column in summary(F.col("_nearest")).items())
+        return ranked.select(*places.columns, *added, *extra)
+
+    nothing = F.array().cast(at_home.schema["_nearest"].dataType)
+    nowhere = summarised(places.where(~is_located).withColumn("_nearest", nothing))
+    if len(search.levels) == 1:
+        return summarised(at_home).union(nowhere)
+
+    last_km = F.get("_nearest", count - 1)["distance_km"]
+    reach = F.least(last_km / EARTH_RADIUS_KM, F.lit(search.limit))
+    clearance = F.get(F.array(*map(_clearance, range(len(search.levels)))), "_level")
+    beyond = F.when(reach + _SLACK >= clearance, reach).alias("_reach")
+    answers = _stored(summarised(_with_unit_vector(at_home), beyond), "answers")
+    unsure = answers.where("_reach IS NOT NULL").withColumn("_row", F.xxhash64(*places.columns))
+    again = salted_join(unsure, search.across_tiles(unsure), place, "_row", "left")
+    again = search.ranked(again.withColumn("_found", F.coalesce("_found", F.array())))
+    return answers.where("_reach IS NULL").drop("_reach").union(summarised(again)).union(nowhere)
