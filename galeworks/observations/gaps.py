@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galeworks.functions.cities import display_name
 from galeworks.operators.nearest import TIE_DECIMALS, nearest_sites
-from galeworks.operators.skew import salted_join
 from galeworks.schemas import LOCATION, MEANS
-from galeworks.session import checkpointed
+from galeworks.session import workspace
+from galeworks.sources.datasets import written
 
 _SERIES = ["window_start", "measure"]
-_PLACE = [*_SERIES, "lat", "lon"]
 
 
 def _own_values(locations: DataFrame, averages: DataFrame) -> DataFrame:
@@ -25,6 +24,19 @@ def _own_values(locations: DataFrame, averages: DataFrame) -> DataFrame:
     return stored.unpivot(["window_start", *LOCATION.names], MEANS.names, "measure", "value")
 
 
+def _estimate(donors: Column) -> dict[str, Column]:
+    """The weighted mean ``value`` of a list of donors, null if it is empty, and their number."""
+
+    def add(sums: Column, donor: Column) -> Column:
+        weight = F.greatest(F.round(donor["distance_km"], TIE_DECIMALS), F.lit(1.0)) ** -2
+        return F.array(sums[0] + weight * donor["value"], sums[1] + weight)
+
+    mean = F.aggregate(donors, F.lit([0.0, 0.0]), add, lambda sums: F.try_divide(sums[0], sums[1]))
+    # Rounding must not carry a mean outside the range of its donors.
+    bounded = F.least(F.greatest(mean, F.array_min(donors["value"])), F.array_max(donors["value"]))
+    return {"value": bounded, "donor_count": F.array_size(donors)}
+
+
 def fill_gaps(
     locations: DataFrame, averages: DataFrame, donors: int = 5, max_km: float = 100.0
 ) -> DataFrame:
@@ -34,18 +46,9 @@ def fill_gaps(
     the nearest ``donors`` within ``max_km``, weighted by the inverse square of their distance, but
     never by more than at one kilometre. Estimates are not used for further estimates.
     """
-    own = checkpointed(_own_values(locations, averages))
+    own = written(_own_values(locations, averages), workspace(averages.sparkSession, "own-values"))
     known, gaps = own.where("value IS NOT NULL"), own.where("value IS NULL").drop("value")
-    weight = F.greatest(F.round("distance_km", TIE_DECIMALS), F.lit(1.0)) ** -2
-    mean = F.sum(weight * F.col("value")) / F.sum(weight)
-    # Rounding must not carry a mean outside the range of its donors.
-    bounded = F.least(F.greatest(mean, F.min("value")), F.max("value"))
-    estimates = (
-        nearest_sites(gaps, known, "city_key", donors, max_km, _SERIES)
-        .groupBy(*_PLACE)
-        .agg(bounded.alias("value"), F.count("*").cast("int").alias("donor_count"))
-    )
-    filled = salted_join(gaps, estimates, _PLACE, "city_key", "left")
+    filled = nearest_sites(gaps, known, "city_key", donors, max_km, _SERIES, _estimate)
     return filled.unionByName(known, allowMissingColumns=True).selectExpr(
         "window_start",
         "city_key",

@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from galeworks.monitoring.queries import temperature_screening_job
+from galeworks.observations.queries import averages_gap_fill_job
 from galeworks.operators import nearest, tile_search
-from tests.support import add_file, values
+from galeworks.schemas import MEANS
+from tests.support import add_file, at, values
 
 
 def kilometres(place, site):
@@ -98,3 +100,19 @@ def test_screening_a_dense_network_shuffles_little_per_reading(spark, tmp_path):
     )
     assert values(screened, "verdict", "neighbour_count") == [("confirmed", 5)] * len(rows)
     assert 0 < shuffled / len(rows) < 450
+
+
+def test_filling_gaps_among_dense_cities_shuffles_little_per_value(spark, tmp_path):
+    points = enumerate(dense_region(6_000))
+    cities = [{"city_key": f"c{n}", "lat": lat, "lon": lon} for n, (lat, lon) in points]
+    day = {"window_start": at("2024-01-01T00:00:00"), **dict.fromkeys(MEANS.names, 10.0)}
+    add_file(tmp_path, "locations", cities)
+    add_file(tmp_path, "stored_averages", ({**day, "city": f"C{n}"} for n in range(0, 6_000, 2)))
+    filled, shuffled = with_shuffled_bytes(
+        spark, lambda: averages_gap_fill_job(spark, str(tmp_path))
+    )
+    assert values(filled.groupBy("origin", "filled_value", "donor_count").count(), "*") == [
+        ("estimated", 10.0, 5, 12_000),
+        ("stored", 10.0, 0, 12_000),
+    ]
+    assert 0 < shuffled / 24_000 < 150
